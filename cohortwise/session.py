@@ -47,6 +47,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the shared checkpoint folder and cut its lineage."""
+    """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The data is persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the files.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
