@@ -64,6 +64,16 @@ def _expit(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0)))
 
 
+def _prob_and_loss(z: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic probability of class 1 and the loss log(1 + exp(-s z)) from a
+    single exponential, stable for any margin."""
+    e = np.exp(-np.abs(z))
+    inv = 1.0 / (1.0 + e)
+    pr = np.where(z >= 0, inv, e * inv)
+    nll = np.log1p(e) + np.maximum(-s[:, None] * z, 0.0)
+    return pr, nll
+
+
 def _point_schema(p: int) -> T.StructType:
     n_h = p * (p + 1) // 2
     return T.StructType(
@@ -122,34 +132,34 @@ def _point_kernel(features, n_cs: int, active: np.ndarray, points: np.ndarray, n
                 for lo in range(0, len(xs), step):
                     xc, yc, wc, sc = xs[lo:lo + step], ys[lo:lo + step], ws[lo:lo + step], ss[lo:lo + step]
                     z = xc @ points.T
-                    pr = _expit(z)
+                    pr, nll = _prob_and_loss(z, sc)
                     r = (pr - yc[:, None]) * wc[:, None]
                     d = pr * (1.0 - pr) * wc[:, None]
-                    loss += wc @ np.logaddexp(0.0, -sc[:, None] * z)
+                    loss += wc @ nll
                     sw += wc.sum()
                     grad += r.T @ xc
                     hess += d.T @ (xc[:, iu] * xc[:, ju])
             keyed = ~shared
             if keyed.any():
                 xk, yk, wk, sk, gk = x[keyed], y[keyed], w[keyed], s[keyed], g[keyed]
-                mi = gk[:, None] * n_cs + np.arange(n_cs)[None, :]
-                ai = pos[mi]
-                rows, ks = np.nonzero(ai >= 0)
-                if len(rows):
-                    a = ai[rows, ks]
-                    xr = xk[rows]
-                    z = np.einsum("ij,ij->i", xr, points[a])
-                    pr = _expit(z)
-                    wr = wk[rows]
-                    r = (pr - yk[rows]) * wr
-                    d = pr * (1.0 - pr) * wr
-                    loss += np.bincount(a, weights=wr * np.logaddexp(0.0, -sk[rows] * z), minlength=n_act)
-                    sw += np.bincount(a, weights=wr, minlength=n_act)
-                    for j in range(p):
-                        grad[:, j] += np.bincount(a, weights=r * xr[:, j], minlength=n_act)
-                    xx = xr[:, iu] * xr[:, ju]
-                    for j in range(len(iu)):
-                        hess[:, j] += np.bincount(a, weights=d * xx[:, j], minlength=n_act)
+                order = np.argsort(gk, kind="stable")
+                gs = gk[order]
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(gs)) + 1, [len(gs)]])
+                for lo, hi in zip(cuts[:-1], cuts[1:]):
+                    a = pos[gs[lo] * n_cs + np.arange(n_cs)]
+                    a = a[a >= 0]
+                    if len(a) == 0:
+                        continue
+                    idx = order[lo:hi]
+                    xc, yc, wc, sc = xk[idx], yk[idx], wk[idx], sk[idx]
+                    z = xc @ points[a].T
+                    pr, nll = _prob_and_loss(z, sc)
+                    r = (pr - yc[:, None]) * wc[:, None]
+                    d = pr * (1.0 - pr) * wc[:, None]
+                    loss[a] += wc @ nll
+                    sw[a] += wc.sum()
+                    grad[a] += r.T @ xc
+                    hess[a] += d.T @ (xc[:, iu] * xc[:, ju])
         arrays = [pa.array(active.astype(np.int32)), pa.array(sw), pa.array(loss)]
         arrays += [pa.array(grad[:, j]) for j in range(p)]
         arrays += [pa.array(hess[:, j]) for j in range(len(iu))]
@@ -190,17 +200,20 @@ def _line_kernel(features, n_cs: int, active: np.ndarray, base: np.ndarray, dire
             keyed = ~shared
             if keyed.any():
                 xk, wk, sk, gk = x[keyed], w[keyed], s[keyed], g[keyed]
-                ai = pos[gk[:, None] * n_cs + np.arange(n_cs)[None, :]]
-                rows, ks = np.nonzero(ai >= 0)
-                if len(rows):
-                    a = ai[rows, ks]
-                    xr = xk[rows]
-                    z0 = np.einsum("ij,ij->i", xr, base[a])
-                    dz = np.einsum("ij,ij->i", xr, direction[a])
+                order = np.argsort(gk, kind="stable")
+                gs = gk[order]
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(gs)) + 1, [len(gs)]])
+                for lo, hi in zip(cuts[:-1], cuts[1:]):
+                    a = pos[gs[lo] * n_cs + np.arange(n_cs)]
+                    a = a[a >= 0]
+                    if len(a) == 0:
+                        continue
+                    idx = order[lo:hi]
+                    xc, wc, sc = xk[idx], wk[idx], sk[idx]
+                    z0 = xc @ base[a].T
+                    dz = xc @ direction[a].T
                     for j, t in enumerate(tv):
-                        loss[:, j] += np.bincount(
-                            a, weights=wk[rows] * np.logaddexp(0.0, -sk[rows] * (z0 + t * dz)), minlength=n_act
-                        )
+                        loss[a, j] += wc @ np.logaddexp(0.0, -sc[:, None] * (z0 + t * dz))
         arrays = [pa.array(active.astype(np.int32))] + [pa.array(loss[:, j]) for j in range(len(tv))]
         yield pa.RecordBatch.from_arrays(arrays, schema=_arrow_schema(schema))
 
@@ -372,14 +385,15 @@ def fit_models(
     max_iter: int = 100,
     tol: float = 1e-9,
     shared_rows: bool = True,
+    init: np.ndarray | None = None,
 ) -> FitResult:
     """Fit ``len(groups) * len(cs)`` models on prepared rows.
 
     ``rows`` must hold the features, ``_y`` (0/1), ``_w`` (weight) and ``_g``
     (group index into ``groups``, or -1 for rows shared by every group). With
-    ``shared_rows=False`` (no row has group -1) each round is a plain SQL
-    aggregate; otherwise an Arrow-batched pass evaluates every model on each
-    shared row.
+    ``shared_rows=False`` (no row has group -1, one model per group) each
+    round is a plain SQL aggregate; otherwise an Arrow-batched pass evaluates
+    all of a row's models with dense matrix products.
     """
     if penalty not in ("l1", "l2"):
         raise ValueError("penalty must be 'l1' or 'l2'")
@@ -390,7 +404,7 @@ def fit_models(
     if not penalize_intercept:
         lam[-1] = 0.0
     c_of = np.tile(np.asarray(cs, dtype=np.float64), len(groups))
-    w = np.zeros((n_models, p))
+    w = np.zeros((n_models, p)) if init is None else np.array(init, dtype=np.float64)
     trial = w.copy()
     pending = np.ones(n_models, dtype=bool)
     pre_accepted = np.ones(n_models, dtype=bool)
@@ -502,18 +516,20 @@ def prepare_rows(
         base = base.withColumn("_g", F.lit(0))
     wcol = F.col(weight).cast("double") if weight else F.lit(1.0)
     cols = [*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"), wcol.alias("_w"), F.col("_g").cast("int")]
-    rows = base.select(*cols)
+    rows = spread(base.select(*cols))
     if shared is not None:
         sw = F.col(weight).cast("double") if weight and weight in shared.columns else F.lit(1.0)
+        # Shared rows meet every model, so they are the heavy part of a pass:
+        # they get their own even spread over the cores.
         rows = rows.unionByName(
-            shared.where(complete).select(
+            spread(shared.where(complete).select(
                 *[F.col(f).cast("double").alias(f) for f in features],
                 F.col(label).cast("double").alias("_y"),
                 sw.alias("_w"),
                 F.lit(-1).cast("int").alias("_g"),
-            )
+            ))
         )
-    return spread(rows).persist(StorageLevel.MEMORY_AND_DISK), keys
+    return rows.persist(StorageLevel.MEMORY_AND_DISK), keys
 
 
 def fit_logistic(
@@ -527,9 +543,14 @@ def fit_logistic(
     penalize_intercept: bool = True,
     shared: DataFrame | None = None,
     max_iter: int = 100,
+    init: DataFrame | None = None,
 ) -> DataFrame:
     """One binary logistic model per group (and per value of ``c``).
 
+    ``init`` optionally gives starting coefficients per ``step`` (a model
+    table of one group, e.g. the fit on all rows), used for every group: fits
+    on overlapping samples then start next to their optimum.
+
     Returns the model table: group keys, ``step`` (index into ``c``), ``c``,
     ``coef`` (array in feature order), ``intercept``, ``n`` (weight total),
     ``iterations`` and ``converged``.
@@ -537,7 +558,14 @@ def fit_logistic(
     cs = [float(c)] if isinstance(c, (int, float)) else [float(v) for v in c]
     rows, keys = prepare_rows(data, features, label, by, weight, shared)
     try:
-        res = fit_models(rows, features, keys, cs, penalty, penalize_intercept, max_iter, shared_rows=shared is not None)
+        start = None
+        if init is not None:
+            by_step = {r["step"]: [*r["coef"], r["intercept"]] for r in init.select("step", "coef", "intercept").collect()}
+            start = np.array([by_step.get(k, [0.0] * (len(features) + 1)) for _ in keys for k in range(len(cs))])
+        res = fit_models(
+            rows, features, keys, cs, penalty, penalize_intercept, max_iter,
+            shared_rows=shared is not None or len(cs) > 1, init=start,
+        )
     finally:
         rows.unpersist()
     return model_table(data.sparkSession, res, [data.schema[b] for b in by])

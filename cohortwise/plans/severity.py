@@ -108,7 +108,7 @@ def entry_groups(path: DataFrame, value: str = "coef", acc: str = "accuracy") ->
         F.first("c").alias("c"), F.first(acc).alias("accuracy"), F.count_if(nz).alias("n_nonzero")
     )
     j = entry.join(per_step, entry["entry_step"] == per_step["step"], "left")
-    grp = F.dense_rank().over(Window.orderBy("entry_step"))
+    grp = F.dense_rank().over(Window.orderBy(F.col("entry_step").asc_nulls_last()))
     j = j.withColumn("group", F.when(F.col("entry_step").isNotNull(), grp))
     return j.select(
         "feature",
@@ -144,8 +144,12 @@ def regularization_path(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     )
     test = splits.where("is_test").select("split", "subject_id")
     test_rows = test.join(rows, "subject_id").withColumn("_weight", F.lit(-1.0)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each training set is 90% of the cohort, so the whole-cohort fit for the
+    # same C is a close starting point.
+    full = fit_logistic(rows, list(Z_SCORES), "severity", c=log_grid(), penalty="l1")
     models = fit_logistic(
-        test_rows, list(Z_SCORES), "severity", by=["split"], c=log_grid(), weight="_weight", penalty="l1", shared=rows
+        test_rows, list(Z_SCORES), "severity", by=["split"], c=log_grid(), weight="_weight", penalty="l1", shared=rows,
+        init=full,
     )
     models = models.persist()
     m = F.broadcast(models.select("split", "step", "coef", "intercept"))
