@@ -117,6 +117,119 @@ def _stratum_key(by: Sequence[str]) -> Column:
     return F.concat_ws("\u001f", *[F.col(b).cast("string") for b in by]) if by else F.lit("")
 
 
+def _key_seed(*parts) -> int:
+    """A stable 32-bit number for a seed component (strings hashed with
+    CRC-32, which, unlike Python's ``hash``, is the same in every process)."""
+    import zlib
+
+    return zlib.crc32("\u001f".join(str(p) for p in parts).encode()) & 0xFFFFFFFF
+
+
+def multinomial_draws(
+    pool: DataFrame,
+    id_col: str,
+    by: Sequence[str],
+    draws: DataFrame,
+    seed: int,
+    purpose: str,
+    replicates: int = 1,
+    carry: Sequence[str] = (),
+    weight: str | None = None,
+    attempts: DataFrame | None = None,
+    bucket_rows: int = 20_000,
+) -> DataFrame:
+    """Exact-size draws with replacement, as weights.
+
+    For every stratum (the ``by`` keys) and replicate, ``draws._draws`` units
+    are drawn uniformly with replacement from the stratum's multiset of pool
+    units (a row of weight w counts w times). Returns
+    ``(by, replicate, attempt, id, carry..., weight)`` for every unit drawn.
+
+    The draw is hierarchical and exact. Units fall into hash buckets of about
+    ``bucket_rows`` units; per (stratum, replicate) the draws are split over
+    the buckets by a multinomial draw proportional to bucket sizes (a small
+    table, computed in tasks), and each bucket then draws its share among its
+    own units, in one cogrouped task per bucket. No group larger than a bucket
+    is ever in one task, and no row per draw is ever shuffled. Every random
+    number comes from a generator seeded by (seed, purpose, stratum,
+    replicate, attempt, bucket), so the rows are the same under any
+    partitioning. ``attempts`` (by, replicate, attempt) restricts the draw to
+    those replicates, with those attempt numbers.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = pool.sparkSession
+    by = list(by)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    units = pool.select(*by, id_col, *carry, w.alias("_w"))
+    sizes = units.groupBy(*by).agg(F.sum("_w").alias("_n")).join(draws.select(*by, "_draws"), by)
+    strata = sizes.collect()
+    nb = {tuple(r[b] for b in by): max(1, -(-int(r["_n"]) // bucket_rows)) for r in strata}
+    need = {tuple(r[b] for b in by): int(r["_draws"]) for r in strata}
+    key_fields = [pool.schema[b] for b in by]
+    nb_schema = T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())])
+    nb_df = spark.createDataFrame([(*k, v) for k, v in nb.items()], nb_schema)
+    units = join_small(units, nb_df, on=by).withColumn("_b", F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int")).drop("_nb")
+    bucket_sizes: dict[tuple, np.ndarray] = {k: np.zeros(v, dtype=np.int64) for k, v in nb.items()}
+    for r in units.groupBy(*by, "_b").agg(F.sum("_w").alias("_m")).collect():
+        bucket_sizes[tuple(r[b] for b in by)][r["_b"]] = r["_m"]
+    pair_schema = T.StructType(key_fields + [T.StructField("replicate", T.IntegerType()), T.StructField("attempt", T.IntegerType())])
+    if attempts is None:
+        pairs = [(*k, rep, 0) for k in nb for rep in range(replicates)]
+        pairs_df = spark.createDataFrame(pairs, pair_schema)
+    else:
+        pairs_df = attempts.select(*by, F.col("replicate").cast("int"), F.col("attempt").cast("int"))
+    count_schema = T.StructType(key_fields + [T.StructField("_b", T.IntegerType()), T.StructField("replicate", T.IntegerType()),
+                                              T.StructField("attempt", T.IntegerType()), T.StructField("_k", T.LongType())])
+    purpose_key = _key_seed(purpose)
+
+    def split(batches):
+        for pdf in batches:
+            out = []
+            keys = zip(*[pdf[b] for b in by]) if by else iter([()] * len(pdf))
+            for key, rep, att in zip(keys, pdf["replicate"], pdf["attempt"]):
+                key = tuple(key)
+                m = bucket_sizes.get(key)
+                if m is None or need.get(key, 0) <= 0 or m.sum() == 0:
+                    continue
+                rng = np.random.default_rng([seed, purpose_key, _key_seed(*key), int(rep), int(att)])
+                k = rng.multinomial(need[key], m / m.sum())
+                for b in np.flatnonzero(k):
+                    out.append((*key, int(b), int(rep), int(att), int(k[b])))
+            yield pd.DataFrame(out, columns=[f.name for f in count_schema.fields])
+
+    counts = pairs_df.mapInPandas(split, count_schema)
+    out_schema = T.StructType(
+        key_fields
+        + [T.StructField("replicate", T.IntegerType()), T.StructField("attempt", T.IntegerType()), pool.schema[id_col]]
+        + [pool.schema[c] for c in carry]
+        + [T.StructField("weight", T.LongType())]
+    )
+    names = [f.name for f in out_schema.fields]
+
+    def draw(units_pdf: pd.DataFrame, counts_pdf: pd.DataFrame) -> pd.DataFrame:
+        if units_pdf.empty or counts_pdf.empty:
+            return pd.DataFrame(columns=names)
+        units_pdf = units_pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
+        pop = np.repeat(np.arange(len(units_pdf)), units_pdf["_w"].to_numpy())
+        key = tuple(units_pdf[b].iloc[0] for b in by)
+        bucket = int(units_pdf["_b"].iloc[0])
+        parts = []
+        for rep, att, k in zip(counts_pdf["replicate"], counts_pdf["attempt"], counts_pdf["_k"]):
+            rng = np.random.default_rng([seed, purpose_key, _key_seed(*key), int(rep), int(att), bucket, 1])
+            hits = np.bincount(pop[rng.integers(0, len(pop), int(k))], minlength=len(units_pdf))
+            nz = np.flatnonzero(hits)
+            part = units_pdf.iloc[nz][[*by, id_col, *carry]].copy()
+            part["replicate"] = int(rep)
+            part["attempt"] = int(att)
+            part["weight"] = hits[nz].astype(np.int64)
+            parts.append(part)
+        return pd.concat(parts, ignore_index=True)[names] if parts else pd.DataFrame(columns=names)
+
+    return units.groupBy(*by, "_b").cogroup(counts.groupBy(*by, "_b")).applyInPandas(draw, out_schema)
+
+
 def balance(
     df: DataFrame,
     plan: DataFrame,
@@ -126,38 +239,27 @@ def balance(
     majority: int,
     seed: int = 0,
     purpose: str = "balance",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a balance plan, as row weights.
 
     Upsample keeps every majority row once and replaces the minority by
     ``n_majority`` draws with replacement from it; downsample keeps every
     minority row once and draws ``n_minority`` majority rows with replacement.
-    Draw j of a stratum is issued by the row at position j of the class that is
-    kept, and picks the position ``hash(seed, purpose, stratum, j) mod n`` of the
-    class drawn from. Returns ``(by, id, label, weight)``; skipped strata and
-    undrawn rows are absent.
+    Returns ``(by, id, label, carry..., weight)``; skipped strata and undrawn
+    rows are absent.
     """
     minority = 1 - majority
-    acts = plan.where(F.col("action") != "skip").select(*by, "action", "n_majority", "n_minority")
-    rows = join_small(df.select(*by, id_col, label), acts, on=list(by))
-    drawn_class = F.when(F.col("action") == "upsample", F.lit(minority)).otherwise(F.lit(majority))
-    rows = rows.withColumn("_drawn_class", drawn_class)
-    indexed = dense_index(rows, id_col, by=[*by, label], out="_pos", n_out="_n", ordered=False)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = indexed.where(F.col(label) != F.col("_drawn_class")).select(*by, id_col, label, F.lit(1).cast("long").alias("weight"))
-    n_pool = F.when(F.col("action") == "upsample", F.col("n_minority")).otherwise(F.col("n_majority"))
-    issuers = indexed.where(F.col(label) != F.col("_drawn_class")).select(
-        *by, "_drawn_class", hash_position(n_pool, F.lit(seed), F.lit(purpose), _stratum_key(by), F.col("_pos")).alias("_pos")
+    acts = plan.where(F.col("action") != "skip").select(
+        *by,
+        F.when(F.col("action") == "upsample", F.lit(minority)).otherwise(F.lit(majority)).alias("_drawn_class"),
+        F.when(F.col("action") == "upsample", F.col("n_majority")).otherwise(F.col("n_minority")).alias("_draws"),
     )
-    counts = issuers.groupBy(*by, "_drawn_class", "_pos").agg(F.count(F.lit(1)).alias("weight"))
-    pool = indexed.where(F.col(label) == F.col("_drawn_class")).select(*by, "_pos", id_col, label)
-    drawn = counts.join(pool, on=[*by, "_pos"]).select(*by, id_col, label, "weight")
-    return kept.unionByName(drawn)
-
-
-def expand_weights(df: DataFrame, weight: str = "weight") -> DataFrame:
-    """One row per unit of weight, numbered by ``_copy``."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(weight).cast("int") - 1)))
+    rows = join_small(df.select(*by, id_col, label, *carry), acts, on=list(by))
+    kept = rows.where(F.col(label) != F.col("_drawn_class")).select(*by, id_col, label, *carry, F.lit(1).cast("long").alias("weight"))
+    pool = rows.where(F.col(label) == F.col("_drawn_class")).select(*by, id_col, label, *carry)
+    drawn = multinomial_draws(pool, id_col, by, acts, seed, purpose, carry=[label, *carry])
+    return kept.unionByName(drawn.select(*by, id_col, label, *carry, "weight"))
 
 
 def bootstrap(
@@ -172,27 +274,12 @@ def bootstrap(
 ) -> DataFrame:
     """``replicates`` bootstrap replicates per stratum, each exactly n draws
     with replacement from the stratum's multiset of rows (a row of weight w
-    counts w times). Returns ``(by, replicate, id, carry..., weight)``.
-
-    Each unit of the multiset is given a position; the unit at position j
-    issues draw j of every replicate, which picks the unit at position
-    ``hash(seed, purpose, stratum, replicate, 0, j) mod n``. So the work is
-    spread over the rows, never over a driver-side list of draws.
-    """
-    units = expand_weights(sample, weight) if weight else sample.withColumn("_copy", F.lit(0))
-    indexed = dense_index(units, [id_col, "_copy"], by=list(by), out="_pos", n_out="_n", ordered=False)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-    reps = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    draws = indexed.select(*by, "_n", "_pos", reps)
-    draws = draws.select(
-        *by,
-        "replicate",
-        hash_position(F.col("_n"), F.lit(seed), F.lit(purpose), _stratum_key(by), F.col("replicate"), F.lit(0), F.col("_pos")).alias("_pos"),
-    )
-    counts = draws.groupBy(*by, "replicate", "_pos").agg(F.count(F.lit(1)).alias("weight"))
-    pool = indexed.select(*by, "_pos", id_col, *carry)
-    got = counts.join(pool, on=[*by, "_pos"])
-    return got.groupBy(*by, "replicate", id_col, *carry).agg(F.sum("weight").alias("weight"))
+    counts w times; n is the total weight). Returns
+    ``(by, replicate, id, carry..., weight)``."""
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    draws = sample.groupBy(*by).agg(F.sum(w).alias("_draws"))
+    out = multinomial_draws(sample, id_col, by, draws, seed, purpose, replicates=replicates, carry=carry, weight=weight)
+    return out.drop("attempt")
 
 
 def bootstrap_two_class(
@@ -205,57 +292,42 @@ def bootstrap_two_class(
     purpose: str = "boot2",
     max_attempts: int = 20,
     weight: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Bootstrap replicates that hold both classes: a replicate whose draws
-    show one class only is redrawn with the next attempt number, up to
-    ``max_attempts`` attempts; one still one-class after that is left out.
-    Strata with a single class give no rows.
-
-    Attempt 0 is drawn for every replicate; later attempts only for the failed
-    (stratum, replicate) keys, a table of at most strata x replicates rows.
-    """
-    base = sample.withColumn("_w", F.col(weight).cast("long")) if weight else sample.withColumn("_w", F.lit(1).cast("long"))
-    classes = base.groupBy(*by).agg(F.count_distinct(label).alias("_k"))
-    two = classes.where(F.col("_k") >= 2).select(*by)
-    units = join_small(base, two, on=list(by))
-    units = units.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_w").cast("int") - 1)))
-    indexed = dense_index(units, [id_col, "_copy"], by=list(by), out="_pos", n_out="_n", ordered=False)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-    pool = indexed.select(*by, "_pos", id_col, label)
-    spark = sample.sparkSession
-
-    def attempt(a: int, todo: DataFrame | None) -> DataFrame:
-        src = indexed.select(*by, "_n", "_pos")
-        if todo is None:
-            src = src.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-        else:
-            src = join_small(src, todo, on=list(by))
-        d = src.select(
-            *by,
-            "replicate",
-            hash_position(F.col("_n"), F.lit(seed), F.lit(purpose), _stratum_key(by), F.col("replicate"), F.lit(a), F.col("_pos")).alias("_pos"),
-        )
-        c = d.groupBy(*by, "replicate", "_pos").agg(F.count(F.lit(1)).alias("weight"))
-        return c.join(pool, on=[*by, "_pos"]).groupBy(*by, "replicate", id_col, label).agg(F.sum("weight").alias("weight"))
-
-    parts = []
+    show one class only is drawn again with the next attempt number, up to
+    ``max_attempts`` attempts in all; one still one-class after that is left
+    out. Strata with a single class give no rows. Later attempts are drawn
+    only for the failed (stratum, replicate) keys."""
+    by = list(by)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    classes = sample.groupBy(*by).agg(F.count_distinct(label).alias("_k"), F.sum(w).alias("_draws"))
+    two = classes.where(F.col("_k") >= 2)
+    base = join_small(sample, two.select(*by), on=by)
+    draws = two.select(*by, "_draws")
+    cols = [*by, "replicate", id_col, label, *carry, "weight"]
+    accepted = []
     todo = None
     for a in range(max_attempts):
-        got = attempt(a, todo).persist()
+        got = multinomial_draws(
+            base, id_col, by, draws, seed, purpose, replicates=replicates, carry=[label, *carry], weight=weight, attempts=todo
+        )
+        got = reliable_checkpoint(got)
         status = got.groupBy(*by, "replicate").agg(F.count_distinct(label).alias("_k"))
-        status = reliable_checkpoint(status)
         ok = status.where(F.col("_k") >= 2).select(*by, "replicate")
-        parts.append((got, join_small(got, ok, on=[*by, "replicate"])))
-        todo = status.where(F.col("_k") < 2).select(*by, "replicate")
-        if todo.limit(1).count() == 0:
+        accepted.append(join_small(got, ok, on=[*by, "replicate"]).select(*cols))
+        failed = status.where(F.col("_k") < 2).select(*by, "replicate")
+        failed_rows = failed.collect()
+        if not failed_rows or a + 1 >= max_attempts:
             break
-    accepted = parts[0][1]
-    for _, good in parts[1:]:
-        accepted = accepted.unionByName(good)
-    accepted = reliable_checkpoint(accepted.select(*by, "replicate", id_col, label, "weight"))
-    for got, _ in parts:
-        got.unpersist()
-    return accepted
+        todo = sample.sparkSession.createDataFrame(
+            [(*[r[b] for b in by], r["replicate"], a + 1) for r in failed_rows],
+            T.StructType([sample.schema[b] for b in by] + [T.StructField("replicate", T.IntegerType()), T.StructField("attempt", T.IntegerType())]),
+        )
+    out = accepted[0]
+    for part in accepted[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def test_quotas(class_counts: dict, test_size: float) -> dict:

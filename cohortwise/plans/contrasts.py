@@ -30,6 +30,7 @@ from cohortwise.operators import evaluate, inference, prepare, resample, summari
 from cohortwise.operators.logistic import fit_logistic, predict
 from cohortwise.plans.cohort import age_band_strict, load_cohort, sex_name
 from cohortwise.schema import ADULT_AGE, SCORES
+from cohortwise.session import reliable_checkpoint
 
 BY = ["stratum"]
 REPLICATES = 100
@@ -142,26 +143,21 @@ class Contrast:
         p = self.preset
         if p.majority is not None:
             bal = resample.balance(
-                self.strata, self.plan, "subject_id", "label", BY, p.majority, seed=p.seed, purpose=f"{p.name}:balance"
+                self.strata, self.plan, "subject_id", "label", BY, p.majority, seed=p.seed,
+                purpose=f"{p.name}:balance", carry=SCORES,
             )
         else:
             keep = self.plan.where(F.col("action") == "keep").select("stratum")
             bal = self.strata.join(F.broadcast(keep), "stratum").select(
-                "stratum", "subject_id", "label", F.lit(1).cast("long").alias("weight")
+                "stratum", "subject_id", "label", *SCORES, F.lit(1).cast("long").alias("weight")
             )
-        return bal.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def _with_scores(self, rows: DataFrame) -> DataFrame:
-        scores = self.strata.select("stratum", "subject_id", *SCORES)
-        return rows.join(scores, ["stratum", "subject_id"])
+        return reliable_checkpoint(bal)
 
     @cached_property
     def point_rows(self) -> DataFrame:
         """Balanced sample with scores z-scored inside each stratum's sample,
         duplicates counted through the weights."""
-        return prepare.standardize_by(self._with_scores(self.sample), SCORES, BY, weight="weight").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return prepare.standardize_by(self.sample, SCORES, BY, weight="weight").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def point_models(self) -> DataFrame:
@@ -183,17 +179,21 @@ class Contrast:
         """(stratum, replicate, subject_id, label, weight)."""
         p = self.preset
         if p.redraw_one_class:
-            return resample.bootstrap_two_class(
-                self.sample, "subject_id", "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot", weight="weight"
+            reps = resample.bootstrap_two_class(
+                self.sample, "subject_id", "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+                weight="weight", carry=SCORES,
             )
-        return resample.bootstrap(
-            self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot", weight="weight", carry=["label"]
-        )
+        else:
+            reps = resample.bootstrap(
+                self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+                weight="weight", carry=["label", *SCORES],
+            )
+        return reliable_checkpoint(reps)
 
     @cached_property
     def bootstrap_rows(self) -> DataFrame:
-        rows = self._with_scores(self.replicates_table)
-        return prepare.standardize_by(rows, SCORES, [*BY, "replicate"], weight="weight").persist(
+        """Replicates (scores carried along) z-scored inside each replicate."""
+        return prepare.standardize_by(self.replicates_table, SCORES, [*BY, "replicate"], weight="weight").persist(
             StorageLevel.MEMORY_AND_DISK
         )
 
@@ -314,11 +314,11 @@ def sex_balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_age_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Contrast(spark, data_dir, AGE).sample
+    return Contrast(spark, data_dir, AGE).sample.select("stratum", "subject_id", "label", "weight")
 
 
 def balanced_sex_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Contrast(spark, data_dir, SEX).sample
+    return Contrast(spark, data_dir, SEX).sample.select("stratum", "subject_id", "label", "weight")
 
 
 def age_bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
