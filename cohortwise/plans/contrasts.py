@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import nan_to_null, recode
 from cohortwise.operators import evaluate, inference, prepare, resample, summarize
 from cohortwise.operators.logistic import fit_logistic, predict
-from cohortwise.plans.cohort import age_band_strict, load_cohort, sex_name
+from cohortwise.plans.cohort import COHORT_CTE, age_band_strict, load_cohort, sex_name
 from cohortwise.schema import ADULT_AGE, SCORES
 from cohortwise.session import reliable_checkpoint
 
@@ -383,3 +383,78 @@ def stratum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.union_samples(
         *[_tag(Contrast(spark, data_dir, p).summary, p.name) for p in (AGE, SEX, IQ)]
     )
+
+
+# DuckDB statements of what some of the queries above return, over views named
+# after the tables. Tests compare each query with its statement.
+
+
+_FIQ_MEDIAN_CTE = ", m AS (SELECT quantile_cont(fiq, 0.5) AS m FROM cohort WHERE fiq IS NOT NULL)"
+
+AGE_STRATA_CTE = (
+    COHORT_CTE + _FIQ_MEDIAN_CTE + ", strata AS (SELECT CASE sex WHEN 1 THEN 'male' WHEN 2 THEN 'female' END || '_' || "
+    "CASE WHEN fiq >= m THEN 'high' ELSE 'low' END AS stratum, subject_id, CASE WHEN age >= 18 THEN 1 ELSE 0 END AS label "
+    "FROM cohort, m WHERE sex IN (1, 2) AND fiq IS NOT NULL)"
+)
+
+SEX_STRATA_CTE = (
+    COHORT_CTE + _FIQ_MEDIAN_CTE + ", strata AS (SELECT CASE WHEN age > 18 THEN 'adult' ELSE 'minor' END || '_' || "
+    "CASE WHEN fiq > m THEN 'high' ELSE 'low' END AS stratum, subject_id, CASE WHEN sex = 1 THEN 1 ELSE 0 END AS label "
+    "FROM cohort, m WHERE sex IN (1, 2) AND fiq IS NOT NULL AND fiq <> m AND age <> 18)"
+)
+
+IQ_STRATA_CTE = (
+    COHORT_CTE + ", g AS (SELECT subject_id, fiq, CASE sex WHEN 1 THEN 'male' ELSE 'female' END || '_' || "
+    "CASE WHEN age > 18 THEN 'adult' ELSE 'minor' END AS stratum FROM cohort "
+    "WHERE sex IN (1, 2) AND age <> 18 AND fiq IS NOT NULL), "
+    "strata AS (SELECT stratum, subject_id, CASE WHEN fiq >= quantile_cont(fiq, 0.5) OVER (PARTITION BY stratum) "
+    "THEN 1 ELSE 0 END AS label FROM g)"
+)
+
+AGE_CONTRAST_STRATA_SQL = AGE_STRATA_CTE + " SELECT * FROM strata"
+SEX_CONTRAST_STRATA_SQL = SEX_STRATA_CTE + " SELECT * FROM strata"
+
+AGE_CONTRAST_CLASS_BALANCE_SQL = (
+    AGE_STRATA_CTE + " SELECT stratum, count(*) FILTER (WHERE label = 0) AS n_label0, count(*) FILTER (WHERE label = 1) AS n_label1, "
+    "CASE WHEN count(*) FILTER (WHERE label = 1) = 0 THEN NULL ELSE (count(*) FILTER (WHERE label = 0))::DOUBLE / "
+    "count(*) FILTER (WHERE label = 1) END AS ratio, count(DISTINCT label)::INT AS n_classes FROM strata GROUP BY stratum"
+)
+
+
+def _plan_sql(strata_cte: str, majority: int, min_minority: int) -> str:
+    minority = 1 - majority
+    return (
+        strata_cte
+        + f", c AS (SELECT stratum, count(*) FILTER (WHERE label = {majority}) AS n_majority, "
+        f"count(*) FILTER (WHERE label = {minority}) AS n_minority FROM strata GROUP BY stratum), "
+        "a AS (SELECT *, CASE WHEN n_minority = 0 THEN NULL ELSE n_majority::DOUBLE / n_minority END AS ratio FROM c) "
+        "SELECT stratum, n_majority, n_minority, ratio, CASE WHEN n_minority = 0 THEN 'skip' WHEN ratio <= 3 THEN 'upsample' "
+        f"WHEN n_minority >= {min_minority} THEN 'downsample' ELSE 'skip' END AS action, "
+        f"CASE WHEN n_minority = 0 THEN 0 WHEN ratio <= 3 THEN 2 * n_majority WHEN n_minority >= {min_minority} "
+        "THEN 2 * n_minority ELSE 0 END AS n_after FROM a"
+    )
+
+
+AGE_BALANCE_PLAN_SQL = _plan_sql(AGE_STRATA_CTE, 0, 10)
+SEX_BALANCE_PLAN_SQL = _plan_sql(SEX_STRATA_CTE, 1, 7)
+
+CONTRAST_STRATUM_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({cte} SELECT '{name}' AS contrast, stratum, count(*) AS n, count(*) FILTER (WHERE label = 0) AS n_label0, "
+    "count(*) FILTER (WHERE label = 1) AS n_label1 FROM strata GROUP BY stratum)"
+    for name, cte in (("age", AGE_STRATA_CTE), ("sex", SEX_STRATA_CTE), ("iq", IQ_STRATA_CTE))
+)
+
+STRATUM_POSITIONS_SQL = (
+    AGE_STRATA_CTE + " SELECT stratum, subject_id, row_number() OVER (PARTITION BY stratum ORDER BY subject_id) - 1 AS pos, "
+    "count(*) OVER (PARTITION BY stratum) AS n FROM strata"
+)
+
+STANDARDIZE_WITHIN_STRATA_SQL = (
+    AGE_STRATA_CTE.replace("AS label FROM cohort, m", "AS label, " + ", ".join(SCORES) + " FROM cohort, m")
+    + " SELECT stratum, subject_id, "
+    + ", ".join(
+        f"CASE WHEN stddev_pop({s}) OVER w = 0 THEN 0.0 ELSE ({s} - avg({s}) OVER w) / stddev_pop({s}) OVER w END AS z_{s}"
+        for s in SCORES
+    )
+    + " FROM strata WINDOW w AS (PARTITION BY stratum)"
+)

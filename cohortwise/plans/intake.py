@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.schema import INTAKE_ROWS, SCORES
+from cohortwise.schema import INTAKE_HEADER_FIELDS, INTAKE_ROWS, SCORES
 from cohortwise.session import reliable_checkpoint, scratch_path
 from cohortwise.sources import intake
 from cohortwise.sources.tables import path_exists, publish, read_current, read_table
@@ -150,3 +150,75 @@ def intake_stream_merge(spark: SparkSession, data_dir: str, table_root: str | No
         table_root=table_root,
     )
     return intake.merged_view(read_current(spark, table_root))
+
+
+# DuckDB statements of what the queries above return, over views named after
+# the tables. Tests compare each query with its statement.
+
+
+def _clean_sql(c: str) -> str:
+    from cohortwise.plans.cohort import is_nan_sql
+    from cohortwise.schema import SCORE_RANGES
+
+    if c in SCORE_RANGES:
+        lo, hi = SCORE_RANGES[c]
+        return f"CASE WHEN {is_nan_sql(c)} OR NOT ({c} BETWEEN {lo} AND {hi}) THEN NULL ELSE {c} END AS {c}"
+    if c == "fiq":
+        return f"CASE WHEN {is_nan_sql('fiq')} THEN NULL ELSE fiq END AS fiq"
+    if c == "sex":
+        return "CASE WHEN sex IN (1, 2) THEN sex END AS sex"
+    return c
+
+
+_HEADER_OK_SQL = " AND ".join(
+    f"len(list_filter(header, lambda x: lower(trim(x)) = '{f}')) = 1" for f in INTAKE_HEADER_FIELDS
+)
+
+_CLASSIFIED_CTE = (
+    f"WITH b AS (SELECT batch_id, site_code AS bsite, ({_HEADER_OK_SQL}) AS ok FROM intake_batches), "
+    "r AS (SELECT DISTINCT ON (batch_id, row_index) * FROM intake_rows), "
+    "j AS (SELECT r.*, b.bsite, b.ok, CASE WHEN b.ok IS NULL THEN 'unknown_batch' WHEN NOT b.ok THEN 'bad_header' "
+    "WHEN r.subject_id IS NULL THEN 'no_subject_id' END AS reason FROM r LEFT JOIN b USING (batch_id))"
+)
+
+_CLEAN_SELECT = (
+    "SELECT batch_id, row_index, subject_id, bsite AS site_code, "
+    + ", ".join(_clean_sql(c) for c in (*SCORES, "sex", "age", "fiq"))
+    + ", assessed_at, loaded_at FROM j WHERE reason IS NULL"
+)
+
+INTAKE_LOAD_SQL = f"{_CLASSIFIED_CTE} {_CLEAN_SELECT}"
+
+INTAKE_REJECTS_SQL = f"{_CLASSIFIED_CTE} SELECT batch_id, row_index, subject_id, reason FROM j WHERE reason IS NOT NULL"
+
+BATCH_RECONCILIATION_SQL = (
+    f"WITH b AS (SELECT batch_id, site_code, declared_rows, ({_HEADER_OK_SQL}) AS header_ok FROM intake_batches), "
+    "s AS (SELECT batch_id, count(*) AS rows_read, count(DISTINCT row_index) AS rows_distinct, "
+    "count(DISTINCT CASE WHEN subject_id IS NOT NULL THEN row_index END) AS with_id FROM intake_rows GROUP BY batch_id) "
+    "SELECT b.batch_id, site_code, declared_rows, coalesce(rows_read, 0) AS rows_read, coalesce(rows_distinct, 0) AS rows_distinct, "
+    "coalesce(rows_read, 0) - coalesce(rows_distinct, 0) AS duplicate_rows, header_ok, "
+    "CASE WHEN header_ok THEN coalesce(with_id, 0) ELSE 0 END AS rows_accepted, "
+    "declared_rows = coalesce(rows_distinct, 0) AS count_matches FROM b LEFT JOIN s USING (batch_id)"
+)
+
+INTAKE_CONFLICTS_SQL = (
+    f"{_CLASSIFIED_CTE}, clean AS ({_CLEAN_SELECT}) SELECT subject_id, count(*) AS n_rows, "
+    f"count(DISTINCT ({', '.join(SCORES)})) AS n_versions, min(assessed_at) AS first_assessed, "
+    "max(assessed_at) AS last_assessed FROM clean GROUP BY subject_id HAVING count(DISTINCT ("
+    + ", ".join(SCORES)
+    + ")) >= 2"
+)
+
+PARTICIPANT_MERGE_SQL = (
+    f"{_CLASSIFIED_CTE}, clean AS ({_CLEAN_SELECT}), "
+    "p AS (SELECT subject_id, site_code, "
+    + ", ".join(_clean_sql(c) for c in (*SCORES, "sex", "age", "fiq"))
+    + ", assessed_at, notes FROM participants), "
+    "cand AS (SELECT subject_id, site_code, " + ", ".join(SCORES) + ", sex, age, fiq, assessed_at, 0 AS src, "
+    "NULL::TIMESTAMP AS loaded_at, NULL::BIGINT AS batch_id, NULL::INT AS row_index FROM p UNION ALL "
+    "SELECT subject_id, site_code, " + ", ".join(SCORES) + ", sex, age, fiq, assessed_at, 1, loaded_at, batch_id, row_index FROM clean), "
+    "w AS (SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY assessed_at DESC, src DESC, loaded_at DESC NULLS LAST, "
+    "batch_id DESC NULLS LAST, row_index DESC NULLS LAST) AS rk FROM cand) "
+    "SELECT w.subject_id, w.site_code, " + ", ".join(f"w.{s}" for s in SCORES) + ", w.sex, w.age, w.fiq, w.assessed_at, p.notes "
+    "FROM w LEFT JOIN p USING (subject_id) WHERE rk = 1"
+)
