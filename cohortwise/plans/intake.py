@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.schema import INTAKE_HEADER_FIELDS, INTAKE_ROWS, SCORES
 from cohortwise.session import reliable_checkpoint, scratch_path
-from cohortwise.sources import intake
-from cohortwise.sources.tables import path_exists, publish, read_current, read_table
+from cohortwise.sources import bucketed, intake
+from cohortwise.sources.bucketed import N_BUCKETS
+from cohortwise.sources.tables import path_exists, read_table
 
 CLEAN_COLUMNS = (
     "batch_id", "row_index", "subject_id", "site_code", *SCORES, "sex", "age", "fiq", "assessed_at", "loaded_at",
@@ -116,15 +117,37 @@ def intake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_participant_merge(spark: SparkSession, participants: DataFrame, clean: DataFrame, table_root: str) -> DataFrame:
-    """Upsert the clean intake into the participant table published at
-    ``table_root`` (starting from ``participants`` when nothing is published
-    yet) and publish the result as the next version."""
-    current = read_current(spark, table_root)
-    base = current if current is not None else intake.participant_candidates(participants)
-    state = intake.merge_candidates(base.unionByName(intake.intake_candidates(clean)))
-    publish(state, table_root)
-    return intake.merged_view(read_current(spark, table_root))
+def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current participant table kept at ``table_root``."""
+    schema = intake.merge_candidates(intake.intake_candidates(_empty_clean(spark))).schema
+    state = bucketed.read_buckets(spark, table_root, schema)
+    return intake.merged_view(state if state is not None else spark.createDataFrame([], schema))
+
+
+def run_participant_merge(
+    spark: SparkSession,
+    participants: DataFrame,
+    clean: DataFrame,
+    table_root: str,
+    run_id: str | None = None,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """Upsert the clean intake into the participant table kept at
+    ``table_root`` (starting from ``participants`` when the table is empty).
+
+    Only the hash buckets of subjects in ``clean`` are rewritten. ``run_id``
+    names the run: repeating a run with the same id does nothing, and any
+    repeat gives the same table since the merge is idempotent."""
+    bucketed.upsert(
+        intake.intake_candidates(clean),
+        table_root,
+        "subject_id",
+        intake.merge_candidates,
+        n_buckets,
+        run_id or f"r{uuid.uuid4().hex}",
+        initial=intake.participant_candidates(participants),
+    )
+    return read_merged(spark, table_root)
 
 
 def participant_merge(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -149,7 +172,7 @@ def intake_stream_merge(spark: SparkSession, data_dir: str, table_root: str | No
         participants=read_table(spark, data_dir, "participants"),
         table_root=table_root,
     )
-    return intake.merged_view(read_current(spark, table_root))
+    return read_merged(spark, table_root)
 
 
 # DuckDB statements of what the queries above return, over views named after

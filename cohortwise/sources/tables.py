@@ -30,47 +30,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_versions"
-
-
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    """Versions of a published table, oldest first."""
-    log = _log_path(root)
-    if not path_exists(spark, log):
-        return []
-    rows = spark.read.parquet(log).select("seq", "version").collect()
-    return [r["version"] for r in sorted(rows, key=lambda r: r["seq"])]
-
-
-def publish(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it
-    current.
-
-    The data goes to its own folder first; only after that write has
-    committed is a record appended to the version log, and readers follow the
-    log. A write that fails part-way therefore leaves the previous version
-    current, and rerunning gives the same table. A version already in the log
-    is not written again.
-    """
-    spark = df.sparkSession
-    versions = published_versions(spark, root)
-    if version is not None and version in versions:
-        return f"{root.rstrip('/')}/v={version}"
-    if version is None:
-        version = str(len(versions))
-    path = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    record = spark.createDataFrame([(len(versions), version, path)], "seq int, version string, path string")
-    record.write.mode("append").parquet(_log_path(root))
-    return path
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a published table, or None before the first."""
-    versions = published_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]}")

@@ -3,14 +3,16 @@
 Intake rows are read as a file stream. Each micro-batch is classified against
 the static batch table (rows of unknown or malformed batches and rows without a
 subject id go to the quarantine, one folder per micro-batch), and its clean
-rows are merged into the current participant table, which is published as a
-new version named after the micro-batch id.
+rows are upserted into the participant table, kept as hash buckets of the
+subject id: a micro-batch rewrites only the buckets its subjects fall in, as a
+version named after the micro-batch id, so its cost follows its own size rather
+than the table's.
 
 Exactly once: the merge is a grouped max over a total order, so applying a row
 twice, or rows in any order and any split, gives the same table. A micro-batch
-replayed after a restart finds its version already in the log and does nothing;
-one that stopped part-way rewrites the same folders. The stream's own progress
-lives in its checkpoint folder.
+replayed after a restart finds its version already in the bucket log and does
+nothing; one that stopped part-way rewrites the same folders. The stream's own
+progress lives in its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,20 +21,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.schema import INTAKE_ROWS
 from cohortwise.session import scratch_path
-from cohortwise.sources import intake
-from cohortwise.sources.tables import publish, published_versions, read_current
+from cohortwise.sources import bucketed, intake
+from cohortwise.sources.bucketed import N_BUCKETS
 
 
-def upsert_batch(spark: SparkSession, rows: DataFrame, batches: DataFrame, participants: DataFrame, table_root: str, epoch: int) -> None:
+def upsert_batch(
+    spark: SparkSession,
+    rows: DataFrame,
+    batches: DataFrame,
+    participants: DataFrame,
+    table_root: str,
+    epoch: int,
+    n_buckets: int = N_BUCKETS,
+) -> None:
     version = f"e{epoch:09d}"
-    if version in published_versions(spark, table_root):
+    if bucketed.has_version(spark, table_root, version):
         return
     clean, rejects = intake.load(batches, rows)
     rejects.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_quarantine/epoch={epoch}")
-    current = read_current(spark, table_root)
-    base = current if current is not None else intake.participant_candidates(participants)
-    state = intake.merge_candidates(base.unionByName(intake.intake_candidates(clean)))
-    publish(state, table_root, version=version)
+    bucketed.upsert(
+        intake.intake_candidates(clean),
+        table_root,
+        "subject_id",
+        intake.merge_candidates,
+        n_buckets,
+        version,
+        initial=intake.participant_candidates(participants),
+    )
 
 
 def run_stream_merge(
@@ -45,6 +60,7 @@ def run_stream_merge(
     max_files_per_trigger: int | None = None,
     until_done: bool = True,
     file_pattern: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ):
     """Start the stream over the folder ``source`` (only files matching
     ``file_pattern`` when given); with ``until_done`` process everything
@@ -59,7 +75,7 @@ def run_stream_merge(
     batches = batches.cache()
 
     def apply(df: DataFrame, epoch: int) -> None:
-        upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch)
+        upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch, n_buckets)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if until_done:
