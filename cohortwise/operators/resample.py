@@ -215,17 +215,23 @@ def multinomial_draws(
         pop = np.repeat(np.arange(len(units_pdf)), units_pdf["_w"].to_numpy())
         key = tuple(units_pdf[b].iloc[0] for b in by)
         bucket = int(units_pdf["_b"].iloc[0])
-        parts = []
+        rows, reps, atts, weights = [], [], [], []
         for rep, att, k in zip(counts_pdf["replicate"], counts_pdf["attempt"], counts_pdf["_k"]):
             rng = np.random.default_rng([seed, purpose_key, _key_seed(*key), int(rep), int(att), bucket, 1])
             hits = np.bincount(pop[rng.integers(0, len(pop), int(k))], minlength=len(units_pdf))
             nz = np.flatnonzero(hits)
-            part = units_pdf.iloc[nz][[*by, id_col, *carry]].copy()
-            part["replicate"] = int(rep)
-            part["attempt"] = int(att)
-            part["weight"] = hits[nz].astype(np.int64)
-            parts.append(part)
-        return pd.concat(parts, ignore_index=True)[names] if parts else pd.DataFrame(columns=names)
+            rows.append(nz)
+            weights.append(hits[nz])
+            reps.append(np.full(len(nz), int(rep), dtype=np.int32))
+            atts.append(np.full(len(nz), int(att), dtype=np.int32))
+        if not rows:
+            return pd.DataFrame(columns=names)
+        # One gather for all replicates of the bucket.
+        out = units_pdf[[*by, id_col, *carry]].take(np.concatenate(rows)).reset_index(drop=True)
+        out["replicate"] = np.concatenate(reps)
+        out["attempt"] = np.concatenate(atts)
+        out["weight"] = np.concatenate(weights).astype(np.int64)
+        return out[names]
 
     return units.groupBy(*by, "_b").cogroup(counts.groupBy(*by, "_b")).applyInPandas(draw, out_schema)
 

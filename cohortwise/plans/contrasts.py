@@ -179,15 +179,16 @@ class Contrast:
         """(stratum, replicate, subject_id, label, weight)."""
         p = self.preset
         if p.redraw_one_class:
-            reps = resample.bootstrap_two_class(
+            # Each attempt's draws are checkpointed inside; the result only
+            # joins them with the accepted keys, so it is not written again.
+            return resample.bootstrap_two_class(
                 self.sample, "subject_id", "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
                 weight="weight", carry=SCORES,
             )
-        else:
-            reps = resample.bootstrap(
-                self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
-                weight="weight", carry=["label", *SCORES],
-            )
+        reps = resample.bootstrap(
+            self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+            weight="weight", carry=["label", *SCORES],
+        )
         return reliable_checkpoint(reps)
 
     @cached_property
