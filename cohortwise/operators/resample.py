@@ -137,6 +137,7 @@ def multinomial_draws(
     weight: str | None = None,
     attempts: DataFrame | None = None,
     bucket_rows: int = 20_000,
+    max_buckets: int = 50_000,
 ) -> DataFrame:
     """Exact-size draws with replacement, as weights.
 
@@ -165,7 +166,10 @@ def multinomial_draws(
     units = pool.select(*by, id_col, *carry, w.alias("_w"))
     sizes = units.groupBy(*by).agg(F.sum("_w").alias("_n")).join(draws.select(*by, "_draws"), by)
     strata = sizes.collect()
-    nb = {tuple(r[b] for b in by): max(1, -(-int(r["_n"]) // bucket_rows)) for r in strata}
+    # Buckets of about ``bucket_rows`` units, but never more than
+    # ``max_buckets`` per stratum: the bucket-size table reaches the driver and
+    # every task, so it stays bounded while a huge stratum gets larger buckets.
+    nb = {tuple(r[b] for b in by): max(1, min(max_buckets, -(-int(r["_n"]) // bucket_rows))) for r in strata}
     need = {tuple(r[b] for b in by): int(r["_draws"]) for r in strata}
     key_fields = [pool.schema[b] for b in by]
     nb_schema = T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())])
@@ -183,8 +187,10 @@ def multinomial_draws(
     count_schema = T.StructType(key_fields + [T.StructField("_b", T.IntegerType()), T.StructField("replicate", T.IntegerType()),
                                               T.StructField("attempt", T.IntegerType()), T.StructField("_k", T.LongType())])
     purpose_key = _key_seed(purpose)
+    sizes_bc = spark.sparkContext.broadcast(bucket_sizes)
 
     def split(batches):
+        bucket_sizes = sizes_bc.value
         for pdf in batches:
             out = []
             keys = zip(*[pdf[b] for b in by]) if by else iter([()] * len(pdf))

@@ -89,6 +89,16 @@ def test_bootstrap_sizes_and_membership(spark):
     assert {r["id"] for r in reps.collect()} <= set(range(20))
 
 
+def test_capped_buckets_keep_draws_exact(spark):
+    pool = spark.createDataFrame([("a", i, 1 + i % 4) for i in range(60)] + [("b", 100 + i, 1) for i in range(5)], "stratum string, id long, weight long")
+    draws = spark.createDataFrame([("a", 37), ("b", 9)], "stratum string, _draws long")
+    got = resample.multinomial_draws(pool, "id", ["stratum"], draws, seed=3, purpose="t", replicates=4, weight="weight", bucket_rows=2, max_buckets=3)
+    totals = {(r["stratum"], r["replicate"]): r["t"] for r in got.groupBy("stratum", "replicate").agg(F.sum("weight").alias("t")).collect()}
+    assert totals == {(s, r): n for s, n in (("a", 37), ("b", 9)) for r in range(4)}
+    ids = {r["id"] for r in got.where(F.col("stratum") == "a").collect()}
+    assert ids <= set(range(60)) and len(ids) > 3
+
+
 def test_two_class_bootstrap_holds_both_rows(spark):
     sample = spark.createDataFrame([("s", 1, 0), ("s", 2, 1)], "stratum string, id long, label int")
     reps = resample.bootstrap_two_class(sample, "id", "label", ["stratum"], replicates=20, seed=0)
