@@ -544,12 +544,15 @@ def fit_logistic(
     shared: DataFrame | None = None,
     max_iter: int = 100,
     init: DataFrame | None = None,
+    init_by: Sequence[str] = (),
 ) -> DataFrame:
     """One binary logistic model per group (and per value of ``c``).
 
     ``init`` optionally gives starting coefficients per ``step`` (a model
-    table of one group, e.g. the fit on all rows), used for every group: fits
-    on overlapping samples then start next to their optimum.
+    table, e.g. the fit on all rows): fits on overlapping samples then start
+    next to their optimum and need fewer passes. Its rows are matched to the
+    groups on ``init_by``, a subset of ``by`` (none: one start for every
+    group). Groups without a match start at zero.
 
     Returns the model table: group keys, ``step`` (index into ``c``), ``c``,
     ``coef`` (array in feature order), ``intercept``, ``n`` (weight total),
@@ -560,8 +563,17 @@ def fit_logistic(
     try:
         start = None
         if init is not None:
-            by_step = {r["step"]: [*r["coef"], r["intercept"]] for r in init.select("step", "coef", "intercept").collect()}
-            start = np.array([by_step.get(k, [0.0] * (len(features) + 1)) for _ in keys for k in range(len(cs))])
+            init_by = list(init_by)
+            pos = [list(by).index(b) for b in init_by]
+            # One row per start model: bounded by the number of models.
+            table = {
+                (tuple(r[b] for b in init_by), r["step"]): [*r["coef"], r["intercept"]]
+                for r in init.select(*init_by, "step", "coef", "intercept").collect()
+            }
+            zero = [0.0] * (len(features) + 1)
+            start = np.array(
+                [table.get((tuple(key[i] for i in pos), k), zero) for key in keys for k in range(len(cs))], dtype=np.float64
+            )
         res = fit_models(
             rows, features, keys, cs, penalty, penalize_intercept, max_iter,
             shared_rows=shared is not None or len(cs) > 1, init=start,

@@ -200,7 +200,12 @@ class Contrast:
 
     @cached_property
     def bootstrap_models(self) -> DataFrame:
-        models = fit_logistic(self.bootstrap_rows, list(SCORES), "label", by=[*BY, "replicate"], c=1.0, weight="weight")
+        # Replicates start from their stratum's point fit: the same unique
+        # optimum (the L2 objective is strictly convex), in fewer passes.
+        models = fit_logistic(
+            self.bootstrap_rows, list(SCORES), "label", by=[*BY, "replicate"], c=1.0, weight="weight",
+            init=self.point_models, init_by=BY,
+        )
         return models.persist()
 
     @cached_property
