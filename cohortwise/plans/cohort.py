@@ -138,13 +138,21 @@ def _valid_score_sql(name: str) -> str:
     return f"({name} IS NOT NULL AND NOT {is_nan_sql(name)} AND {name} BETWEEN {lo} AND {hi})"
 
 
-COHORT_CTE = (
-    "WITH cohort AS (SELECT subject_id, "
-    + ", ".join(SCORES)
-    + f", sex, age, {nan_to_null_sql('fiq')} AS fiq FROM participants WHERE "
-    + " AND ".join(_valid_score_sql(s) for s in SCORES)
-    + ")"
-)
+def cohort_cte(extra: tuple[str, ...] = ()) -> str:
+    """``WITH cohort AS (...)``: the analysable cohort, with ``extra``
+    participant columns after the usual ones."""
+    return (
+        "WITH cohort AS (SELECT subject_id, "
+        + ", ".join(SCORES)
+        + f", sex, age, {nan_to_null_sql('fiq')} AS fiq"
+        + "".join(f", {c}" for c in extra)
+        + " FROM participants WHERE "
+        + " AND ".join(_valid_score_sql(s) for s in SCORES)
+        + ")"
+    )
+
+
+COHORT_CTE = cohort_cte()
 
 COHORT_FEATURES_SQL = f"{COHORT_CTE} SELECT * FROM cohort"
 
