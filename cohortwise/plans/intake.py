@@ -20,6 +20,7 @@ from cohortwise.schema import INTAKE_HEADER_FIELDS, INTAKE_ROWS, SCORES
 from cohortwise.session import reliable_checkpoint, scratch_path
 from cohortwise.sources import bucketed, intake
 from cohortwise.sources.bucketed import N_BUCKETS
+from cohortwise.operators.util import join_small
 from cohortwise.sources.tables import path_exists, read_table
 
 CLEAN_COLUMNS = (
@@ -117,6 +118,29 @@ def intake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intake_site_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending site: delivered rows (copies once), how many were loaded
+    before their assessment date, and the median, 95th percentile and maximum
+    of whole days from assessment to load, to find sites that send late.
+
+    Days are whole numbers, so each site's exact percentile keeps one count
+    per distinct day value, merged across tasks before the shuffle; a site
+    sending a large share of the rows costs no more than any other."""
+    rows = read_table(spark, data_dir, "intake_rows").select("batch_id", "row_index", "assessed_at", "loaded_at")
+    rows = rows.dropDuplicates(["batch_id", "row_index"])
+    senders = read_table(spark, data_dir, "intake_batches").select("batch_id", "site_code")
+    days = join_small(rows, senders, on="batch_id").select(
+        "site_code", F.datediff(F.to_date("loaded_at"), F.to_date("assessed_at")).alias("days")
+    )
+    return days.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("days") < 0, 1)).alias("n_negative"),
+        F.percentile(F.col("days"), F.lit(0.5)).alias("median_days"),
+        F.percentile(F.col("days"), F.lit(0.95)).alias("p95_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
     """The current participant table kept at ``table_root``."""
     schema = intake.merge_candidates(intake.intake_candidates(_empty_clean(spark))).schema
@@ -245,3 +269,12 @@ PARTICIPANT_MERGE_SQL = (
     "SELECT w.subject_id, w.site_code, " + ", ".join(f"w.{s}" for s in SCORES) + ", w.sex, w.age, w.fiq, w.assessed_at, p.notes "
     "FROM w LEFT JOIN p USING (subject_id) WHERE rk = 1"
 )
+
+INTAKE_SITE_LATENCY_SQL = (
+    "WITH r AS (SELECT DISTINCT batch_id, row_index, assessed_at, loaded_at FROM intake_rows), "
+    "d AS (SELECT b.site_code, date_diff('day', CAST(r.assessed_at AS DATE), CAST(r.loaded_at AS DATE)) AS days "
+    "FROM r JOIN intake_batches b USING (batch_id)) "
+    "SELECT site_code, count(*) AS n_rows, count(*) FILTER (WHERE days < 0) AS n_negative, "
+    "quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.95) AS p95_days, max(days) AS max_days "
+    "FROM d GROUP BY site_code"
+)
