@@ -57,3 +57,27 @@ def test_stream_in_many_micro_batches_equals_batch_merge(spark, sf_small, tmp_pa
     stream = intake.read_merged(spark, root)
     batch = intake.participant_merge(spark, sf_small)
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_stream_restart_from_checkpoint_and_replay(spark, sf_small, tmp_path):
+    from cohortwise.streaming.intake_merge import upsert_batch
+
+    rows = read_table(spark, sf_small, "intake_rows")
+    parts = [rows.where(F.pmod(F.col("batch_id"), F.lit(2)) == i) for i in range(2)]
+    src = tmp_path / "intake"
+    batches = read_table(spark, sf_small, "intake_batches")
+    participants = read_table(spark, sf_small, "participants")
+    root = str(tmp_path / "stream")
+    ckpt = str(tmp_path / "ckpt")
+    # First delivery, then a stop; the second delivery arrives before the restart.
+    parts[0].write.parquet(str(src / "d0"))
+    run_stream_merge(spark, str(src / "*"), batches, participants, root, checkpoint=ckpt, n_buckets=8)
+    parts[1].write.parquet(str(src / "d1"))
+    run_stream_merge(spark, str(src / "*"), batches, participants, root, checkpoint=ckpt, n_buckets=8)
+    stream = intake.read_merged(spark, root)
+    batch = intake.participant_merge(spark, sf_small)
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+    # Replaying a committed micro-batch leaves the table as it is.
+    folders = _folders(root)
+    upsert_batch(spark, parts[0], batches, participants, root, 0, n_buckets=8)
+    assert _folders(root) == folders
