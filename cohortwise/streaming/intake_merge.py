@@ -17,6 +17,7 @@ progress lives in its checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.schema import INTAKE_ROWS
@@ -37,17 +38,22 @@ def upsert_batch(
     version = f"e{epoch:09d}"
     if bucketed.has_version(spark, table_root, version):
         return
-    clean, rejects = intake.load(batches, rows)
-    rejects.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_quarantine/epoch={epoch}")
-    bucketed.upsert(
-        intake.intake_candidates(clean),
-        table_root,
-        "subject_id",
-        intake.merge_candidates,
-        n_buckets,
-        version,
-        initial=intake.participant_candidates(participants),
-    )
+    # The micro-batch feeds both the quarantine and the upsert: read it once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, rejects = intake.load(batches, rows)
+        rejects.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_quarantine/epoch={epoch}")
+        bucketed.upsert(
+            intake.intake_candidates(clean),
+            table_root,
+            "subject_id",
+            intake.merge_candidates,
+            n_buckets,
+            version,
+            initial=intake.participant_candidates(participants),
+        )
+    finally:
+        rows.unpersist()
 
 
 def run_stream_merge(
