@@ -334,11 +334,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk: int = CHUNK) ->
     docs = docs.drop("ids")
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     short = docs.filter(~giant).withColumn("ids", encode_text("text", model))
-    long = docs.filter(giant)
-    key = F.sha2("text", 256)
-    encoded = encode_giants(long.select(key.alias("key"), "text").dropDuplicates(["key"]), model, chunk)
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return short.unionByName(long.join(encoded, key == encoded["key"]).select(*columns, encoded["ids"]))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")  # its names can't clash with the key
+    long = docs.filter(giant).select(F.sha2("text", 256).alias("key"), row)
+    encoded = encode_giants(long.select("key", "row.text").dropDuplicates(["key"]), model, chunk)
+    return short.unionByName(long.join(encoded, "key").select("row.*", "ids"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
