@@ -2,11 +2,12 @@
 reconcile batch counts, find conflicting reports, and merge the clean intake
 into the participant table, in batch or as a stream.
 
-The load is incremental and restartable. Each run processes only batches not
-yet in its commit log, writes its clean and quarantine rows to folders of its
-own, and then appends its run id and batch ids to the log. Readers follow the
-log, so a run that stops part-way leaves no visible rows and its batches are
-simply processed again by the next run: nothing is lost or repeated.
+The load is incremental and restartable. Each run processes only rows that no
+earlier run settled, writes its clean and quarantine rows to folders of its own,
+and then appends its run id to the log. Readers follow the log, so a run that
+stops part-way leaves no visible rows and its rows are simply processed again by
+the next run: nothing is lost or repeated. Rows of a batch not yet known are
+quarantined but stay open, and load once its record arrives.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ CLEAN_COLUMNS = (
     "batch_id", "row_index", "subject_id", "site_code", *SCORES, "sex", "age", "fiq", "assessed_at", "loaded_at",
 )
 
+ROW_KEY = ["batch_id", "row_index"]
+#: Whether a row's verdict is final.
+SETTLED = "coalesce(reason <> 'unknown_batch', true)"
+
 
 def _commit_log(output: str) -> str:
     return f"{output.rstrip('/')}/_commits"
@@ -38,17 +43,19 @@ def committed_runs(spark: SparkSession, output: str) -> DataFrame | None:
 
 
 def run_intake_load(spark: SparkSession, batches: DataFrame, rows: DataFrame, output: str) -> str | None:
-    """Load every intake row of batches not loaded before into ``output``:
-    clean rows under ``clean/``, rejected rows with their reason under
-    ``quarantine/``. Returns the run id, or None when nothing was new."""
-    log = committed_runs(spark, output)
-    todo = rows
-    if log is not None:
-        seen = log.select("batch_id").distinct()
-        todo = rows.join(seen, "batch_id", "left_anti")
-    classified = reliable_checkpoint(intake.classify_rows(batches, todo))
-    new_batches = classified.select("batch_id").distinct()
-    if new_batches.limit(1).count() == 0:
+    """Load every intake row not settled before into ``output``: clean rows
+    under ``clean/``, rejected rows with their reason under ``quarantine/``. Rows
+    may come in any number of deliveries of their batch. Returns the run id, or
+    None when nothing was new."""
+    classified = intake.classify_rows(batches, rows)
+    settled = _settled_rows(spark, output)
+    if settled is not None:
+        classified = classified.join(settled, ROW_KEY, "left_anti")
+        waiting = _runs_part(spark, output, "quarantine").where(f"NOT {SETTLED}").select(*ROW_KEY).distinct()
+        still = classified.where(f"NOT {SETTLED}").join(waiting, ROW_KEY, "left_semi").select(*ROW_KEY)
+        classified = classified.join(still, ROW_KEY, "left_anti")
+    classified = reliable_checkpoint(classified)
+    if classified.isEmpty():
         return None
     run = uuid.uuid4().hex
     clean = intake.clean_values(
@@ -60,13 +67,13 @@ def run_intake_load(spark: SparkSession, batches: DataFrame, rows: DataFrame, ou
     rejects = classified.where(F.col("reason").isNotNull()).select("batch_id", "row_index", "subject_id", "reason")
     clean.write.mode("overwrite").parquet(f"{output}/clean/run={run}")
     rejects.write.mode("overwrite").parquet(f"{output}/quarantine/run={run}")
-    new_batches.select("batch_id", F.lit(run).alias("run")).write.mode("append").parquet(_commit_log(output))
+    # One file: the commit is all or nothing.
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(_commit_log(output))
     return run
 
 
-def read_loaded(spark: SparkSession, output: str, part: str) -> DataFrame:
-    """The committed rows of ``clean`` or ``quarantine``: only folders of runs
-    recorded in the commit log are read."""
+def _runs_part(spark: SparkSession, output: str, part: str) -> DataFrame | None:
+    """All committed rows of ``clean`` or ``quarantine``."""
     log = committed_runs(spark, output)
     runs = sorted({r["run"] for r in log.select("run").distinct().collect()}) if log is not None else []
     paths = [f"{output}/{part}/run={r}" for r in runs if path_exists(spark, f"{output}/{part}/run={r}")]
@@ -75,6 +82,25 @@ def read_loaded(spark: SparkSession, output: str, part: str) -> DataFrame:
     return spark.read.option("basePath", f"{output}/{part}").parquet(*paths).drop("run")
 
 
+def _settled_rows(spark: SparkSession, output: str) -> DataFrame | None:
+    """Keys of all rows that are loaded or rejected for good."""
+    clean, rejects = _runs_part(spark, output, "clean"), _runs_part(spark, output, "quarantine")
+    if clean is None or rejects is None:
+        return None
+    return clean.select(*ROW_KEY).union(rejects.where(SETTLED).select(*ROW_KEY))
+
+
+def read_loaded(spark: SparkSession, output: str, part: str) -> DataFrame:
+    """The committed rows of ``clean`` or ``quarantine``: only folders of runs
+    recorded in the commit log are read. A row that was quarantined while its
+    batch was unknown leaves the quarantine once it is settled."""
+    found = _runs_part(spark, output, part)
+    if found is None or part == "clean":
+        return found
+    waiting = found.where(f"NOT {SETTLED}").join(_settled_rows(spark, output), ROW_KEY, "left_anti")
+    return found.where(SETTLED).unionByName(waiting)
+
+
 def load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
     output = output or scratch_path(spark, "intake")
     run_intake_load(spark, read_table(spark, data_dir, "intake_batches"), read_table(spark, data_dir, "intake_rows"), output)

@@ -9,7 +9,7 @@ the whole table.
 Layout under the table root::
 
     v=<version>/bucket=<b>/part-*.parquet   data of bucket b as of <version>
-    _buckets/                                log: (seq, version, bucket, path)
+    _buckets/                                log: (seq, version, bucket, path, n_buckets)
 
 The log is the commit point. Data is written first, then one log record per
 written bucket is appended; readers take, per bucket, the path with the
@@ -33,7 +33,7 @@ from cohortwise.sources.tables import path_exists
 BUCKET = "bucket"
 # Default bucket count; size it so one bucket is a few hundred MB at most.
 N_BUCKETS = 64
-_LOG_SCHEMA = "seq long, version string, bucket int, path string"
+_LOG_SCHEMA = "seq long, version string, bucket int, path string, n_buckets int"
 
 
 def bucket_of(key: str, n_buckets: int) -> Column:
@@ -91,12 +91,16 @@ def upsert(
     ``merge`` maps the union of current and new rows to the new state (one row
     per key). When the table is still empty, ``initial`` (if given) is merged
     in as its starting content, and every bucket is written. Later upserts
-    rewrite only the buckets holding a key of ``updates``.
+    rewrite only the buckets holding a key of ``updates``. The bucket count is
+    fixed by the first upsert; another one is refused.
     """
     spark = updates.sparkSession
     if has_version(spark, root, version):
         return
     log = _log(spark, root)
+    made_with = log.agg(F.max("n_buckets")).first()[0] if log is not None else None
+    if made_with not in (None, n_buckets):
+        raise ValueError(f"the table at {root} has {made_with} buckets, not {n_buckets}")
     state_schema = merge(updates.limit(0)).schema
     cached = None
     if log is None:
@@ -122,7 +126,7 @@ def upsert(
     if not written:
         return
     seq = 0 if log is None else (log.agg(F.max("seq")).collect()[0][0] or 0) + 1
-    records = [(seq, version, b, f"{out}/{BUCKET}={b}") for b in written]
+    records = [(seq, version, b, f"{out}/{BUCKET}={b}", n_buckets) for b in written]
     spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 

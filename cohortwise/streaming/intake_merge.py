@@ -5,27 +5,34 @@ the static batch table (rows of unknown or malformed batches and rows without a
 subject id go to the quarantine, one folder per micro-batch), and its clean
 rows are upserted into the participant table, kept as hash buckets of the
 subject id: a micro-batch rewrites only the buckets its subjects fall in, as a
-version named after the micro-batch id, so its cost follows its own size rather
+version named after the stream and the micro-batch id, so its cost follows its own size rather
 than the table's.
 
 Exactly once: the merge is a grouped max over a total order, so applying a row
 twice, or rows in any order and any split, gives the same table. A micro-batch
 replayed after a restart finds its version already in the bucket log and does
 nothing; one that stopped part-way rewrites the same folders. The stream's own
-progress lives in its checkpoint folder.
+progress lives in its checkpoint folder, which also names the stream: another
+checkpoint on the same table starts over and applies every row again.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.schema import INTAKE_ROWS
-from cohortwise.session import scratch_path
 from cohortwise.sources import bucketed, intake
 from cohortwise.sources.bucketed import N_BUCKETS
 
 
+def stream_name(checkpoint: str) -> str:
+    """A stream's part in the names of the versions it writes."""
+    return f"s{sha256(checkpoint.encode()).hexdigest()[:12]}-"
+
+
 def upsert_batch(
     spark: SparkSession,
     rows: DataFrame,
@@ -34,15 +41,16 @@ def upsert_batch(
     table_root: str,
     epoch: int,
     n_buckets: int = N_BUCKETS,
+    stream: str = "",
 ) -> None:
-    version = f"e{epoch:09d}"
+    version = f"{stream}e{epoch:09d}"
     if bucketed.has_version(spark, table_root, version):
         return
     # The micro-batch feeds both the quarantine and the upsert: read it once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, rejects = intake.load(batches, rows)
-        rejects.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_quarantine/epoch={epoch}")
+        rejects.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_quarantine/epoch={version}")
         bucketed.upsert(
             intake.intake_candidates(clean),
             table_root,
@@ -70,8 +78,10 @@ def run_stream_merge(
 ):
     """Start the stream over the folder ``source`` (only files matching
     ``file_pattern`` when given); with ``until_done`` process everything
-    available and return when finished (``availableNow`` trigger)."""
-    checkpoint = checkpoint or scratch_path(spark, "intake_stream_checkpoint")
+    available and return when finished (``availableNow`` trigger). Unless
+    given, the checkpoint is kept beside the table, one for each source, so a
+    later call goes on where this one stopped."""
+    checkpoint = checkpoint or f"{table_root.rstrip('/')}/_streams/{stream_name(source + '|' + (file_pattern or ''))}"
     reader = spark.readStream.schema(INTAKE_ROWS)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -81,7 +91,7 @@ def run_stream_merge(
     batches = batches.cache()
 
     def apply(df: DataFrame, epoch: int) -> None:
-        upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch, n_buckets)
+        upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch, n_buckets, stream_name(checkpoint))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if until_done:

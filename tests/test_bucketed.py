@@ -60,7 +60,7 @@ def test_stream_in_many_micro_batches_equals_batch_merge(spark, sf_small, tmp_pa
 
 
 def test_stream_restart_from_checkpoint_and_replay(spark, sf_small, tmp_path):
-    from cohortwise.streaming.intake_merge import upsert_batch
+    from cohortwise.streaming.intake_merge import stream_name, upsert_batch
 
     rows = read_table(spark, sf_small, "intake_rows")
     parts = [rows.where(F.pmod(F.col("batch_id"), F.lit(2)) == i) for i in range(2)]
@@ -79,5 +79,25 @@ def test_stream_restart_from_checkpoint_and_replay(spark, sf_small, tmp_path):
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
     # Replaying a committed micro-batch leaves the table as it is.
     folders = _folders(root)
-    upsert_batch(spark, parts[0], batches, participants, root, 0, n_buckets=8)
+    upsert_batch(spark, parts[0], batches, participants, root, 0, n_buckets=8, stream=stream_name(ckpt))
     assert _folders(root) == folders
+
+
+def test_second_stream_call_loses_nothing(spark, sf_small, tmp_path):
+    rows = read_table(spark, sf_small, "intake_rows")
+    batches, participants = read_table(spark, sf_small, "intake_batches"), read_table(spark, sf_small, "participants")
+    src, root = tmp_path / "intake", str(tmp_path / "stream")
+    for i in range(2):  # no checkpoint given: the second call goes on, on the same table
+        rows.where(F.pmod("row_index", F.lit(2)) == i).write.parquet(str(src / f"d{i}"))
+        run_stream_merge(spark, str(src / "*"), batches, participants, root, n_buckets=8)
+    # Another checkpoint applies everything again, which changes nothing.
+    run_stream_merge(spark, str(src / "*"), batches, participants, root, checkpoint=str(tmp_path / "other"), n_buckets=8)
+    stream, batch = intake.read_merged(spark, root), intake.participant_merge(spark, sf_small)
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_other_bucket_count_is_refused(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id AS k", "1 AS v")
+    bucketed.upsert(rows, str(tmp_path / "t"), "k", lambda df: df.dropDuplicates(["k"]), 8, "v0")
+    with pytest.raises(ValueError, match="8 buckets"):
+        bucketed.upsert(rows, str(tmp_path / "t"), "k", lambda df: df.dropDuplicates(["k"]), 5, "v1")
