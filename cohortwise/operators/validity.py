@@ -8,12 +8,14 @@ k x p x p matrices and per-anchor sums reach the driver.
 - Centroid indices need per-point distances to centroids and to centroid
   midpoints; they are conditional sums in one aggregate, with centroids as
   constants.
-- Pairwise indices need distances between points. Every point is compared
-  with a set of *anchor* points (all points up to ``max_rows``, else a hashed
-  sample of that many), in Arrow batches: per anchor and cluster the task adds
-  distance sums, minima, maxima and a histogram. With all points as anchors the
-  indices are exact; with a sample they are estimates and flagged. No pair
-  table is ever formed.
+- Dunn, McClain-Rao, point-biserial and Frey use squared distances between
+  points (Dunn: centroids), whose sums over all pairs follow exactly from counts,
+  sums and moments.
+- The silhouette and the C-index need the distances themselves. Every point is
+  compared with a set of *anchor* points (all points up to ``max_rows``, else a
+  hashed sample of that many), in Arrow batches: per anchor and cluster the task
+  adds distance sums and a histogram. With a sample they are estimates, flagged,
+  and take no part in the vote; a silhouette on distances to centroids does.
 - Split indices compare each cluster at k with its successors at k + 1, from
   one aggregate per (k, cluster at k, cluster at k + 1).
 
@@ -146,6 +148,8 @@ def scatter_values(stats: dict[int, dict], p: int) -> dict[str, dict[int, float]
                 vals["friedman"][k] = float("nan")
             vals["ratkowsky"][k] = math.sqrt(float(np.mean(np.diag(B) / np.diag(T1))) / k)
             vals["ccc"][k] = _ccc(st, n, p)
+        else:  # one cluster explains nothing
+            vals["scott"][k], vals["friedman"][k], vals["rubin"][k] = 0.0, 0.0, 1.0
     for k in ks:
         if k + 1 in vals["tracew"]:
             vals["hartigan"][k] = (vals["tracew"][k] / vals["tracew"][k + 1] - 1.0) * (n - k - 1)
@@ -286,8 +290,8 @@ def pick_anchors(points: DataFrame, id_col: str, n: int, max_rows: int, seed: in
 
 
 def pairwise_sums(labelled: DataFrame, anchors: np.ndarray, anchor_ids: np.ndarray, anchor_labels: dict[int, np.ndarray], features, id_col: str, ks: Sequence[int], dmax: float):
-    """Per anchor and cluster slot: distance sums, squared sums, minima and
-    maxima over all points; plus a distance histogram. Summed over tasks."""
+    """Per anchor and cluster slot: distance sums over all points; plus a
+    distance histogram. Summed over tasks."""
     ks = list(ks)
     offsets = np.concatenate([[0], np.cumsum(ks)]).astype(int)
     n_slots = int(offsets[-1])
@@ -299,9 +303,6 @@ def pairwise_sums(labelled: DataFrame, anchors: np.ndarray, anchor_ids: np.ndarr
             T.StructField("a", T.IntegerType()),
             T.StructField("slot", T.IntegerType()),
             T.StructField("s1", T.DoubleType()),
-            T.StructField("s2", T.DoubleType()),
-            T.StructField("mn", T.DoubleType()),
-            T.StructField("mx", T.DoubleType()),
             T.StructField("cnt", T.DoubleType()),
         ]
     )
@@ -310,9 +311,6 @@ def pairwise_sums(labelled: DataFrame, anchors: np.ndarray, anchor_ids: np.ndarr
         import pyarrow as pa
 
         s1 = np.zeros((m, n_slots))
-        s2 = np.zeros((m, n_slots))
-        mn = np.full((m, n_slots), np.inf)
-        mx = np.zeros((m, n_slots))
         hist = np.zeros((N_BINS, 2))
         for batch in batches:
             if batch.num_rows == 0:
@@ -332,50 +330,36 @@ def pairwise_sums(labelled: DataFrame, anchors: np.ndarray, anchor_ids: np.ndarr
                     sel = lab == c
                     if not sel.any():
                         continue
-                    dc = d[sel]
-                    vc = valid[sel]
-                    slot = offsets[ki] + c
-                    s1[:, slot] += dc.sum(axis=0)
-                    s2[:, slot] += (dc * dc).sum(axis=0)
-                    dm = np.where(vc, dc, np.inf)
-                    mn[:, slot] = np.minimum(mn[:, slot], dm.min(axis=0))
-                    mx[:, slot] = np.maximum(mx[:, slot], np.where(vc, dc, 0.0).max(axis=0))
+                    s1[:, offsets[ki] + c] += d[sel].sum(axis=0)
         aa, ss = np.meshgrid(np.arange(m), np.arange(n_slots), indexing="ij")
         arrays = [
             pa.array(np.zeros(m * n_slots, dtype=np.int32)),
             pa.array(aa.ravel().astype(np.int32)),
             pa.array(ss.ravel().astype(np.int32)),
             pa.array(s1.ravel()),
-            pa.array(s2.ravel()),
-            pa.array(mn.ravel()),
-            pa.array(mx.ravel()),
             pa.array(np.zeros(m * n_slots)),
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.float64()) for f in schema.fields]))
         hb = np.arange(N_BINS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.ones(N_BINS, dtype=np.int32)), pa.array(hb.astype(np.int32)), pa.array(np.full(N_BINS, -1, dtype=np.int32)),
-             pa.array(hist[:, 1]), pa.array(np.zeros(N_BINS)), pa.array(np.zeros(N_BINS)), pa.array(np.zeros(N_BINS)), pa.array(hist[:, 0])],
+             pa.array(hist[:, 1]), pa.array(hist[:, 0])],
             schema=pa.schema([(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.float64()) for f in schema.fields]),
         )
 
     cols = [id_col, *features, *[f"cl{k}" for k in ks]]
     parts = labelled.select(*cols).mapInArrow(kernel, schema)
     agg = parts.groupBy("part", "a", "slot").agg(
-        F.sum("s1").alias("s1"), F.sum("s2").alias("s2"), F.min("mn").alias("mn"), F.max("mx").alias("mx"), F.sum("cnt").alias("cnt")
+        F.sum("s1").alias("s1"), F.sum("cnt").alias("cnt")
     ).collect()
     S1 = np.zeros((m, n_slots))
-    S2 = np.zeros((m, n_slots))
-    MN = np.full((m, n_slots), np.inf)
-    MX = np.zeros((m, n_slots))
     H = np.zeros((N_BINS, 2))
     for r in agg:
         if r["part"] == 0:
-            S1[r["a"], r["slot"]], S2[r["a"], r["slot"]] = r["s1"], r["s2"]
-            MN[r["a"], r["slot"]], MX[r["a"], r["slot"]] = r["mn"], r["mx"]
+            S1[r["a"], r["slot"]] = r["s1"]
         else:
             H[r["a"]] = (r["cnt"], r["s1"])
-    return S1, S2, MN, MX, H, offsets
+    return S1, H, offsets
 
 
 def _sum_smallest(hist: np.ndarray, count: float, largest: bool = False) -> float:
@@ -396,10 +380,59 @@ def _sum_smallest(hist: np.ndarray, count: float, largest: bool = False) -> floa
     return s
 
 
-def pairwise_indices(labelled, features, sols, stats, id_col: str, candidates: Sequence[int], max_rows: int = 3000):
-    """Silhouette, Dunn, C-index, McClain-Rao, point-biserial and Frey for the
-    candidate ks (Frey also needs k + 1). Returns rows and the sampled flag."""
+def moment_indices(labelled, features, sols, stats, candidates: Sequence[int]) -> list[tuple[str, int, float | None, bool]]:
+    """Dunn on centroids, McClain-Rao, point-biserial and Frey on squared
+    distances, and the silhouette on distances to centroids, all exact for any
+    number of points. Frey also needs k + 1."""
     ks = sorted(set(candidates) | {k + 1 for k in candidates if k + 1 in sols})
+    cols = [F.col(f) for f in features]
+    norm = sum((c * c for c in cols[1:]), cols[0] * cols[0])
+    silhouettes = []
+    for k in ks:
+        # Own centre first, then the next one.
+        near = F.array_sort(F.array(*[F.sqrt(squared_distance_expr(list(features), c)) for c in sols[k].centers]))
+        silhouettes.append(F.avg(F.when(near[1] > 0, 1 - near[0] / near[1]).otherwise(0.0)).alias(f"silhouette{k}"))
+    row = labelled.agg(F.sum(norm * norm).alias("q4"), *[F.sum(norm * c).alias(f"v{i}") for i, c in enumerate(cols)], *silhouettes).first()
+    st = stats[ks[0]]
+    n = float(st["n"].sum())
+    s1 = (st["mean"] * st["n"][:, None]).sum(axis=0)
+    s2 = _total(st) + np.outer(s1, s1) / n
+    v = np.array([row[f"v{i}"] for i in range(len(cols))])
+    pairs = n * (n - 1) / 2
+    all_sum = n * float(np.trace(_total(st)))
+    all_squares = n * row["q4"] + float(np.trace(s2)) ** 2 + 2 * float((s2 * s2).sum()) - 4 * float(v @ s1)
+    spread = math.sqrt(max(all_squares / pairs - (all_sum / pairs) ** 2, 0.0)) if pairs else 0.0
+    within, between = {}, {}
+    vals: dict[str, dict[int, float | None]] = {x: {} for x in ("dunn", "mcclain_rao", "point_biserial", "centroid_silhouette")}
+    for k in ks:
+        st = stats[k]
+        n_within = float((st["n"] * (st["n"] - 1)).sum() / 2)
+        sum_within = float((st["n"] * np.trace(st["scatter"], axis1=1, axis2=2)).sum())
+        if k < 2 or not 0 < n_within < pairs:
+            continue
+        within[k], between[k] = sum_within / n_within, (all_sum - sum_within) / (pairs - n_within)
+        vals["mcclain_rao"][k] = within[k] / between[k]
+        if spread > 0:
+            vals["point_biserial"][k] = (between[k] - within[k]) * math.sqrt(n_within * (pairs - n_within)) / pairs / spread
+        apart = np.linalg.norm(st["mean"][:, None] - st["mean"][None], axis=2)[~np.eye(k, dtype=bool)].min()
+        width = 2 * math.sqrt(float((np.trace(st["scatter"], axis1=1, axis2=2) / st["n"]).max()))
+        vals["dunn"][k] = float(apart) / width if width > 0 else None
+        vals["centroid_silhouette"][k] = row[f"silhouette{k}"]
+    out = []
+    for name, values in vals.items():
+        choice = _argbest({k: values.get(k) for k in candidates}, name != "mcclain_rao")
+        out += [(name, k, values.get(k), k == choice) for k in candidates]
+    frey = {k: (between[k + 1] - between[k]) / (within[k + 1] - within[k]) for k in candidates if k in within and k + 1 in within and within[k + 1] != within[k]}
+    # Frey proposes the last k before its value falls below 1; none if the first already is.
+    below = [k for k in sorted(frey) if frey[k] < 1.0]
+    choice = max((k for k in frey if k < below[0]), default=None) if below else None
+    return out + [("frey", k, frey.get(k), k == choice) for k in candidates]
+
+
+def pairwise_indices(labelled, features, sols, stats, id_col: str, candidates: Sequence[int], max_rows: int = 3000):
+    """Silhouette and C-index on distances between points for the candidate ks.
+    Returns rows and the sampled flag."""
+    ks = sorted(candidates)
     n = int(stats[ks[0]]["n"].sum())
     anchors_df, sampled = pick_anchors(labelled, id_col, n, max_rows)
     rows = anchors_df.select(id_col, *features, *[f"cl{k}" for k in ks]).collect()
@@ -413,14 +446,13 @@ def pairwise_indices(labelled, features, sols, stats, id_col: str, candidates: S
     center = A.mean(axis=0)
     r = labelled.agg(F.max(F.sqrt(squared_distance_expr(list(features), center))).alias("r")).collect()[0]["r"]
     dmax = max(dmax, 2.0 * float(r) * 1.0001 + 1e-9)
-    S1, S2, MN, MX, H, offsets = pairwise_sums(labelled, A, A_ids, A_lab, list(features), id_col, ks, dmax)
+    S1, H, offsets = pairwise_sums(labelled, A, A_ids, A_lab, list(features), id_col, ks, dmax)
     m = len(A)
     out = []
-    mean_w, mean_b = {}, {}
-    vals: dict[str, dict[int, float | None]] = {x: {} for x in ("silhouette", "dunn", "c_index", "mcclain_rao", "point_biserial")}
+    vals: dict[str, dict[int, float | None]] = {x: {} for x in ("silhouette", "c_index")}
     for ki, k in enumerate(ks):
         sl = slice(offsets[ki], offsets[ki + 1])
-        s1, s2, mn, mx = S1[:, sl], S2[:, sl], MN[:, sl], MX[:, sl]
+        s1 = S1[:, sl]
         n_c = stats[k]["n"]
         lab = A_lab[k]
         own = np.arange(m), lab
@@ -433,40 +465,14 @@ def pairwise_indices(labelled, features, sols, stats, id_col: str, candidates: S
         vals["silhouette"][k] = float(sil.mean()) if k > 1 else None
         sw = float(s1[own].sum())
         nw = float(within_cnt.sum())
-        sb = float(s1.sum() - sw)
-        nb = float((n - n_c[lab]).sum())
-        mean_w[k] = sw / nw if nw else None
-        mean_b[k] = sb / nb if nb else None
-        if k > 1 and nw and nb:
-            mnb = mn.copy()
-            mnb[own] = np.inf
-            vals["dunn"][k] = float(mnb.min() / max(mx[own].max(), 1e-300))
-            vals["mcclain_rao"][k] = mean_w[k] / mean_b[k]
-            total_cnt = nw + nb
-            total_s2 = float(s2.sum())
-            mean_all = (sw + sb) / total_cnt
-            sd_all = math.sqrt(max(total_s2 / total_cnt - mean_all**2, 0.0))
-            vals["point_biserial"][k] = (mean_b[k] - mean_w[k]) * math.sqrt(nw * nb / total_cnt**2) / sd_all if sd_all > 0 else None
+        if k > 1 and nw:
             smin = _sum_smallest(H, nw)
             smax = _sum_smallest(H, nw, largest=True)
             vals["c_index"][k] = (sw - smin) / (smax - smin) if smax > smin else None
-    frey = {}
-    for k in candidates:
-        if k + 1 in mean_w and mean_w.get(k) is not None and mean_w.get(k + 1) is not None and mean_w[k + 1] != mean_w[k]:
-            frey[k] = (mean_b[k + 1] - mean_b[k]) / (mean_w[k + 1] - mean_w[k])
-        else:
-            frey[k] = None
-    rules = {"silhouette": True, "dunn": True, "c_index": False, "mcclain_rao": False, "point_biserial": True}
+    rules = {"silhouette": True, "c_index": False}
     for name, maximize in rules.items():
         choice = _argbest({k: vals[name].get(k) for k in candidates}, maximize)
         out += [(name, k, vals[name].get(k), k == choice) for k in candidates]
-    # Frey: the last k before the index falls below 1.
-    choice = None
-    for k in sorted(candidates):
-        if frey[k] is not None and frey[k] < 1.0:
-            choice = k
-            break
-    out += [("frey", k, frey[k], k == choice) for k in candidates]
     return out, sampled
 
 

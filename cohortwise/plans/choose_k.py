@@ -8,16 +8,18 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortwise.operators import validity
 from cohortwise.operators.kmeans import kmeans_many
 from cohortwise.plans.cohort import Z_SCORES, standardized_cohort
+from cohortwise.plans.subtypes import labelled, report_from, scaled_cohort
 
 SWEEP_KS = (1, 2, 3, 4, 5, 6)
 CANDIDATES = (2, 3, 4, 5)
 SEED = 42
-# Points used as anchors for the pairwise indices; exact up to this many.
+# Points used as anchors for the silhouette and the C-index; exact up to this many.
 PAIRWISE_ANCHORS = 3000
 
 INDEX_SCHEMA = T.StructType(
@@ -69,6 +71,10 @@ class Sweep:
     def pairwise(self):
         return validity.pairwise_indices(self.labelled, list(Z_SCORES), self.solutions, self.stats, "subject_id", CANDIDATES, PAIRWISE_ANCHORS)
 
+    @cached_property
+    def moments(self):
+        return validity.moment_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES)
+
     @cached_property
     def split(self):
         return validity.split_indices(self.labelled, Z_SCORES, self.stats, CANDIDATES)
@@ -99,9 +105,12 @@ def centroid_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairwise_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, sampled = Sweep(spark, data_dir).pairwise
-    df = _rows(spark, rows)
-    return df.selectExpr("*", f"{str(bool(sampled)).lower()} AS sampled")
+    """Exact Dunn, McClain-Rao, point-biserial, Frey and centroid silhouette, and
+    the C-index and silhouette, which are estimates where ``sampled``."""
+    sw = Sweep(spark, data_dir)
+    rows, sampled = sw.pairwise
+    exact = _rows(spark, sw.moments).selectExpr("*", "false AS sampled")
+    return exact.union(_rows(spark, rows).selectExpr("*", f"{str(bool(sampled)).lower()} AS sampled"))
 
 
 def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +128,23 @@ def split_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Votes per candidate k over all indices; the winner has the most votes,
-    ties to the smaller k."""
+    """Votes per candidate k over all indices that are exact for any number of
+    members; the winner has the most votes, ties to the smaller k."""
+    return spark.createDataFrame(_votes(Sweep(spark, data_dir)), "k int, votes int, indices string, chosen boolean")
+
+
+def voted_subtype_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subtype report at the number of subtypes that wins the vote."""
     sw = Sweep(spark, data_dir)
-    pairwise, _ = sw.pairwise
+    k = next(k for k, _, _, chosen in _votes(sw) if chosen)
+    raw = labelled(scaled_cohort(spark, data_dir), sw.solutions[k])
+    return report_from(raw).select(F.lit(k).alias("k"), "*")
+
+
+def _votes(sw: Sweep) -> list[tuple[int, int, str, bool]]:
     proposals = [
         (n, k)
-        for n, k, _v, p in [*sw.scatter, *sw.centroid, *pairwise]
+        for n, k, _v, p in [*sw.scatter, *sw.centroid, *sw.moments]
         if p
     ] + [(n, k) for n, k, _v, _c, p in sw.split if p]
-    return spark.createDataFrame(validity.vote(proposals, CANDIDATES), "k int, votes int, indices string, chosen boolean")
+    return validity.vote(proposals, CANDIDATES)
