@@ -18,7 +18,7 @@ computed by the same jobs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -45,8 +45,8 @@ class Preset:
     seed: int = 0
 
 
-AGE = Preset("age", majority=0, min_minority=10, redraw_one_class=False)
-SEX = Preset("sex", majority=1, min_minority=7, redraw_one_class=False)
+AGE = Preset("age", majority=0, min_minority=10, redraw_one_class=True)
+SEX = Preset("sex", majority=1, min_minority=7, redraw_one_class=True)
 IQ = Preset("iq", majority=None, min_minority=None, redraw_one_class=True)
 PRESETS = {"age": AGE, "sex": SEX, "iq": IQ}
 
@@ -245,11 +245,14 @@ def contrast_strata_rows(spark: SparkSession, data_dir: str, preset: Preset) ->
 def run_contrast(spark: SparkSession, data_dir: str, preset: Preset, output: str | None = None) -> DataFrame:
     """The whole contrast. Returns one row per stratum and score: the stratum's
     status and training accuracy, the point coefficient, its 90% bootstrap
-    interval, error bars and salience. With ``output``, also writes every stage
+    interval, error bars and salience, and the stratum's confusion counts
+    (``n_01``: true class 0 predicted as 1). With ``output``, also writes every stage
     (plan, point fits, bootstrap fits, intervals, salience, confusion, summary)
     there, partitioned by stratum."""
     c = Contrast(spark, data_dir, preset)
-    report = c.summary.join(c.salient, BY, "left")
+    cell = lambda a, b: F.sum(F.when((F.col("label") == a) & (F.col("prediction") == b), F.col("n"))).alias(f"n_{a}{b}")
+    cells = c.confusion.groupBy(*BY).agg(cell(0, 0), cell(0, 1), cell(1, 0), cell(1, 1))
+    report = c.summary.join(c.salient, BY, "left").join(cells, BY, "left")
     if output:
         stages = {
             "plan": c.plan,
@@ -287,6 +290,13 @@ def bootstrap_fit_table(c: Contrast) -> DataFrame:
     return m.join(c.bootstrap_accuracy.select("stratum", "replicate", "accuracy"), ["stratum", "replicate"])
 
 
+def contrast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and percents of every fitted stratum model of the three
+    contrasts, true class by predicted class."""
+    parts = [_tag(evaluate.confusion_percent(Contrast(spark, data_dir, p).confusion, BY), p.name) for p in PRESETS.values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def age_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contrast(spark, data_dir, AGE)
 
@@ -328,7 +338,9 @@ def balanced_sex_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Contrast(spark, data_dir, AGE).replicates_table.select("stratum", "replicate", "subject_id", "label", "weight")
+    """Replicates drawn without regard to class, so one may hold a single class."""
+    any_class = replace(AGE, redraw_one_class=False)
+    return Contrast(spark, data_dir, any_class).replicates_table.select("stratum", "replicate", "subject_id", "label", "weight")
 
 
 def iq_bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:

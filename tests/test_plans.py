@@ -64,3 +64,23 @@ def test_balanced_sample_laws(spark, sf_small):
     sample = contrasts.balanced_age_sample(spark, sf_small)
     sums = sample.groupBy("stratum", "label").agg(F.sum("weight").alias("w")).collect()
     assert all(r["w"] * 2 == plan[r["stratum"]] for r in sums)
+
+
+def test_contrast_confusion_totals(spark, sf_small):
+    from cohortwise.plans import contrasts
+
+    rows = contrasts.contrast_confusion(spark, sf_small).collect()
+    totals = {(r.contrast, r.stratum, r.label): r.row_total for r in rows}
+    assert {c for c, _, _ in totals} == {"age", "sex", "iq"}
+    for name, plan in (("age", contrasts.age_balance_plan), ("sex", contrasts.sex_balance_plan)):
+        for p in plan(spark, sf_small).collect():
+            for label in (0, 1):
+                assert totals.get((name, p.stratum, label)) in (None, p.n_after // 2)
+
+
+def test_voted_report_covers_the_cohort(spark, sf_small):
+    from cohortwise.plans import choose_k, cohort
+
+    rows = choose_k.voted_subtype_report(spark, sf_small).collect()
+    assert [r.cluster for r in sorted(rows, key=lambda r: r.cluster)] == list(range(1, rows[0].k + 1))
+    assert sum(r.n for r in rows) == cohort.cohort_features(spark, sf_small).count()
