@@ -3,6 +3,7 @@
 import os
 
 import pyspark.sql.functions as F
+import pytest
 
 from cohortwise.plans import intake
 from cohortwise.sources import bucketed
