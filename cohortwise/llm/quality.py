@@ -56,7 +56,9 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each bucket's share among documents whose id is in
     ``trusted`` to its share among all. All rows count. Without a trusted
     document every ratio is 0, so nothing is dropped on its account."""
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    # Ids of trusted documents grow with the corpus, so they are never broadcast.
+    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge")
+    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     sums = marked.select("text", "trusted").mapInArrow(_count, "bucket int, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     counts = np.zeros((2, BUCKETS))
     counts[0, sums["bucket"]], counts[1, sums["bucket"]] = sums["raw"], sums["target"]
