@@ -44,6 +44,7 @@ class Clustering:
     converged: bool
     start: int = 0
     starts_within_ss: list[float] = field(default_factory=list)
+    optima: list[np.ndarray] = field(default_factory=list)  # distinct centres that the starts reached
 
     @property
     def within_ss(self) -> float:
@@ -268,6 +269,8 @@ def kmeans_many(
                 best[k] = sol
         for k in best:
             best[k].starts_within_ss = [float(runs[i][2].sum()) for i in range(len(runs)) if cfg_k[i] == k]
+            reached = {round(ss / max(best[k].within_ss, 1e-300), 6): i for i, ss in ((i, float(runs[i][2].sum())) for i in range(len(runs)) if cfg_k[i] == k)}
+            best[k].optima = [runs[i][0] for i in reached.values()]
         return {k: _polish(pts, features, best[k], p, max_iter, tol) for k in ks}
     finally:
         pts.unpersist()
@@ -281,7 +284,7 @@ def _polish(points, features, sol: Clustering, p: int, max_iter: int, tol: float
         centers = sol.centers[order]
         (cent, cnt, sse, it, conv), = _run_lloyd(points, features, [centers], p, max_iter, tol)
         stable = bool((renumber(cent) == np.arange(len(cent))).all())
-        sol = Clustering(sol.k, cent, cnt, sse, sol.iterations + it, conv, sol.start, sol.starts_within_ss)
+        sol = Clustering(sol.k, cent, cnt, sse, sol.iterations + it, conv, sol.start, sol.starts_within_ss, sol.optima)
         if stable and it == 0:
             return sol
     return sol

@@ -218,13 +218,13 @@ def multinomial_draws(
         if units_pdf.empty or counts_pdf.empty:
             return pd.DataFrame(columns=names)
         units_pdf = units_pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
-        pop = np.repeat(np.arange(len(units_pdf)), units_pdf["_w"].to_numpy())
+        upto = np.cumsum(units_pdf["_w"].to_numpy())
         key = tuple(units_pdf[b].iloc[0] for b in by)
         bucket = int(units_pdf["_b"].iloc[0])
         rows, reps, atts, weights = [], [], [], []
         for rep, att, k in zip(counts_pdf["replicate"], counts_pdf["attempt"], counts_pdf["_k"]):
             rng = np.random.default_rng([seed, purpose_key, _key_seed(*key), int(rep), int(att), bucket, 1])
-            hits = np.bincount(pop[rng.integers(0, len(pop), int(k))], minlength=len(units_pdf))
+            hits = np.bincount(np.searchsorted(upto, rng.integers(0, upto[-1], int(k)), "right"), minlength=len(units_pdf))
             nz = np.flatnonzero(hits)
             rows.append(nz)
             weights.append(hits[nz])

@@ -18,6 +18,7 @@ computed by the same jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -51,19 +52,19 @@ IQ = Preset("iq", majority=None, min_minority=None, redraw_one_class=True)
 PRESETS = {"age": AGE, "sex": SEX, "iq": IQ}
 
 
-def age_strata(cohort: DataFrame, fiq_median: float) -> DataFrame:
+def age_strata(cohort: DataFrame, fiq_median: float, carry: Sequence[str] = ()) -> DataFrame:
     """Sex by IQ-half strata with the adult label."""
     fiq = F.col("fiq")
     sex = sex_name()
     iq = F.when(fiq >= fiq_median, "high").when(fiq < fiq_median, "low")
     stratum = F.when(sex.isNotNull() & iq.isNotNull(), F.concat_ws("_", sex, iq))
     label = F.when(nan_to_null("age") >= ADULT_AGE, 1).otherwise(0)
-    return cohort.select(stratum.alias("stratum"), "subject_id", label.cast("int").alias("label"), *SCORES).where(
+    return cohort.select(stratum.alias("stratum"), "subject_id", label.cast("int").alias("label"), *SCORES, *carry).where(
         F.col("stratum").isNotNull()
     )
 
 
-def sex_strata(cohort: DataFrame, fiq_median: float) -> DataFrame:
+def sex_strata(cohort: DataFrame, fiq_median: float, carry: Sequence[str] = ()) -> DataFrame:
     """Age-band by IQ-half strata (age 18 and median IQ dropped) with the male
     label."""
     fiq = F.col("fiq")
@@ -71,19 +72,19 @@ def sex_strata(cohort: DataFrame, fiq_median: float) -> DataFrame:
     band = age_band_strict()
     stratum = F.when(band.isNotNull() & iq.isNotNull() & F.col("sex").isin(1, 2), F.concat_ws("_", band, iq))
     label = recode("sex", {1: 1, 2: 0}, otherwise=F.lit(None)).cast("int")
-    return cohort.select(stratum.alias("stratum"), "subject_id", label.alias("label"), *SCORES).where(
+    return cohort.select(stratum.alias("stratum"), "subject_id", label.alias("label"), *SCORES, *carry).where(
         F.col("stratum").isNotNull()
     )
 
 
-def iq_strata(cohort: DataFrame) -> DataFrame:
+def iq_strata(cohort: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sex by age-band groups labelled high IQ at the group's own median."""
     grouped = cohort.select(
-        "subject_id", sex_name().alias("sex"), age_band_strict().alias("age_band"), "fiq", *SCORES
+        "subject_id", sex_name().alias("sex"), age_band_strict().alias("age_band"), "fiq", *SCORES, *carry
     ).where(F.col("sex").isNotNull() & F.col("age_band").isNotNull())
     split = prepare.median_split_by(grouped, "fiq", ["sex", "age_band"], out="label")
     return split.select(
-        F.concat_ws("_", "sex", "age_band").alias("stratum"), "subject_id", F.col("label").cast("int"), *SCORES
+        F.concat_ws("_", "sex", "age_band").alias("stratum"), "subject_id", F.col("label").cast("int"), *SCORES, *carry
     )
 
 

@@ -165,6 +165,14 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(candidates: DataFrame) -> DataFrame:
+    """One row per subject and assessment time: of candidates for the same
+    assessment, the one that ``merge_candidates`` would keep. A grouped ``max``
+    as well, so batches can be merged one by one, in any order or twice."""
+    best = F.max(F.struct(*_RANK_FIELDS[1:], *_VALUE_FIELDS)).alias("_w")
+    return candidates.groupBy("subject_id", "assessed_at").agg(best).select("subject_id", "assessed_at", "_w.*")
+
+
 def merged_view(state: DataFrame) -> DataFrame:
     """The merged participant table without its ranking columns."""
     return state.select(*MERGED_COLUMNS)
