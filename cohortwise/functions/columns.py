@@ -39,11 +39,6 @@ def all_true(conds: Iterable[Column]) -> Column:
     return F.lit(True) if out is None else out
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Rounding of exact halves away from zero, as Spark's ``round`` does."""
-    return F.round(col_of(c), places)
-
-
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as a double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
@@ -76,11 +71,6 @@ def uniform_hash(*parts: Column | str | int) -> Column:
     return F.xxhash64(*cols)
 
 
-def hash_position(n: Column, *parts: Column | str | int) -> Column:
-    """A uniform integer in ``[0, n)`` drawn from the hash of ``parts``."""
-    return F.pmod(uniform_hash(*parts), n.cast("long"))
-
-
 def hash_unit(*parts: Column | str | int) -> Column:
     """A uniform double in ``[0, 1)`` from the top 53 bits of the hash."""
     return F.shiftrightunsigned(uniform_hash(*parts), 11).cast("double") * F.lit(2.0**-53)

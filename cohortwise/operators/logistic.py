@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortwise.operators.batch_math import batch_matrix, column
+from cohortwise.operators.prepare import union_samples
 from cohortwise.operators.util import BROADCAST_ROW_LIMIT, join_small, spread
+from cohortwise.session import reliable_checkpoint
 
 _ARMIJO = 1e-4
 _LINE_STEPS = tuple(0.5**j for j in range(1, 31))
@@ -60,10 +62,6 @@ def _tri(p: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(p)
 
 
-def _expit(z: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0)))
-
-
 def _prob_and_loss(z: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Logistic probability of class 1 and the loss log(1 + exp(-s z)) from a
     single exponential, stable for any margin."""
@@ -375,6 +373,10 @@ def _prox_newton_l1(w, c, grad, hess, lam, sweeps: int = 500, tol: float = 1e-14
     return d, delta
 
 
+class TooManyGroups(ValueError):
+    """More model groups than one fit can keep on the driver."""
+
+
 def fit_models(
     rows: DataFrame,
     features: Sequence[str],
@@ -464,7 +466,7 @@ def fit_models(
             first = np.where(good.any(axis=1), good.argmax(axis=1), -1)
             stuck = first < 0
             fin = rej[stuck]
-            converged[fin] = True
+            converged[fin] = np.abs(delta[fin]) <= 1e-9 * np.maximum(1.0, np.abs(f_cur[fin]))
             pending[fin] = False
             mv = rej[~stuck]
             trial[mv] = w[mv] + ts[first[~stuck], None] * direction[mv]
@@ -504,7 +506,7 @@ def prepare_rows(
     if group_cols:
         keys = base.select(*group_cols).distinct().limit(max_groups + 1).collect()
         if len(keys) > max_groups:
-            raise ValueError(f"more than {max_groups} model groups; fit them in slices of the key space")
+            raise TooManyGroups(f"more than {max_groups} model groups")
         keys = sorted((tuple(r) for r in keys), key=lambda t: tuple((v is None, v) for v in t))
         gschema = T.StructType(
             [data.schema[c] for c in group_cols] + [T.StructField("_g", T.IntegerType())]
@@ -545,6 +547,7 @@ def fit_logistic(
     max_iter: int = 100,
     init: DataFrame | None = None,
     init_by: Sequence[str] = (),
+    max_groups: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """One binary logistic model per group (and per value of ``c``).
 
@@ -556,10 +559,17 @@ def fit_logistic(
 
     Returns the model table: group keys, ``step`` (index into ``c``), ``c``,
     ``coef`` (array in feature order), ``intercept``, ``n`` (weight total),
-    ``iterations`` and ``converged``.
+    ``iterations`` and ``converged``. More than ``max_groups`` groups are fitted
+    in slices, each written before the next begins.
     """
     cs = [float(c)] if isinstance(c, (int, float)) else [float(v) for v in c]
-    rows, keys = prepare_rows(data, features, label, by, weight, shared)
+    try:
+        rows, keys = prepare_rows(data, features, label, by, weight, shared, max_groups)
+    except TooManyGroups:
+        slices = 2 * -(-data.select(*by).distinct().count() // max_groups)
+        of = F.pmod(F.xxhash64(*by), F.lit(slices))
+        rest = (c, weight, penalty, penalize_intercept, shared, max_iter, init, init_by, max_groups)
+        return union_samples(*(reliable_checkpoint(fit_logistic(data.where(of == i), features, label, by, *rest)) for i in range(slices)))
     try:
         start = None
         if init is not None:

@@ -196,20 +196,6 @@ def severity_label(
     )
 
 
-def stratify(df: DataFrame, strata: Sequence[tuple[str, Column]], out: str = "stratum") -> DataFrame:
-    """Assign each row to the first named stratum whose condition holds; rows
-    matching none drop out. One projection and one filter over a single scan."""
-    expr = None
-    for name, cond in strata:
-        expr = (F if expr is None else expr).when(cond, F.lit(name))
-    return df.withColumn(out, expr).where(F.col(out).isNotNull())
-
-
-def subset(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows of one cluster or class."""
-    return df.where(F.col(col) == F.lit(value))
-
-
 def attach(df: DataFrame, other: DataFrame, id_col: str = "subject_id") -> DataFrame:
     """Put the columns of ``other`` beside ``df`` by id (left join)."""
     return df.join(other, on=id_col, how="left")

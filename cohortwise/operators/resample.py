@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortwise.functions.columns import hash_position, uniform_hash
+from cohortwise.functions.columns import uniform_hash
 from cohortwise.operators.util import join_small
 from cohortwise.session import reliable_checkpoint
 
@@ -113,10 +113,6 @@ def balance_plan(
     return counts.select(*by, "n_majority", "n_minority", ratio.alias("ratio"), action.alias("action"), n_after.alias("n_after"))
 
 
-def _stratum_key(by: Sequence[str]) -> Column:
-    return F.concat_ws("\u001f", *[F.col(b).cast("string") for b in by]) if by else F.lit("")
-
-
 def _key_seed(*parts) -> int:
     """A stable 32-bit number for a seed component (strings hashed with
     CRC-32, which, unlike Python's ``hash``, is the same in every process)."""
@@ -367,6 +363,7 @@ def stratified_splits(
     seed: int = 0,
     purpose: str = "split",
     bin_rows: int = 2048,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``splits`` independent train/test splits keeping class shares.
 
@@ -375,14 +372,14 @@ def stratified_splits(
     or gathering a class: hashes fall into bins of about ``bin_rows`` rows;
     one grouped count per (split, class, bin) locates the bin holding each
     quota's boundary, and only rows of that single bin are ranked. Returns
-    ``(split, id, label, is_test)``, one row per split and member.
+    ``(split, id, label, carry..., is_test)``, one row per split and member.
     """
     counts = {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = test_quotas(counts, test_size)
     biggest = max(counts.values()) if counts else 1
     bits = max(0, min(24, math.ceil(math.log2(max(1, biggest / bin_rows)))))
     spark = df.sparkSession
-    rows = df.select(id_col, label).select(
+    rows = df.select(id_col, label, *carry).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split")
     )
     h = F.shiftrightunsigned(uniform_hash(F.lit(seed), F.lit(purpose), F.col("split"), F.col(id_col)), 1)
@@ -399,9 +396,9 @@ def stratified_splits(
     boundary = marked.where(F.col("_bin") == F.col("_edge"))
     wr = Window.partitionBy("split", label).orderBy("_h", id_col)
     ranked = boundary.withColumn("_r", F.row_number().over(wr)).select(
-        "split", id_col, label, (F.col("_r") <= F.col("_need")).alias("is_test")
+        "split", id_col, label, *carry, (F.col("_r") <= F.col("_need")).alias("is_test")
     )
     rest = marked.where(F.col("_edge").isNull() | (F.col("_bin") != F.col("_edge"))).select(
-        "split", id_col, label, F.coalesce(F.col("_bin") < F.col("_edge"), F.lit(False)).alias("is_test")
+        "split", id_col, label, *carry, F.coalesce(F.col("_bin") < F.col("_edge"), F.lit(False)).alias("is_test")
     )
     return rest.unionByName(ranked)

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import nan_to_null, safe_ratio
 
 
-def group_sizes(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows per group."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-
-
 def describe_by(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and variable, over non-NULL values: count, mean, sample
     deviation (NULL below two values), min, interpolated quartiles and max.

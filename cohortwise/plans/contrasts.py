@@ -154,11 +154,18 @@ class Contrast:
             )
         return reliable_checkpoint(bal)
 
+    @cached_property
+    def alike(self) -> DataFrame:
+        """The sample with all rows alike in label and scores as one weighted row.
+        Fits and their bootstrap work on these: the score ranges bound their
+        number, however large the cohort."""
+        rows = self.sample.groupBy(*BY, "label", *SCORES).agg(F.sum("weight").alias("weight"))
+        return reliable_checkpoint(rows.withColumn("key", F.xxhash64("label", *SCORES)))
+
     @cached_property
     def point_rows(self) -> DataFrame:
-        """Balanced sample with scores z-scored inside each stratum's sample,
-        duplicates counted through the weights."""
-        return prepare.standardize_by(self.sample, SCORES, BY, weight="weight").persist(StorageLevel.MEMORY_AND_DISK)
+        """``alike`` with scores z-scored inside each stratum's sample."""
+        return prepare.standardize_by(self.alike, SCORES, BY, weight="weight").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def point_models(self) -> DataFrame:
@@ -168,7 +175,7 @@ class Contrast:
     @cached_property
     def point_predictions(self) -> DataFrame:
         return predict(self.point_rows, self.point_models, list(SCORES), BY).select(
-            "stratum", "subject_id", "label", "prediction", "margin", "weight"
+            "stratum", "label", "prediction", "margin", "weight"
         )
 
     @cached_property
@@ -178,24 +185,27 @@ class Contrast:
     @cached_property
     def replicates_table(self) -> DataFrame:
         """(stratum, replicate, subject_id, label, weight)."""
+        return self._replicates(self.sample, "subject_id")
+
+    def _replicates(self, sample: DataFrame, key: str) -> DataFrame:
         p = self.preset
         if p.redraw_one_class:
             # Each attempt's draws are checkpointed inside; the result only
             # joins them with the accepted keys, so it is not written again.
             return resample.bootstrap_two_class(
-                self.sample, "subject_id", "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+                sample, key, "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
                 weight="weight", carry=SCORES,
             )
         reps = resample.bootstrap(
-            self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+            sample, key, BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
             weight="weight", carry=["label", *SCORES],
         )
         return reliable_checkpoint(reps)
 
     @cached_property
     def bootstrap_rows(self) -> DataFrame:
-        """Replicates (scores carried along) z-scored inside each replicate."""
-        return prepare.standardize_by(self.replicates_table, SCORES, [*BY, "replicate"], weight="weight").persist(
+        """Replicates of ``alike`` z-scored inside each replicate."""
+        return prepare.standardize_by(self._replicates(self.alike, "key"), SCORES, [*BY, "replicate"], weight="weight").persist(
             StorageLevel.MEMORY_AND_DISK
         )
 
@@ -234,6 +244,12 @@ class Contrast:
     def summary(self) -> DataFrame:
         return evaluate.stratum_summary(self.plan, self.train_accuracy, BY)
 
+    def release(self) -> None:
+        """Free the cached stages; results still read later compute them anew."""
+        for stage in vars(self).values():
+            if isinstance(stage, DataFrame):
+                stage.unpersist()
+
 
 def _tag(df: DataFrame, contrast: str) -> DataFrame:
     return df.select(F.lit(contrast).alias("contrast"), *df.columns)
@@ -254,6 +270,7 @@ def run_contrast(spark: SparkSession, data_dir: str, preset: Preset, output: str
     cell = lambda a, b: F.sum(F.when((F.col("label") == a) & (F.col("prediction") == b), F.col("n"))).alias(f"n_{a}{b}")
     cells = c.confusion.groupBy(*BY).agg(cell(0, 0), cell(0, 1), cell(1, 0), cell(1, 1))
     report = c.summary.join(c.salient, BY, "left").join(cells, BY, "left")
+    report = reliable_checkpoint(report)
     if output:
         stages = {
             "plan": c.plan,
@@ -266,6 +283,7 @@ def run_contrast(spark: SparkSession, data_dir: str, preset: Preset, output: str
         }
         for name, df in stages.items():
             df.write.mode("overwrite").partitionBy("stratum").parquet(f"{output}/{name}")
+    c.release()
     return _tag(report, preset.name)
 
 

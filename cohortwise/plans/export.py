@@ -44,8 +44,8 @@ def fitted_results_export(spark: SparkSession, data_dir: str, output: str | None
     fitted = [(name, contrasts.Contrast(spark, data_dir, preset)) for name, preset in contrasts.PRESETS.items()]
     save(union_samples(*(evaluate.confusion_percent(c.confusion, ["stratum"]).withColumn("analysis", F.lit(name)) for name, c in fitted)), "confusion")
 
-    path = severity.severity_regularization_path(spark, data_dir).persist()
-    path = path.withColumns({"analysis": F.lit("severity"), "stratum": F.lpad(F.col("step").cast("string"), 2, "0")})
+    path = severity.severity_regularization_path(spark, data_dir)
+    path = path.withColumns({"analysis": F.lit("severity"), "stratum": F.lpad(F.col("step").cast("string"), 2, "0")}).persist()
     save(path.groupBy("analysis", "stratum").agg(F.first("c").alias("c"), F.first("mean_accuracy").alias("accuracy")), "accuracy")
 
     scaled, solution = subtypes.fit_subtypes(spark, data_dir)
@@ -60,5 +60,8 @@ def fitted_results_export(spark: SparkSession, data_dir: str, output: str | None
         profile.select("feature", F.col("mean_z").alias("value"), *none, "analysis", "stratum"),
     )
     save(weights, "weights")
+    path.unpersist()
+    for _, c in fitted:
+        c.release()
     found = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{output}/weights")
     return found.select("analysis", "stratum", "feature", "value", "lo", "hi", "salient")

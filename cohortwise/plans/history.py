@@ -109,7 +109,7 @@ def merged_cohort_subtypes(spark: SparkSession, data_dir: str, model_path: str |
     known = participants.select("subject_id", F.lit(None).cast("int").alias("cluster_before")).union(before)
     known = known.groupBy("subject_id").agg(F.min("cluster_before").alias("cluster_before"), F.lit(True).alias("_known"))
     status = F.when(F.col("_known").isNull(), "new").when(F.col("_src") == 1, "reassessed").otherwise("kept")
-    return now.join(known, "subject_id", "left").select("subject_id", status.alias("status"), "cluster_before", "cluster", "distance")
+    return prepare.attach(now, known).select("subject_id", status.alias("status"), "cluster_before", "cluster", "distance")
 
 
 # A DuckDB statement of the history, over views named after the tables.

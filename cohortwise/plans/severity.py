@@ -17,6 +17,7 @@ from cohortwise.operators import prepare, resample
 from cohortwise.operators.logistic import fit_logistic, margin_expr
 from cohortwise.plans.cohort import Z_SCORES, load_cohort
 from cohortwise.schema import SCORES
+from cohortwise.session import reliable_checkpoint
 
 GRID_START = -3.5
 GRID_STOP = 1.0
@@ -33,11 +34,6 @@ def log_grid(start: float = GRID_START, stop: float = GRID_STOP, steps: int = GR
     return [10.0 ** (start + width * s) for s in range(steps)]
 
 
-def penalty_grid(spark: SparkSession, steps: int = GRID_STEPS) -> DataFrame:
-    grid = log_grid(steps=steps)
-    return spark.createDataFrame(list(enumerate(grid)), "step int, c double")
-
-
 def severity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort z-scores with the severity label, from one projection: the
     means, deviations and the median raw sum are computed first and enter as
@@ -53,6 +49,12 @@ def severity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alike(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows equal in label and scores as one row with their count ``n``. The score
+    ranges bound the number of such rows, however large the cohort."""
+    return rows.groupBy(*by, "severity", *Z_SCORES).agg(F.count("*").alias("n"))
+
+
 def severity_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 independent stratified 90/10 splits by severity class."""
     rows = severity_rows(spark, data_dir).select("subject_id", "severity")
@@ -69,15 +71,15 @@ def _long_coefficients(models: DataFrame, keys) -> DataFrame:
 def severity_lasso_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """One L1 fit of severity per grid value over the whole cohort, with its
     in-sample accuracy. The 25 models share one pass per round."""
-    rows = severity_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    models = fit_logistic(rows, list(Z_SCORES), "severity", c=log_grid(), penalty="l1")
+    rows = reliable_checkpoint(alike(severity_rows(spark, data_dir)))
+    models = fit_logistic(rows, list(Z_SCORES), "severity", c=log_grid(), weight="n", penalty="l1")
     acc = _accuracy_by_step(rows, models)
     out = _long_coefficients(models, ["step"]).join(acc, "step")
     return out.select("step", "c", "feature", "coef", "accuracy")
 
 
 def _accuracy_by_step(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Share of rows whose prediction (margin > 0) equals the label, for every
+    """Share of members whose prediction (margin > 0) equals the label, for every
     model of a single-group fit. The models (one per grid step) enter as
     constants, so all steps are scored in one aggregate over one scan."""
     spark = rows.sparkSession
@@ -88,7 +90,7 @@ def _accuracy_by_step(rows: DataFrame, models: DataFrame) -> DataFrame:
         for f, w in zip(Z_SCORES, m["coef"]):
             margin = margin + F.lit(float(w)) * F.col(f)
         correct = ((margin > 0).cast("int") == F.col("severity")).cast("double")
-        aggs.append(F.avg(correct).alias(f"a{m['step']}"))
+        aggs.append((F.sum(correct * F.col("n")) / F.sum("n")).alias(f"a{m['step']}"))
     (row,) = rows.agg(*aggs).collect()
     return spark.createDataFrame([(m["step"], float(row[f"a{m['step']}"])) for m in fitted], "step int, accuracy double")
 
@@ -139,23 +141,23 @@ def regularization_path(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     held-out accuracy per grid value. Returns the per-step path and the model
     table."""
     rows = severity_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    splits = resample.stratified_splits(
-        rows.select("subject_id", "severity"), "subject_id", "severity", SPLITS, TEST_SIZE, seed=SEED
-    )
-    test = splits.where("is_test").select("split", "subject_id")
-    test_rows = test.join(rows, "subject_id").withColumn("_weight", F.lit(-1.0)).persist(StorageLevel.MEMORY_AND_DISK)
+    splits = resample.stratified_splits(rows, "subject_id", "severity", SPLITS, TEST_SIZE, seed=SEED, carry=Z_SCORES)
+    # Held-out members are taken off the whole cohort by negative weights.
+    test_rows = reliable_checkpoint(alike(splits.where("is_test"), "split").withColumn("n", -F.col("n")))
+    whole = reliable_checkpoint(alike(rows))
+    rows.unpersist()
     # Each training set is 90% of the cohort, so the whole-cohort fit for the
     # same C is a close starting point.
-    full = fit_logistic(rows, list(Z_SCORES), "severity", c=log_grid(), penalty="l1")
+    full = fit_logistic(whole, list(Z_SCORES), "severity", c=log_grid(), weight="n", penalty="l1")
     models = fit_logistic(
-        test_rows, list(Z_SCORES), "severity", by=["split"], c=log_grid(), weight="_weight", penalty="l1", shared=rows,
+        test_rows, list(Z_SCORES), "severity", by=["split"], c=log_grid(), weight="n", penalty="l1", shared=whole,
         init=full,
     )
     models = models.persist()
     m = F.broadcast(models.select("split", "step", "coef", "intercept"))
     pred = test_rows.join(m, "split")
     correct = ((margin_expr(list(Z_SCORES)) > 0).cast("int") == F.col("severity")).cast("double")
-    held_out = pred.groupBy("split", "step").agg(F.avg(correct).alias("accuracy"))
+    held_out = pred.groupBy("split", "step").agg((F.sum(correct * F.col("n")) / F.sum("n")).alias("accuracy"))
     acc = held_out.groupBy("step").agg(F.avg("accuracy").alias("mean_accuracy"))
     coefs = _long_coefficients(models, ["split", "step"])
     mean = coefs.groupBy("step", "c", "feature").agg(F.avg("coef").alias("mean_coef"))

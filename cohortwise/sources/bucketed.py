@@ -118,8 +118,8 @@ def upsert(
             rows = current.unionByName(rows, allowMissingColumns=True)
     merged = merge(rows).withColumn(BUCKET, bucket_of(key, n_buckets))
     out = f"{root.rstrip('/')}/v={version}"
-    # Group each bucket's rows into few files: one shuffle on the bucket.
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+    # Few files a bucket, but several tasks for a large one.
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
     if cached is not None:
         cached.unpersist()
     written = _written_buckets(spark, out)

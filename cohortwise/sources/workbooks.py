@@ -58,12 +58,13 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def sheet_rows(content: bytes) -> list[dict[int, object]]:
-    """Rows of the first sheet as {column number: value}, in sheet order."""
+def sheet_rows(content: bytes) -> list[tuple[int, dict[int, object]]]:
+    """(row number, {column number: value}) of the first sheet's rows, in sheet
+    order. Files may leave blank rows out, so a row's own number counts."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         root = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
+    rows: list[tuple[int, dict[int, object]]] = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, object] = {}
         for i, c in enumerate(row.findall("m:c", _NS)):
@@ -85,7 +86,7 @@ def sheet_rows(content: bytes) -> list[dict[int, object]]:
                 cells[col] = v.text
             else:
                 cells[col] = float(v.text)
-        rows.append(cells)
+        rows.append((int(row.get("r") or (rows[-1][0] + 1 if rows else 1)), cells))
     return rows
 
 
@@ -134,18 +135,18 @@ def read_workbooks(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for file, content in zip(pdf["path"], pdf["content"]):
                 rows = sheet_rows(bytes(content))
                 if not rows:
                     continue
-                header = rows[0]
+                out = []
+                header = rows[0][1]
                 positions = {}
                 for col, text in header.items():
                     key = str(text).strip().lower()
                     if key in wanted:
                         positions[wanted[key][0]] = (col, wanted[key][1])
-                for number, cells in enumerate(rows[1:], start=2):
+                for number, cells in rows[1:]:
                     rec = {"source_file": file, "row_number": number}
                     if index_col:
                         rec[index_col[0]] = _convert(cells.get(0), index_col[1])
@@ -153,7 +154,7 @@ def read_workbooks(
                         col = positions.get(name)
                         rec[name] = _convert(cells.get(col[0]), dtype) if col else None
                     out.append(rec)
-            yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame(out, columns=names)
 
     files = (
         spark.read.format("binaryFile")

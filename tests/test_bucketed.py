@@ -102,3 +102,15 @@ def test_other_bucket_count_is_refused(spark, tmp_path):
     bucketed.upsert(rows, str(tmp_path / "t"), "k", lambda df: df.dropDuplicates(["k"]), 8, "v0")
     with pytest.raises(ValueError, match="8 buckets"):
         bucketed.upsert(rows, str(tmp_path / "t"), "k", lambda df: df.dropDuplicates(["k"]), 5, "v1")
+
+
+def test_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    root, size = str(tmp_path / "t"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(20000).selectExpr("id AS k", "1 AS ts", "sha2(string(id), 256) AS val")
+    spark.conf.set(size, "64k")
+    try:
+        bucketed.upsert(rows.limit(0), root, "k", _keep_latest, 1, "v0", initial=rows)
+    finally:
+        spark.conf.unset(size)
+    assert len([f for f in os.listdir(f"{root}/v=v0/bucket=0") if f.endswith(".parquet")]) > 1
+    assert bucketed.read_buckets(spark, root, rows.schema).count() == 20000

@@ -7,7 +7,7 @@ import pyspark.sql.functions as F
 from cohortwise.operators.kmeans import kmeans_many
 from cohortwise.operators.logistic import fit_logistic, predict
 from cohortwise.operators.prepare import standardize
-from cohortwise.plans import history, intake, site_transfer, stability, subtypes
+from cohortwise.plans import contrasts, export, history, intake, site_transfer, stability, subtypes
 from cohortwise.plans.cohort import Z_SCORES
 from cohortwise.schema import SCORES
 
@@ -56,6 +56,13 @@ def test_held_out_site_matches_a_fit_on_the_other_sites(spark, sf_small):
     assert abs((pairs.mean() + 1) / 2 - one.auc) < 1e-9
 
 
+def test_many_groups_are_fitted_in_slices(spark):
+    rows = spark.range(400).selectExpr("int(id % 10) AS g", "double(id * 7 % 13) AS x", "int(id * 5 % 3 > 0) AS y")
+    fit = lambda **most: {r.g: (*r.coef, r.intercept) for r in fit_logistic(rows, ["x"], "y", by=["g"], **most).collect()}
+    whole, sliced = fit(), fit(max_groups=7)
+    assert len(whole) == 10 and whole.keys() == sliced.keys() and all(np.allclose(whole[g], sliced[g]) for g in whole)
+
+
 def test_shares_pair_clusters_one_to_one():
     moved = np.array([[[0, 9, 1], [8, 0, 2], [0, 5, 5]]])
     assert np.allclose(stability.kept_shares(moved), [[0.9, 0.8, 0.5]])
@@ -74,3 +81,15 @@ def test_clear_clusters_are_stable(spark):
     members = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], ["subject_id", *Z_SCORES])
     solution = kmeans_many(members, list(Z_SCORES), [3], "subject_id")[3]
     assert (stability.kept_shares(stability.stability(members, solution, replicates=5)) == 1).all()
+
+
+def test_export_holds_six_weights_a_stratum(spark, sf_small):
+    rows = export.fitted_results_export(spark, sf_small).collect()
+    strata = {}
+    for r in rows:
+        strata.setdefault((r.analysis, r.stratum), []).append(r)
+        assert (r.lo is None) == (r.analysis in ("severity", "subtype")) and (r.lo is None or r.lo <= r.hi)
+    assert all(len(v) == 6 for v in strata.values())
+    assert {s for a, s in strata if a == "severity"} == {f"{i:02d}" for i in range(25)}
+    fitted = {(r.contrast, r.stratum) for r in contrasts.contrast_confusion(spark, sf_small).collect()}
+    assert {k for k in strata if k[0] in ("age", "sex", "iq")} == fitted

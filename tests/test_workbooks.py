@@ -28,10 +28,10 @@ def test_column_numbers():
 def test_reads_shared_inline_blank_and_header_only(spark, tmp_path):
     header = '<row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t> Age </t></is></c></row>'
     body = '<row r="2"><c r="A2"><v>7</v></c><c r="B2"><v>12</v></c><c r="C2"><v>4.5</v></c></row>' \
-           '<row r="3"><c r="A3"><v>8</v></c><c r="C3"><v>9</v></c></row>'
+           '<row r="5"><c r="A5"><v>8</v></c><c r="C5"><v>9</v></c></row>'
     (tmp_path / "a.xlsx").write_bytes(workbook(header + body, ["A_Social"]))
     (tmp_path / "empty.xlsx").write_bytes(workbook(header, ["A_Social"]))
     cols = {"A_SOCIAL": ("a_social", T.DoubleType()), "age": ("age", T.DoubleType())}
     rows = read_workbooks(spark, str(tmp_path), cols, index_col=("subject_id", T.LongType())).collect()
     got = sorted((r["subject_id"], r["a_social"], r["age"], r["row_number"]) for r in rows)
-    assert got == [(7, 12.0, 4.5, 2), (8, None, 9.0, 3)]
+    assert got == [(7, 12.0, 4.5, 2), (8, None, 9.0, 5)]
