@@ -1,16 +1,21 @@
 """License scan by conditional compression.
 
-Lines that speak of licences or rights are candidate blocks. Each is compressed
-alone and with every known notice as a raw zstandard dictionary; the notice that
-saves most is the likely one. It is confirmed word by word: the block may differ
-from the notice in small words, not in a name or a number.
+Passages around words that speak of licences or rights are candidate blocks, over
+line ends, as notices are often wrapped. Each is compressed alone and with every
+known notice as a raw zstandard dictionary; the notice that saves most is the likely
+one. Each copy is confirmed word by word: it may differ from the notice in small
+words, not in a name or a number. Of licences that open alike, the clauses that
+follow tell which it is.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -19,17 +24,19 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.blocks import read_documents
 
-#: (SPDX identifier, wording of a common notice).
+MIT_OPENING = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+#: (SPDX expression, wording of a common notice).
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", MIT_OPENING),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause OR BSD-3-Clause", BSD_OPENING),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -39,12 +46,28 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("reserved", "All rights reserved."),
 )
+#: Of openings that several licences share: clauses that follow, and the licence that
+#: has each. The first clause found decides.
+CLAUSES = {
+    BSD_OPENING: (
+        ("the end-user documentation included with the redistribution", "Apache-1.1"),
+        ("advertising materials mentioning features or use of this software must display", "BSD-4-Clause"),
+        ("to endorse or promote products derived from this software without", "BSD-3-Clause"),
+        ("binary form must reproduce the above copyright notice", "BSD-2-Clause"),
+    ),
+    MIT_OPENING: (
+        ("the software shall be used for good not evil", "JSON"),
+        ("redistributions of source code must retain the above copyright notice", "NCSA"),
+        ("except as contained in this notice the name", "X11"),
+        ("furnished to do so the software is provided", "MIT-0"),
+    ),
+}
+#: Characters after an opening in which its clauses stand.
+CLAUSES_REACH = 2500
 #: What a candidate block mentions.
 MENTIONS = r"(?i)licen[sc]e|copyright|permission|public domain|rights reserved|redistribution"
-#: Characters read around a mention in a long line.
-REACH = 200
-#: Least share of the block's compressed size that a notice must save.
-LEAST_SAVED = 0.2
+#: Characters read on both sides of a mention.
+REACH = 400
 #: Most small words that may differ, as a share of the notice's words.
 MOST_CHANGED = 0.25
 
@@ -54,42 +77,73 @@ _WORD = re.compile(r"[\w.-]*\w")
 
 
 def _blocks(text: str) -> list[tuple[int, int]]:
-    """Lines with a mention; of long lines, the words around each mention.
-    Neighbouring blocks that overlap become one."""
+    """The text around each mention. Neighbouring blocks that overlap become one."""
     out: list[tuple[int, int]] = []
     for m in _MENTION.finditer(text):
-        start = max(text.rfind("\n", max(0, m.start() - REACH), m.start()) + 1, m.start() - REACH, 0)
-        end = text.find("\n", m.end(), m.end() + REACH)
-        end = end if end >= 0 else min(len(text), m.end() + REACH)
+        start, end = max(m.start() - REACH, 0), min(m.end() + REACH, len(text))
         if out and start < out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
+            out[-1] = (out[-1][0], end)
         else:
             out.append((start, end))
     return out
 
 
-def _differences(notice: str, block: str) -> tuple[list[str], tuple[int, int]] | None:
-    """(changed words, place of the notice in the block), or None if a name or a
-    number differs or too much does."""
-    words, places = _WORD.findall(notice), [m.span() for m in _WORD.finditer(block)]
-    seen = [block[a:b].lower() for a, b in places]
-    runs = [r for r in SequenceMatcher(None, [w.lower() for w in words], seen, autojunk=False).get_matching_blocks() if r.size]
+def _differences(words: list[str], seen: list[str]) -> tuple[list[str], int, int] | None:
+    """(changed words, place of the notice ``words`` among the words ``seen``), or
+    None if a name or a number differs or too much does."""
+    runs = [r for r in SequenceMatcher(None, [w.lower() for w in words], [w.lower() for w in seen], autojunk=False).get_matching_blocks() if r.size]
     kept = {i for r in runs for i in range(r.a, r.a + r.size)}
     if not runs:
         return None
     missing = [w for i, w in enumerate(words) if i not in kept]
     first, last = runs[0].b, runs[-1].b + runs[-1].size
     held = {i for r in runs for i in range(r.b, r.b + r.size)}
-    added = [block[slice(*places[i])] for i in range(first, last) if i not in held]
+    added = [seen[i] for i in range(first, last) if i not in held]
     telling = [w for w in missing if w != words[0] and (w[0].isupper() or w[0].isdigit())] + [w for w in added if w[0].isupper() or w[0].isdigit()]
     if telling or len(missing) + len(added) > MOST_CHANGED * len(words):
         return None
-    return missing + added, (places[first][0], places[last - 1][1])
+    return missing + added, first, last
+
+
+class _Notice:
+    """A notice with the runs of words of which every confirmed copy holds one."""
+
+    def __init__(self, license: str, wording: str) -> None:
+        self.license, self.words, self.clauses = license, _WORD.findall(wording), CLAUSES.get(wording, ())
+        self.changes = int(MOST_CHANGED * len(self.words))
+        # So many changes leave a run of at least this length whole.
+        self.run = -(-(len(self.words) - self.changes) // (self.changes + 1))
+        self.places: dict[tuple[str, ...], list[int]] = {}
+        lower = [w.lower() for w in self.words]
+        for i in range(len(lower) - self.run + 1):
+            self.places.setdefault(tuple(lower[i : i + self.run]), []).append(i)
+
+    def copies(self, seen: list[str], lower: list[str]) -> Iterator[tuple[list[str], int, int]]:
+        """All confirmed copies among a block's words, from left to right."""
+        done, tried = 0, -1
+        for j in range(len(seen) - self.run + 1):
+            for i in self.places.get(tuple(lower[j : j + self.run]), ()):
+                if j < done or j - i == tried:
+                    continue
+                tried = j - i
+                start = max(done, j - i - self.changes)
+                checked = _differences(self.words, seen[start : j - i + len(self.words) + self.changes])
+                if checked:
+                    done = start + checked[2]
+                    yield checked[0], start + checked[1], done
+
+
+    def told_by(self, after: str) -> str:
+        """The licence, given the text from the notice on to the next."""
+        if not self.clauses:
+            return self.license
+        after = " ".join(_WORD.findall(after)).lower()
+        return next((license for clause, license in self.clauses if clause in after), self.license)
 
 
 class _Scanner:
     def __init__(self, notices) -> None:
-        self.notices = notices
+        self.notices = [_Notice(*notice) for notice in notices]
         setup = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = zstandard.ZstdCompressor(**setup)
         self.given = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(n.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **setup) for _, n in notices]
@@ -98,18 +152,25 @@ class _Scanner:
         found = []
         for start, end in _blocks(text):
             block = text[start:end]
+            places = [m.span() for m in _WORD.finditer(block)]
+            seen = [block[a:b] for a, b in places]
+            lower = [w.lower() for w in seen]
+            copies = [[*islice(notice.copies(seen, lower), 1)] for notice in self.notices]
+            if not any(copies):
+                continue
             data = block.encode("utf-8", "replace")
             alone = len(self.alone.compress(data))
             saved = [1 - len(c.compress(data)) / alone for c in self.given]
-            taken: list[tuple[int, int]] = []
+            taken = np.zeros(len(seen), bool)
             for k in sorted(range(len(saved)), key=lambda k: (-saved[k], k)):
-                if saved[k] < LEAST_SAVED and len(block) < REACH:
-                    break
-                checked = _differences(self.notices[k][1], block)
-                if checked and all(checked[1][1] <= a or b <= checked[1][0] for a, b in taken):
-                    taken.append(checked[1])
-                    found.append({"license": self.notices[k][0], "start": start + checked[1][0], "end": start + checked[1][1], "saved": saved[k], "changed": checked[0]})
-        return sorted(found, key=lambda f: f["start"])
+                for changed, first, last in copies[k]:
+                    if not taken[first:last].any():
+                        taken[first:last] = True
+                        found.append({"license": self.notices[k], "start": start + places[first][0], "end": start + places[last - 1][1], "saved": saved[k], "changed": changed})
+        found.sort(key=lambda f: f["start"])
+        for f, stop in zip(found, [*(f["start"] for f in found[1:]), len(text)]):
+            f["license"] = f["license"].told_by(text[f["start"] : min(stop, f["end"] + CLAUSES_REACH)])
+        return found
 
 
 def find_licenses(text: Column | str, notices=NOTICES) -> Column:

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from cohortwise.llm.licenses import document_licenses
+from cohortwise.llm.licenses import document_licenses, find_licenses
 
 
 def test_notices_are_told_apart(odd_docs, as_folder, spark):
@@ -20,5 +20,39 @@ def test_notices_are_told_apart(odd_docs, as_folder, spark):
     assert texts[0][mit.start : mit.end].startswith("Released under the MIT License")
 
 
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+_BSD_2 = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright notice, this
+ *    list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution."""
+_BSD_3 = _BSD_2 + """
+ * 3. Neither the name of Example Inc. nor the names of its contributors may be
+ *    used to endorse or promote products derived from this software without
+ *    specific prior written permission."""
+_MPL = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_wrapped_notices_and_those_that_open_alike(spark):
+    texts = {
+        0: _MIT, 1: _BSD_2, 2: _BSD_3, 3: _MPL, 4: " ".join(_BSD_2.replace(" *", "").split()), 5: _BSD_2.split(":")[0],
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [f.license for f in r.found] for r in docs.select("doc_id", find_licenses("text").alias("found")).collect()}
+    assert got == {
+        0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["MPL-2.0"], 4: ["BSD-2-Clause"], 5: ["BSD-2-Clause OR BSD-3-Clause"],
+    }
+
+
 def test_no_documents(no_docs, as_folder, spark):
     assert document_licenses(spark, as_folder(documents=no_docs)).collect() == []
