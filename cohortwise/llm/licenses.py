@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +154,7 @@ class _Scanner:
             places = [m.span() for m in _WORD.finditer(block)]
             seen = [block[a:b] for a, b in places]
             lower = [w.lower() for w in seen]
-            copies = [[*islice(notice.copies(seen, lower), 1)] for notice in self.notices]
+            copies = [[*notice.copies(seen, lower)] for notice in self.notices]
             if not any(copies):
                 continue
             data = block.encode("utf-8", "replace")

@@ -46,13 +46,23 @@ _MPL = """# This Source Code Form is subject to the terms of the Mozilla Public
 def test_wrapped_notices_and_those_that_open_alike(spark):
     texts = {
         0: _MIT, 1: _BSD_2, 2: _BSD_3, 3: _MPL, 4: " ".join(_BSD_2.replace(" *", "").split()), 5: _BSD_2.split(":")[0],
+        6: "Released under the MIT License.\n\nOther parts:\n" + _BSD_2 + "\n\n" + _BSD_3,
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: [f.license for f in r.found] for r in docs.select("doc_id", find_licenses("text").alias("found")).collect()}
     assert got == {
         0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["MPL-2.0"], 4: ["BSD-2-Clause"], 5: ["BSD-2-Clause OR BSD-3-Clause"],
+        6: ["MIT", "BSD-2-Clause", "BSD-3-Clause"],
     }
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    """Copies close together in a text without line breaks."""
+    notice = "Released under the MIT License."
+    text = " some words between ".join([notice] * 5 + ["All rights reserved."] * 2 + [notice])
+    found = spark.createDataFrame([(text,)], "text string").select(find_licenses("text").alias("found")).first().found
+    assert [text[f.start : f.end] + "." for f in found] == [notice] * 5 + ["All rights reserved."] * 2 + [notice]
+
+
 def test_no_documents(no_docs, as_folder, spark):
     assert document_licenses(spark, as_folder(documents=no_docs)).collect() == []
