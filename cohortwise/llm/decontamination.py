@@ -21,8 +21,6 @@ from cohortwise.llm.blocks import LOWER, read_documents, text_blocks
 Q = 12
 WINDOW = 80
 EDITS = 5
-#: Passages are tried at every this many bytes of an item, and at its end.
-STEP = 20
 #: Items are matched in blocks of about this many bytes.
 ITEM_BYTES = 8 << 20
 
@@ -104,8 +102,15 @@ class ItemIndex:
         return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _passages(size: int) -> list[int]:
-    return sorted({*range(0, max(1, size - WINDOW + 1), STEP), max(0, size - WINDOW)})
+def _passages(offset: np.ndarray, size: int, window: int, least: int) -> np.ndarray:
+    """Where passages of ``window`` bytes begin in an item of ``size`` bytes that
+    hold ``least`` or more of the q-grams at ``offset``, fullest first."""
+    found = np.zeros(size + 1, np.int64)
+    found[offset + 1] = 1
+    total = np.cumsum(found)
+    held = total[window - Q + 1 : size - Q + 2] - total[: size - window + 1]
+    at = np.flatnonzero(held >= least)
+    return at[np.argsort(-held[at], kind="stable")]
 
 
 def _search(texts: pa.Array, index: ItemIndex, table: np.ndarray) -> list[list[tuple[int, int, int, int]]]:
@@ -145,10 +150,8 @@ def _search(texts: pa.Array, index: ItemIndex, table: np.ndarray) -> list[list[t
 
 def _align(data: np.ndarray, offsets: np.ndarray, r: int, item: bytes, position: np.ndarray, offset: np.ndarray, window: int, edits: int, least: int) -> tuple[int, int, int] | None:
     """The first passage of the item that the document holds within the budget."""
-    for at in _passages(len(item)):
+    for at in _passages(offset, len(item), window, least):
         near = (offset >= at) & (offset <= at + window - Q)
-        if near.sum() < least:
-            continue
         diagonal = position[near] - offset[near]
         lo = max(int(offsets[r]), int(diagonal.min()) + at - edits)
         hi = min(int(offsets[r + 1]), int(diagonal.max()) + at + window + edits)

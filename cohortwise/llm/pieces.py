@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,18 +217,38 @@ def encode_text(text: Column | str, model: PieceModel) -> Column:
 
 
 def decode_ids(ids: Column | str, model: PieceModel) -> Column:
-    """The text of each list of piece ids; null for null."""
+    """The text of each list of piece ids; null for null. Bytes that are no UTF-8
+    become replacement characters."""
+    vocabulary = np.frombuffer(b"".join(model.texts), np.uint8)
+    sizes = np.array([*map(len, model.texts)], np.int64)
+    starts = np.cumsum(sizes) - sizes
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        """Gathers the bytes of all pieces at once."""
+        ids = lists.flatten().to_numpy()
+        size = sizes[ids]
+        ends = np.cumsum(size)
+        data = vocabulary[np.repeat(starts[ids] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+        last = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        edges = np.append(0, ends)[np.append(0, last)]
+        # The space put before each text goes.
+        first = edges[:-1][np.diff(edges) > 0]
+        keep = np.ones(len(data), bool)
+        keep[first] = data[first] != 32
+        edges = np.append(0, np.cumsum(keep))[edges]
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data[keep])]
+        out = pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+        try:
+            return out.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([v.decode("utf-8", "replace") for v in out.to_pylist()], pa.string())
 
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        out = []
-        for one in lists:
-            if not one.is_valid:
-                out.append(None)
-                continue
-            data = b"".join(map(model.texts.__getitem__, one.values.to_numpy(zero_copy_only=False).tolist()))
-            out.append(data.decode("utf-8", "replace").removeprefix(" "))
-        return pa.array(out, pa.string())
+        places = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()) // CHUNK
+        cuts = [0, *(np.flatnonzero(np.diff(places)) + 1), len(lists)]
+        out = pa.concat_arrays([texts_of(lists.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+        return pc.if_else(lists.is_valid(), out, None)
 
     return run(ids)
 

@@ -42,6 +42,19 @@ def test_edited_passages_are_found_and_clean_texts_stay(odd_docs, as_folder, spa
     assert drop_contaminated(spark, odd_docs, folder).count() == odd_docs.count()
 
 
+def test_short_quotes_are_found_at_every_offset(as_folder, spark):
+    """Exact quotes of 82 bytes and quotes of 86 with three edits, made for the test."""
+    rng = np.random.default_rng(9)
+    text = lambda n: "".join(rng.choice(list("abcdefghijklm no"), n))
+    item, docs = text(300), []
+    for at in range(0, 300 - 86):
+        quote = item[at : at + 86]
+        edited = quote[:20] + "#" + quote[21:45] + quote[46:70] + "##" + quote[70:]
+        docs += [(at, text(50) + item[at : at + 82] + text(60)), (1000 + at, text(70) + edited + text(10)), (2000 + at, text(200))]
+    folder = as_folder(documents=spark.createDataFrame(docs, "doc_id long, text string"), benchmark=spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in benchmark_matches(spark, folder).collect()) == sorted(i for i, _ in docs if i < 2000)
+
+
 def test_no_benchmark(odd_docs, no_docs, as_folder, spark):
     folder = as_folder(documents=odd_docs, benchmark=spark.createDataFrame([], "item_id long, text string"))
     assert benchmark_matches(spark, folder).collect() == []

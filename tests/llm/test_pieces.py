@@ -5,7 +5,7 @@ import os
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from cohortwise.llm.pieces import document_pieces, encode_documents, encode_stage, load_model
+from cohortwise.llm.pieces import decode_ids, document_pieces, encode_documents, encode_stage, load_model
 
 
 def _public():
@@ -21,6 +21,16 @@ def test_ids_match_the_public_encoder(odd_docs, as_folder, spark):
         assert r.round_trip or "▁" in row.text
 
 
+def test_any_ids_decode(spark):
+    """Ids picked at random, so that many byte pieces form no valid character."""
+    rng = np.random.default_rng(2)
+    lists = [rng.integers(3, n, size).tolist() for n in (260, 32000) for size in (0, 1, 5, 400)] + [None, [], [29871]]
+    model = load_model()
+    got = spark.createDataFrame([(x,) for x in lists], "ids array<int>").coalesce(1).select(decode_ids("ids", model)).collect()
+    want = [None if x is None else b"".join(model.texts[i] for i in x).removeprefix(b" ").decode("utf-8", "replace") for x in lists]
+    assert [r[0] for r in got] == want
+
+
 def test_chunks_join_without_a_seam(spark):
     """Texts many chunks long: words, runs of one letter, of spaces, mixed scripts."""
     rng = np.random.default_rng(4)
