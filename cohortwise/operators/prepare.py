@@ -134,8 +134,9 @@ def median_split(
     """
     x = nan_to_null(col)
     m = quantile_value(df.select(x.alias(col)), col, 0.5) if median is None else median
-    if m is None:
-        return df.where(F.lit(False)).withColumn(out, F.lit(None).cast("int"))
+    if m is None:  # no values, so no halves
+        none = df.where(F.lit(False)).withColumn(out, F.lit(None).cast("int"))
+        return none.withColumn(median_col, F.lit(None).cast("double")) if median_col else none
     if ties == "high":
         flag = F.when(x >= m, 1).when(x < m, 0)
     elif ties == "drop":

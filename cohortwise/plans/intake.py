@@ -22,7 +22,7 @@ from cohortwise.session import reliable_checkpoint, scratch_path
 from cohortwise.sources import bucketed, intake
 from cohortwise.sources.bucketed import N_BUCKETS
 from cohortwise.operators.util import join_small
-from cohortwise.sources.tables import path_exists, read_table
+from cohortwise.sources.tables import is_folder, path_exists, read_table, table_path
 
 CLEAN_COLUMNS = (
     "batch_id", "row_index", "subject_id", "site_code", *SCORES, "sex", "age", "fiq", "assessed_at", "loaded_at",
@@ -214,10 +214,12 @@ def intake_stream_merge(spark: SparkSession, data_dir: str, table_root: str | No
     from cohortwise.streaming.intake_merge import run_stream_merge
 
     table_root = table_root or scratch_path(spark, "participants_stream")
+    rows = table_path(data_dir, "intake_rows")
+    folder = is_folder(spark, rows)
     run_stream_merge(
         spark,
-        source=data_dir,
-        file_pattern="intake_rows.parquet",
+        source=rows if folder else data_dir,
+        file_pattern=None if folder else "intake_rows.parquet",
         batches=read_table(spark, data_dir, "intake_batches"),
         participants=read_table(spark, data_dir, "participants"),
         table_root=table_root,

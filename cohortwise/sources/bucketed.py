@@ -130,6 +130,14 @@ def upsert(
     spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
+def start_table(
+    initial: DataFrame, root: str, key: str, merge: Callable[[DataFrame], DataFrame], n_buckets: int
+) -> None:
+    """Write ``initial`` as the content of the table at ``root`` unless it has some."""
+    if _log(initial.sparkSession, root) is None:
+        upsert(initial, root, key, merge, n_buckets, "start")
+
+
 def _written_buckets(spark: SparkSession, out: str) -> list[int]:
     """Bucket numbers of the folders a partitioned write left under ``out``."""
     jvm = spark.sparkContext._jvm

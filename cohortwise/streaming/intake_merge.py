@@ -89,6 +89,9 @@ def run_stream_merge(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     batches = batches.cache()
+    # The table holds its participants even if no intake row ever arrives.
+    start = intake.participant_candidates(participants)
+    bucketed.start_table(start, table_root, "subject_id", intake.merge_candidates, n_buckets)
 
     def apply(df: DataFrame, epoch: int) -> None:
         upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch, n_buckets, stream_name(checkpoint))

@@ -114,3 +114,18 @@ def test_large_bucket_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.unset(size)
     assert len([f for f in os.listdir(f"{root}/v=v0/bucket=0") if f.endswith(".parquet")]) > 1
     assert bucketed.read_buckets(spark, root, rows.schema).count() == 20000
+
+
+@pytest.mark.parametrize("form", ["file", "folder", "empty"])
+def test_stream_merge_equals_batch_merge_however_the_rows_are_stored(spark, sf_small, tmp_path, form):
+    for name in ("participants", "intake_batches", "intake_rows"):
+        source = f"{sf_small}/{name}.parquet"
+        if name != "intake_rows" or form == "file":
+            os.symlink(source, tmp_path / f"{name}.parquet")
+        else:
+            rows = spark.read.parquet(source)
+            rows.limit(0 if form == "empty" else 10**9).write.parquet(str(tmp_path / f"{name}.parquet"))
+    stream = intake.intake_stream_merge(spark, str(tmp_path))
+    batch = intake.participant_merge(spark, str(tmp_path))
+    assert stream.count() == batch.count() > 0
+    assert batch.exceptAll(stream).isEmpty() and stream.exceptAll(batch).isEmpty()

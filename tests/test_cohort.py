@@ -1,7 +1,7 @@
 import pytest
 
-from conftest import assert_same, duck
 from cohortwise.plans import cohort
+from sql_compare import assert_same, duck
 
 CASES = [
     (cohort.cohort_features, cohort.COHORT_FEATURES_SQL),

@@ -265,3 +265,10 @@ def test_vote_recovers_planted_clusters(spark, planted):
     rows += [(n, k, v, p) for n, k, v, _, p in validity.split_indices(lab, names, st, candidates)]
     result = validity.vote([(n, k) for n, k, _, p in rows if p], candidates)
     assert [k for k, _, _, chosen in result if chosen] == [planted]
+
+
+@pytest.mark.parametrize("ties", ["high", "drop"])
+def test_median_split_without_values_is_empty(spark, ties):
+    df = spark.createDataFrame([(1, None), (2, float("nan"))], "id long, x double")
+    out = prepare.median_split(df, "x", ties=ties, median_col="m")
+    assert out.columns == ["id", "x", "high", "m"] and out.isEmpty()
