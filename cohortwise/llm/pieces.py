@@ -213,7 +213,8 @@ def encode_text(text: Column | str, model: PieceModel) -> Column:
         values = (v.as_py() for v in texts)
         return _lists([v if v is None else model.encode(GAP + v.replace(" ", GAP)) if v else b"" for v in values])
 
-    return run(text)
+    # Spark repeats a deterministic function wherever its column is used.
+    return run.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, model: PieceModel) -> Column:
