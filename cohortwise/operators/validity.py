@@ -8,14 +8,7 @@ k x p x p matrices and per-anchor sums reach the driver.
 - Centroid indices need per-point distances to centroids and to centroid
   midpoints; they are conditional sums in one aggregate, with centroids as
   constants.
-- Dunn, McClain-Rao, point-biserial and Frey use squared distances between
-  points (Dunn: centroids), whose sums over all pairs follow exactly from counts,
-  sums and moments.
-- The silhouette and the C-index need the distances themselves. Every point is
-  compared with a set of *anchor* points (all points up to ``max_rows``, else a
-  hashed sample of that many), in Arrow batches: per anchor and cluster the task
-  adds distance sums and a histogram. With a sample they are estimates, flagged,
-  and take no part in the vote; a silhouette on distances to centroids does.
+- Indices on distances between points are in ``pairwise``.
 - Split indices compare each cluster at k with its successors at k + 1, from
   one aggregate per (k, cluster at k, cluster at k + 1).
 
@@ -32,14 +25,9 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortwise.functions.columns import hash_unit
-from cohortwise.operators.batch_math import batch_matrix, column
 from cohortwise.operators.kmeans import Clustering, nearest_center_expr, squared_distance_expr
 
-N_BINS = 4096
-
 
 def label_columns(points: DataFrame, features: Sequence[str], sols: dict[int, Clustering]) -> DataFrame:
     """Add ``cl{k}`` (1-based nearest centre) for every solution."""
@@ -276,206 +264,6 @@ def centroid_indices(labelled: DataFrame, features: Sequence[str], sols: dict[in
     return out
 
 
-# Pairwise -----------------------------------------------------------------
-
-
-def pick_anchors(points: DataFrame, id_col: str, n: int, max_rows: int, seed: int = 7) -> tuple[DataFrame, bool]:
-    """All points when there are at most ``max_rows``, else a hashed Bernoulli
-    sample of about ``max_rows`` of them (a sampling operator: the indices
-    become estimates)."""
-    if n <= max_rows:
-        return points, False
-    frac = max_rows / n
-    return points.where(hash_unit(F.lit(seed), F.lit("anchor"), F.col(id_col)) < frac), True
-
-
-def pairwise_sums(labelled: DataFrame, anchors: np.ndarray, anchor_ids: np.ndarray, anchor_labels: dict[int, np.ndarray], features, id_col: str, ks: Sequence[int], dmax: float):
-    """Per anchor and cluster slot: distance sums over all points; plus a
-    distance histogram. Summed over tasks."""
-    ks = list(ks)
-    offsets = np.concatenate([[0], np.cumsum(ks)]).astype(int)
-    n_slots = int(offsets[-1])
-    m = anchors.shape[0]
-    width = dmax / N_BINS
-    schema = T.StructType(
-        [
-            T.StructField("part", T.IntegerType()),
-            T.StructField("a", T.IntegerType()),
-            T.StructField("slot", T.IntegerType()),
-            T.StructField("s1", T.DoubleType()),
-            T.StructField("cnt", T.DoubleType()),
-        ]
-    )
-
-    def kernel(batches):
-        import pyarrow as pa
-
-        s1 = np.zeros((m, n_slots))
-        hist = np.zeros((N_BINS, 2))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = batch_matrix(batch, features)
-            ids = column(batch, id_col)
-            same = ids[:, None] == anchor_ids[None, :]
-            d = np.sqrt(np.maximum((x * x).sum(1)[:, None] + (anchors * anchors).sum(1)[None, :] - 2 * x @ anchors.T, 0.0))
-            d[same] = 0.0
-            valid = ~same
-            b = np.minimum((d / width).astype(np.int64), N_BINS - 1)
-            hist[:, 0] += np.bincount(b[valid], minlength=N_BINS)
-            hist[:, 1] += np.bincount(b[valid], weights=d[valid], minlength=N_BINS)
-            for ki, k in enumerate(ks):
-                lab = column(batch, f"cl{k}").astype(np.int64) - 1
-                for c in range(k):
-                    sel = lab == c
-                    if not sel.any():
-                        continue
-                    s1[:, offsets[ki] + c] += d[sel].sum(axis=0)
-        aa, ss = np.meshgrid(np.arange(m), np.arange(n_slots), indexing="ij")
-        arrays = [
-            pa.array(np.zeros(m * n_slots, dtype=np.int32)),
-            pa.array(aa.ravel().astype(np.int32)),
-            pa.array(ss.ravel().astype(np.int32)),
-            pa.array(s1.ravel()),
-            pa.array(np.zeros(m * n_slots)),
-        ]
-        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.float64()) for f in schema.fields]))
-        hb = np.arange(N_BINS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.ones(N_BINS, dtype=np.int32)), pa.array(hb.astype(np.int32)), pa.array(np.full(N_BINS, -1, dtype=np.int32)),
-             pa.array(hist[:, 1]), pa.array(hist[:, 0])],
-            schema=pa.schema([(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.float64()) for f in schema.fields]),
-        )
-
-    cols = [id_col, *features, *[f"cl{k}" for k in ks]]
-    parts = labelled.select(*cols).mapInArrow(kernel, schema)
-    agg = parts.groupBy("part", "a", "slot").agg(
-        F.sum("s1").alias("s1"), F.sum("cnt").alias("cnt")
-    ).collect()
-    S1 = np.zeros((m, n_slots))
-    H = np.zeros((N_BINS, 2))
-    for r in agg:
-        if r["part"] == 0:
-            S1[r["a"], r["slot"]] = r["s1"]
-        else:
-            H[r["a"]] = (r["cnt"], r["s1"])
-    return S1, H, offsets
-
-
-def _sum_smallest(hist: np.ndarray, count: float, largest: bool = False) -> float:
-    """Sum of the ``count`` smallest (or largest) distances from a histogram,
-    taking the mean distance of the last, partly used bin."""
-    cnt, tot = hist[:, 0], hist[:, 1]
-    order = range(len(cnt) - 1, -1, -1) if largest else range(len(cnt))
-    left = count
-    s = 0.0
-    for b in order:
-        if left <= 0:
-            break
-        if cnt[b] <= 0:
-            continue
-        take = min(cnt[b], left)
-        s += tot[b] * take / cnt[b]
-        left -= take
-    return s
-
-
-def moment_indices(labelled, features, sols, stats, candidates: Sequence[int]) -> list[tuple[str, int, float | None, bool]]:
-    """Dunn on centroids, McClain-Rao, point-biserial and Frey on squared
-    distances, and the silhouette on distances to centroids, all exact for any
-    number of points. Frey also needs k + 1."""
-    ks = sorted(set(candidates) | {k + 1 for k in candidates if k + 1 in sols})
-    cols = [F.col(f) for f in features]
-    norm = sum((c * c for c in cols[1:]), cols[0] * cols[0])
-    silhouettes = []
-    for k in ks:
-        # Own centre first, then the next one.
-        near = F.array_sort(F.array(*[F.sqrt(squared_distance_expr(list(features), c)) for c in sols[k].centers]))
-        silhouettes.append(F.avg(F.when(near[1] > 0, 1 - near[0] / near[1]).otherwise(0.0)).alias(f"silhouette{k}"))
-    row = labelled.agg(F.sum(norm * norm).alias("q4"), *[F.sum(norm * c).alias(f"v{i}") for i, c in enumerate(cols)], *silhouettes).first()
-    st = stats[ks[0]]
-    n = float(st["n"].sum())
-    s1 = (st["mean"] * st["n"][:, None]).sum(axis=0)
-    s2 = _total(st) + np.outer(s1, s1) / n
-    v = np.array([row[f"v{i}"] for i in range(len(cols))])
-    pairs = n * (n - 1) / 2
-    all_sum = n * float(np.trace(_total(st)))
-    all_squares = n * row["q4"] + float(np.trace(s2)) ** 2 + 2 * float((s2 * s2).sum()) - 4 * float(v @ s1)
-    spread = math.sqrt(max(all_squares / pairs - (all_sum / pairs) ** 2, 0.0)) if pairs else 0.0
-    within, between = {}, {}
-    vals: dict[str, dict[int, float | None]] = {x: {} for x in ("dunn", "mcclain_rao", "point_biserial", "centroid_silhouette")}
-    for k in ks:
-        st = stats[k]
-        n_within = float((st["n"] * (st["n"] - 1)).sum() / 2)
-        sum_within = float((st["n"] * np.trace(st["scatter"], axis1=1, axis2=2)).sum())
-        if k < 2 or not 0 < n_within < pairs:
-            continue
-        within[k], between[k] = sum_within / n_within, (all_sum - sum_within) / (pairs - n_within)
-        vals["mcclain_rao"][k] = within[k] / between[k]
-        if spread > 0:
-            vals["point_biserial"][k] = (between[k] - within[k]) * math.sqrt(n_within * (pairs - n_within)) / pairs / spread
-        apart = np.linalg.norm(st["mean"][:, None] - st["mean"][None], axis=2)[~np.eye(k, dtype=bool)].min()
-        width = 2 * math.sqrt(float((np.trace(st["scatter"], axis1=1, axis2=2) / st["n"]).max()))
-        vals["dunn"][k] = float(apart) / width if width > 0 else None
-        vals["centroid_silhouette"][k] = row[f"silhouette{k}"]
-    out = []
-    for name, values in vals.items():
-        choice = _argbest({k: values.get(k) for k in candidates}, name != "mcclain_rao")
-        out += [(name, k, values.get(k), k == choice) for k in candidates]
-    frey = {k: (between[k + 1] - between[k]) / (within[k + 1] - within[k]) for k in candidates if k in within and k + 1 in within and within[k + 1] != within[k]}
-    # Frey proposes the last k before its value falls below 1; none if the first already is.
-    below = [k for k in sorted(frey) if frey[k] < 1.0]
-    choice = max((k for k in frey if k < below[0]), default=None) if below else None
-    return out + [("frey", k, frey.get(k), k == choice) for k in candidates]
-
-
-def pairwise_indices(labelled, features, sols, stats, id_col: str, candidates: Sequence[int], max_rows: int = 3000):
-    """Silhouette and C-index on distances between points for the candidate ks.
-    Returns rows and the sampled flag."""
-    ks = sorted(candidates)
-    n = int(stats[ks[0]]["n"].sum())
-    anchors_df, sampled = pick_anchors(labelled, id_col, n, max_rows)
-    rows = anchors_df.select(id_col, *features, *[f"cl{k}" for k in ks]).collect()
-    A = np.array([[r[f] for f in features] for r in rows], dtype=np.float64)
-    A_ids = np.array([r[id_col] for r in rows])
-    A_lab = {k: np.array([r[f"cl{k}"] for r in rows], dtype=np.int64) - 1 for k in ks}
-    scale = float(np.sqrt(((A.max(0) - A.min(0)) ** 2).sum())) if len(A) else 1.0
-    dmax = max(1e-9, scale * 1.01 + 1e-9)
-    # The histogram needs an upper bound on all distances: twice the radius of
-    # the data around the anchors' centre bounds it.
-    center = A.mean(axis=0)
-    r = labelled.agg(F.max(F.sqrt(squared_distance_expr(list(features), center))).alias("r")).collect()[0]["r"]
-    dmax = max(dmax, 2.0 * float(r) * 1.0001 + 1e-9)
-    S1, H, offsets = pairwise_sums(labelled, A, A_ids, A_lab, list(features), id_col, ks, dmax)
-    m = len(A)
-    out = []
-    vals: dict[str, dict[int, float | None]] = {x: {} for x in ("silhouette", "c_index")}
-    for ki, k in enumerate(ks):
-        sl = slice(offsets[ki], offsets[ki + 1])
-        s1 = S1[:, sl]
-        n_c = stats[k]["n"]
-        lab = A_lab[k]
-        own = np.arange(m), lab
-        within_cnt = n_c[lab] - 1
-        a_i = np.where(within_cnt > 0, s1[own] / np.maximum(within_cnt, 1), 0.0)
-        other = s1 / n_c[None, :]
-        other[own] = np.inf
-        b_i = other.min(axis=1) if k > 1 else np.zeros(m)
-        sil = np.where(within_cnt > 0, (b_i - a_i) / np.maximum(np.maximum(a_i, b_i), 1e-300), 0.0)
-        vals["silhouette"][k] = float(sil.mean()) if k > 1 else None
-        sw = float(s1[own].sum())
-        nw = float(within_cnt.sum())
-        if k > 1 and nw:
-            smin = _sum_smallest(H, nw)
-            smax = _sum_smallest(H, nw, largest=True)
-            vals["c_index"][k] = (sw - smin) / (smax - smin) if smax > smin else None
-    rules = {"silhouette": True, "c_index": False}
-    for name, maximize in rules.items():
-        choice = _argbest({k: vals[name].get(k) for k in candidates}, maximize)
-        out += [(name, k, vals[name].get(k), k == choice) for k in candidates]
-    return out, sampled
-
-
 # Split ---------------------------------------------------------------------
 
 _DH_Z = 3.20

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortwise.operators import validity
+from cohortwise.operators import pairwise, validity
 from cohortwise.operators.kmeans import kmeans_many
 from cohortwise.plans.cohort import Z_SCORES, standardized_cohort
 from cohortwise.plans.subtypes import labelled, report_from, scaled_cohort
@@ -19,8 +19,6 @@ from cohortwise.plans.subtypes import labelled, report_from, scaled_cohort
 SWEEP_KS = (1, 2, 3, 4, 5, 6)
 CANDIDATES = (2, 3, 4, 5)
 SEED = 42
-# Points used as anchors for the silhouette and the C-index; exact up to this many.
-PAIRWISE_ANCHORS = 3000
 
 INDEX_SCHEMA = T.StructType(
     [
@@ -69,11 +67,7 @@ class Sweep:
 
     @cached_property
     def pairwise(self):
-        return validity.pairwise_indices(self.labelled, list(Z_SCORES), self.solutions, self.stats, "subject_id", CANDIDATES, PAIRWISE_ANCHORS)
-
-    @cached_property
-    def moments(self):
-        return validity.moment_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES)
+        return pairwise.pairwise_indices(self.labelled, Z_SCORES, SWEEP_KS, CANDIDATES)
 
     @cached_property
     def split(self):
@@ -105,18 +99,18 @@ def centroid_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairwise_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact Dunn, McClain-Rao, point-biserial, Frey and centroid silhouette, and
-    the C-index and silhouette, which are estimates where ``sampled``."""
-    sw = Sweep(spark, data_dir)
-    rows, sampled = sw.pairwise
-    exact = _rows(spark, sw.moments).selectExpr("*", "false AS sampled")
-    return exact.union(_rows(spark, rows).selectExpr("*", f"{str(bool(sampled)).lower()} AS sampled"))
+    """Silhouette, Dunn, C-index, McClain-Rao, point-biserial and Frey on the
+    distances between all members. ``error`` is how far a value can be from the exact
+    one: 0 for small cohorts, null where nothing is known."""
+    rows = [(n, int(k), _f(v), _f(e), bool(p)) for n, k, v, e, p in Sweep(spark, data_dir).pairwise]
+    return spark.createDataFrame(rows, "index string, k int, value double, error double, proposed boolean")
 
 
 def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, sampled = Sweep(spark, data_dir).pairwise
-    out = [(int(k), _f(v), bool(sampled)) for n, k, v, _ in rows if n == "silhouette"]
-    return spark.createDataFrame(out, "k int, silhouette double, sampled boolean")
+    """Mean silhouette over all members, proven to within 0.01. No member is left
+    out, so ``sampled`` is always false."""
+    rows = [(int(k), _f(v), False) for n, k, v, *_ in Sweep(spark, data_dir).pairwise if n == "silhouette"]
+    return spark.createDataFrame(rows, "k int, silhouette double, sampled boolean")
 
 
 def split_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +122,8 @@ def split_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Votes per candidate k over all indices that are exact for any number of
-    members; the winner has the most votes, ties to the smaller k."""
+    """Votes per candidate k over all indices; the winner has the most votes, ties to
+    the smaller k."""
     return spark.createDataFrame(_votes(Sweep(spark, data_dir)), "k int, votes int, indices string, chosen boolean")
 
 
@@ -144,7 +138,7 @@ def voted_subtype_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _votes(sw: Sweep) -> list[tuple[int, int, str, bool]]:
     proposals = [
         (n, k)
-        for n, k, _v, p in [*sw.scatter, *sw.centroid, *sw.moments]
+        for n, k, _v, p in [*sw.scatter, *sw.centroid]
         if p
-    ] + [(n, k) for n, k, _v, _c, p in sw.split if p]
+    ] + [(n, k) for n, k, _v, _c, p in [*sw.pairwise, *sw.split] if p]
     return validity.vote(proposals, CANDIDATES)

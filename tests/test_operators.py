@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators import evaluate, inference, prepare, resample, summarize
 from cohortwise.operators.logistic import fit_logistic, predict
+from cohortwise.operators.pairwise import pairwise_indices
 from cohortwise.plans.severity import entry_groups, log_grid
 
 
@@ -215,36 +216,9 @@ def test_kmeans_and_indices_on_planted_points(spark):
     st = validity.scatter_stats(lab, ["x", "y"], [1, 2, 3, 4])
     ch = {k: v for n, k, v, _ in validity.scatter_indices(st, 2, [2, 3]) if n == "calinski_harabasz"}
     assert abs(ch[3] - 166.666667) < 1e-5
-    rows, sampled = validity.pairwise_indices(lab, ["x", "y"], sols, st, "id", [2, 3])
-    vals = {(n, k): v for n, k, v, _ in [*rows, *validity.moment_indices(lab, ["x", "y"], sols, st, [2, 3])]}
-    assert not sampled and abs(vals[("silhouette", 3)] - 0.834557) < 1e-6 and abs(vals[("dunn", 3)] - 5.0) < 1e-9
-
-
-def test_moment_indices_match_all_pairs(spark):
-    from cohortwise.operators import validity
-    from cohortwise.operators.kmeans import kmeans_many
-
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(400, 3)) + rng.integers(0, 3, 400)[:, None] * 2 + 1
-    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, x double, y double, z double")
-    names, ks = ["x", "y", "z"], [1, 2, 3, 4]
-    sols = kmeans_many(df, names, ks, "id", n_init=2)
-    lab = validity.label_columns(df, names, sols).cache()
-    got = {(n, k): v for n, k, v, _ in validity.moment_indices(lab, names, sols, validity.scatter_stats(lab, names, ks), [2, 3])}
-    labels = {k: np.array([r[0] for r in lab.orderBy("id").select(f"cl{k}").collect()]) for k in ks}
-    i, j = np.triu_indices(400, 1)
-    d = ((x[i] - x[j]) ** 2).sum(axis=1)
-    means = {}
-    for k in (2, 3, 4):
-        same = labels[k][i] == labels[k][j]
-        means[k] = d[same].mean(), d[~same].mean()
-        if k < 4:
-            assert math.isclose(got["mcclain_rao", k], means[k][0] / means[k][1], rel_tol=1e-9)
-            assert math.isclose(got["point_biserial", k], np.corrcoef(d, ~same)[0, 1], rel_tol=1e-9)
-            away = np.sort(np.linalg.norm(x[:, None] - sols[k].centers[None], axis=2), axis=1)
-            assert math.isclose(got["centroid_silhouette", k], (1 - away[:, 0] / away[:, 1]).mean(), rel_tol=1e-9)
-    for k in (2, 3):
-        assert math.isclose(got["frey", k], (means[k + 1][1] - means[k][1]) / (means[k + 1][0] - means[k][0]), rel_tol=1e-9)
+    found = pairwise_indices(lab, ["x", "y"], [1, 2, 3, 4], [2, 3])
+    vals = {(n, k): v for n, k, v, _, _ in found}
+    assert abs(vals[("silhouette", 3)] - 0.834557) < 1e-6 and abs(vals[("dunn", 3)] - 5.0) < 1e-9
 
 
 @pytest.mark.parametrize("planted", [2, 3, 4])
@@ -260,7 +234,7 @@ def test_vote_recovers_planted_clusters(spark, planted):
     sols = kmeans_many(df, names, ks, "id", n_init=3)
     lab = validity.label_columns(df, names, sols).cache()
     st = validity.scatter_stats(lab, names, ks)
-    rows = [*validity.scatter_indices(st, 2, candidates), *validity.moment_indices(lab, names, sols, st, candidates)]
+    rows = [*validity.scatter_indices(st, 2, candidates), *((n, k, v, p) for n, k, v, _, p in pairwise_indices(lab, names, ks, candidates))]
     rows += validity.centroid_indices(lab, names, sols, st, candidates)
     rows += [(n, k, v, p) for n, k, v, _, p in validity.split_indices(lab, names, st, candidates)]
     result = validity.vote([(n, k) for n, k, _, p in rows if p], candidates)
