@@ -24,7 +24,7 @@ weight -1, without copying the data once per model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -378,7 +378,7 @@ class TooManyGroups(ValueError):
 
 
 def fit_models(
-    rows: DataFrame,
+    rows: DataFrame | None,
     features: Sequence[str],
     groups: list[tuple],
     cs: Sequence[float],
@@ -388,6 +388,7 @@ def fit_models(
     tol: float = 1e-9,
     shared_rows: bool = True,
     init: np.ndarray | None = None,
+    passes: tuple[Callable, Callable] | None = None,
 ) -> FitResult:
     """Fit ``len(groups) * len(cs)`` models on prepared rows.
 
@@ -395,7 +396,9 @@ def fit_models(
     (group index into ``groups``, or -1 for rows shared by every group). With
     ``shared_rows=False`` (no row has group -1, one model per group) each
     round is a plain SQL aggregate; otherwise an Arrow-batched pass evaluates
-    all of a row's models with dense matrix products.
+    all of a row's models with dense matrix products. Rows of another form bring
+    their own ``passes``: for given models the weight, loss, gradient and Hessian at
+    their coefficients, and the losses along a direction.
     """
     if penalty not in ("l1", "l2"):
         raise ValueError("penalty must be 'l1' or 'l2'")
@@ -420,7 +423,9 @@ def fit_models(
         active = np.nonzero(pending)[0]
         if len(active) == 0:
             break
-        if shared_rows:
+        if passes:
+            sw, loss, grad, hess = passes[0](active, trial[active])
+        elif shared_rows:
             sw, loss, grad, hess = _evaluate_points(rows, features, n_cs, active, trial[active], n_models)
         else:
             sw, loss, grad, hess = _evaluate_points_sql(rows, features, n_cs, active, trial[active])
@@ -455,7 +460,9 @@ def fit_models(
         # Backtracking for rejected trials, all in one pass.
         rej = active[~ok]
         if len(rej):
-            if shared_rows:
+            if passes:
+                lt = passes[1](rej, w[rej], direction[rej], np.asarray(_LINE_STEPS))
+            elif shared_rows:
                 lt = _evaluate_line(rows, features, n_cs, rej, w[rej], direction[rej], n_models)
             else:
                 lt = _evaluate_line_sql(rows, features, n_cs, rej, w[rej], direction[rej])

@@ -132,6 +132,7 @@ def multinomial_draws(
     carry: Sequence[str] = (),
     weight: str | None = None,
     attempts: DataFrame | None = None,
+    arrays: bool = False,
     bucket_rows: int = 20_000,
     max_buckets: int = 50_000,
 ) -> DataFrame:
@@ -151,7 +152,8 @@ def multinomial_draws(
     number comes from a generator seeded by (seed, purpose, stratum,
     replicate, attempt, bucket), so the rows are the same under any
     partitioning. ``attempts`` (by, replicate, attempt) restricts the draw to
-    those replicates, with those attempt numbers.
+    those replicates, with those attempt numbers. With ``arrays`` a unit is one row
+    ``(by, id, carry..., weights)``: its weight in every replicate.
     """
     import numpy as np
     import pandas as pd
@@ -208,6 +210,9 @@ def multinomial_draws(
         + [pool.schema[c] for c in carry]
         + [T.StructField("weight", T.LongType())]
     )
+    if arrays:
+        kept = [f for f in out_schema.fields if f.name not in ("replicate", "attempt", "weight")]
+        out_schema = T.StructType([*kept, T.StructField("weights", T.ArrayType(T.IntegerType()))])
     names = [f.name for f in out_schema.fields]
 
     def draw(units_pdf: pd.DataFrame, counts_pdf: pd.DataFrame) -> pd.DataFrame:
@@ -218,14 +223,21 @@ def multinomial_draws(
         key = tuple(units_pdf[b].iloc[0] for b in by)
         bucket = int(units_pdf["_b"].iloc[0])
         rows, reps, atts, weights = [], [], [], []
+        counted = np.zeros((len(units_pdf), replicates if arrays else 0), dtype=np.int32)
         for rep, att, k in zip(counts_pdf["replicate"], counts_pdf["attempt"], counts_pdf["_k"]):
             rng = np.random.default_rng([seed, purpose_key, _key_seed(*key), int(rep), int(att), bucket, 1])
             hits = np.bincount(np.searchsorted(upto, rng.integers(0, upto[-1], int(k)), "right"), minlength=len(units_pdf))
+            if arrays:
+                counted[:, int(rep)] = hits
+                continue
             nz = np.flatnonzero(hits)
             rows.append(nz)
             weights.append(hits[nz])
             reps.append(np.full(len(nz), int(rep), dtype=np.int32))
             atts.append(np.full(len(nz), int(att), dtype=np.int32))
+        if arrays:
+            out = units_pdf[[*by, id_col, *carry]].assign(weights=list(counted))
+            return out[counted.any(axis=1)]
         if not rows:
             return pd.DataFrame(columns=names)
         # One gather for all replicates of the bucket.

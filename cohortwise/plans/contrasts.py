@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import nan_to_null, recode
 from cohortwise.operators import evaluate, inference, prepare, resample, summarize
+from cohortwise.operators.bootstrap_fits import Replicates, draw_replicates, fit_replicates, replicate_accuracy
 from cohortwise.operators.logistic import fit_logistic, predict
 from cohortwise.plans.cohort import COHORT_CTE, age_band_strict, load_cohort, sex_name
 from cohortwise.schema import ADULT_AGE, SCORES
@@ -185,44 +186,38 @@ class Contrast:
     @cached_property
     def replicates_table(self) -> DataFrame:
         """(stratum, replicate, subject_id, label, weight)."""
-        return self._replicates(self.sample, "subject_id")
-
-    def _replicates(self, sample: DataFrame, key: str) -> DataFrame:
         p = self.preset
         if p.redraw_one_class:
             # Each attempt's draws are checkpointed inside; the result only
             # joins them with the accepted keys, so it is not written again.
             return resample.bootstrap_two_class(
-                sample, key, "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+                self.sample, "subject_id", "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
                 weight="weight", carry=SCORES,
             )
         reps = resample.bootstrap(
-            sample, key, BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+            self.sample, "subject_id", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
             weight="weight", carry=["label", *SCORES],
         )
         return reliable_checkpoint(reps)
 
     @cached_property
-    def bootstrap_rows(self) -> DataFrame:
-        """Replicates of ``alike`` z-scored inside each replicate."""
-        return prepare.standardize_by(self._replicates(self.alike, "key"), SCORES, [*BY, "replicate"], weight="weight").persist(
-            StorageLevel.MEMORY_AND_DISK
+    def bootstrap(self) -> Replicates:
+        """The replicates of ``alike``, as weights of its rows."""
+        p = self.preset
+        return draw_replicates(
+            self.alike, "key", SCORES, "label", BY, self.replicates, seed=p.seed, purpose=f"{p.name}:boot",
+            two_classes=p.redraw_one_class,
         )
 
     @cached_property
     def bootstrap_models(self) -> DataFrame:
         # Replicates start from their stratum's point fit: the same unique
         # optimum (the L2 objective is strictly convex), in fewer passes.
-        models = fit_logistic(
-            self.bootstrap_rows, list(SCORES), "label", by=[*BY, "replicate"], c=1.0, weight="weight",
-            init=self.point_models, init_by=BY,
-        )
-        return models.persist()
+        return fit_replicates(self.bootstrap, self.point_models, c=1.0).persist()
 
     @cached_property
     def bootstrap_accuracy(self) -> DataFrame:
-        pred = predict(self.bootstrap_rows, self.bootstrap_models, list(SCORES), [*BY, "replicate"])
-        return evaluate.accuracy(pred, [*BY, "replicate"])
+        return replicate_accuracy(self.bootstrap, self.bootstrap_models)
 
     @cached_property
     def intervals(self) -> DataFrame:
@@ -249,6 +244,8 @@ class Contrast:
         for stage in vars(self).values():
             if isinstance(stage, DataFrame):
                 stage.unpersist()
+            elif isinstance(stage, Replicates):
+                stage.rows.unpersist()
 
 
 def _tag(df: DataFrame, contrast: str) -> DataFrame:
