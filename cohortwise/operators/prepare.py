@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import all_true, in_range, nan_to_null
+from cohortwise.operators.selection import percentiles
 from cohortwise.operators.util import join_small
 from cohortwise.schema import SCORE_RANGES, SCORES
 
@@ -115,7 +116,8 @@ def standardize_by(
 
 def quantile_value(df: DataFrame, col: str, p: float) -> float | None:
     """Exact interpolated quantile at position ``p (n - 1)`` of the non-NULL values."""
-    return df.agg(F.percentile(F.col(col), F.lit(p)).alias("q")).collect()[0]["q"]
+    row = percentiles(df, col, [p]).first()
+    return row["q"][0] if row and row["q"] else None
 
 
 def median_split(
@@ -160,7 +162,7 @@ def median_split_by(
     missing values drop out. One grouped aggregate joined back on the keys."""
     x = nan_to_null(col)
     base = df.withColumn(col, x).where(F.col(col).isNotNull())
-    medians = base.groupBy(*by).agg(F.percentile(F.col(col), F.lit(0.5)).alias(median_col))
+    medians = percentiles(base, col, [0.5], by).select(*by, F.col("q")[0].alias(median_col))
     joined = join_small(base, medians, on=list(by))
     return joined.withColumn(out, (F.col(col) >= F.col(median_col)).cast("int"))
 

@@ -5,11 +5,14 @@ map-side partial aggregation, so a hot group never lands whole on one task."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import nan_to_null, safe_ratio
+from cohortwise.operators.selection import percentiles
 
 
 def describe_by(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -17,8 +20,7 @@ def describe_by(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFr
     deviation (NULL below two values), min, interpolated quartiles and max.
 
     The variables are unpivoted into rows first, so one aggregate serves all of
-    them. Exact quartiles hold each group's distinct values; that suits scores,
-    ages and IQs with few distinct values.
+    them. Quartiles are exact for any number of distinct values.
     """
     long = df.select(
         *[F.col(b) for b in by],
@@ -27,15 +29,18 @@ def describe_by(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFr
         ).alias("_v"),
     ).select(*by, "_v.variable", "_v.value")
     v = F.col("value")
-    return long.groupBy(*by, "variable").agg(
+    quartiles = percentiles(long, "value", (0.25, 0.5, 0.75), [*by, "variable"]).alias("_q")
+    stats = long.groupBy(*by, "variable").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"),
         F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("q25"),
-        F.percentile(v, F.lit(0.5)).alias("q50"),
-        F.percentile(v, F.lit(0.75)).alias("q75"),
         F.max(v).alias("max"),
+    ).alias("_s")
+    same = reduce(and_, (F.col(f"_s.{b}").eqNullSafe(F.col(f"_q.{b}")) for b in [*by, "variable"]))
+    return stats.join(quartiles, same).select(
+        *[F.col(f"_s.{c}") for c in [*by, "variable", "count", "mean", "sd", "min"]],
+        *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "_s.max",
     )
 
 
@@ -64,13 +69,12 @@ def quantiles(
     ).select(*by, "_v.feature", "_v.value")
     v = F.col("value")
     names = list(probs)
-    ps = F.array(*[F.lit(float(probs[k])) for k in names])
     if approx_accuracy:
-        q = F.percentile_approx(v, ps, approx_accuracy)
+        ps = F.array(*[F.lit(float(probs[k])) for k in names])
+        found = long.groupBy(*by, "feature").agg(F.count(v).alias("n"), F.percentile_approx(v, ps, approx_accuracy).alias("q"))
     else:
-        q = F.percentile(v, ps)
-    agg = long.groupBy(*by, "feature").agg(F.count(v).alias("n"), q.alias("_q"))
-    return agg.select(*by, "feature", "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+        found = percentiles(long, "value", [probs[k] for k in names], [*by, "feature"])
+    return found.select(*by, "feature", "n", *[F.col("q")[i].alias(k) for i, k in enumerate(names)])
 
 
 def class_balance(df: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
