@@ -248,12 +248,16 @@ def kmeans_many(
 
     All ``len(ks) * n_init`` runs advance together, one pass per round. Each
     solution is then re-numbered by ascending centroid sum and polished with
-    that numbering (distance ties go to the lower number) until stable.
+    that numbering (distance ties go to the lower number) until stable. Without
+    points all clusters are empty.
     """
     cols = [id_col] + ([features] if isinstance(features, str) else list(features))
     pts = spread(points.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         p = _feature_dim(pts, features)
+        if pts.isEmpty():
+            none = {k: np.zeros((k, p)) for k in ks}
+            return {k: Clustering(k, c, np.zeros(k, np.int64), np.zeros(k), 0, True, optima=[c]) for k, c in none.items()}
         cfg_k = [k for k in ks for _ in range(n_init)]
         cfg_seed = [seed * 1000 + s for _ in ks for s in range(n_init)]
         starts = _kmeanspp_init(pts, features, id_col, cfg_k, cfg_seed, p)

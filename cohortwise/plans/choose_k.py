@@ -35,7 +35,8 @@ def _f(v):
 
 
 class Sweep:
-    """The sweep over one cohort; every stage is computed once."""
+    """The sweep over one cohort; every stage is computed once. An empty cohort has no
+    index values, and so no votes."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -49,6 +50,10 @@ class Sweep:
     def solutions(self):
         return kmeans_many(self.points, list(Z_SCORES), SWEEP_KS, id_col="subject_id", seed=SEED)
 
+    @property
+    def empty(self) -> bool:
+        return not self.solutions[1].sizes.any()
+
     @cached_property
     def labelled(self) -> DataFrame:
         return validity.label_columns(self.points, Z_SCORES, self.solutions).persist(StorageLevel.MEMORY_AND_DISK)
@@ -59,19 +64,19 @@ class Sweep:
 
     @cached_property
     def scatter(self):
-        return validity.scatter_indices(self.stats, len(Z_SCORES), CANDIDATES)
+        return [] if self.empty else validity.scatter_indices(self.stats, len(Z_SCORES), CANDIDATES)
 
     @cached_property
     def centroid(self):
-        return validity.centroid_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES)
+        return [] if self.empty else validity.centroid_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES)
 
     @cached_property
     def pairwise(self):
-        return pairwise.pairwise_indices(self.labelled, Z_SCORES, SWEEP_KS, CANDIDATES)
+        return [] if self.empty else pairwise.pairwise_indices(self.labelled, Z_SCORES, SWEEP_KS, CANDIDATES)
 
     @cached_property
     def split(self):
-        return validity.split_indices(self.labelled, Z_SCORES, self.stats, CANDIDATES)
+        return [] if self.empty else validity.split_indices(self.labelled, Z_SCORES, self.stats, CANDIDATES)
 
 
 def _rows(spark, rows) -> DataFrame:

@@ -92,7 +92,8 @@ def _accuracy_by_step(rows: DataFrame, models: DataFrame) -> DataFrame:
         correct = ((margin > 0).cast("int") == F.col("severity")).cast("double")
         aggs.append((F.sum(correct * F.col("n")) / F.sum("n")).alias(f"a{m['step']}"))
     (row,) = rows.agg(*aggs).collect()
-    return spark.createDataFrame([(m["step"], float(row[f"a{m['step']}"])) for m in fitted], "step int, accuracy double")
+    # Without members there is no accuracy.
+    return spark.createDataFrame([(m["step"], row[f"a{m['step']}"]) for m in fitted], "step int, accuracy double")
 
 
 def entry_groups(path: DataFrame, value: str = "coef", acc: str = "accuracy") -> DataFrame:
