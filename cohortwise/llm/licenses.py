@@ -2,10 +2,10 @@
 
 Passages around words that speak of licences or rights are candidate blocks, over
 line ends, as notices are often wrapped. Each is compressed alone and with every
-known notice as a raw zstandard dictionary; the notice that saves most is the likely
-one. Each copy is confirmed word by word: it may differ from the notice in small
-words, not in a name or a number. Of licences that open alike, the clauses that
-follow tell which it is.
+known notice as a raw zstandard dictionary. Notices that save enough of what a copy of
+their own would save are the candidates, and those that save most come first. Each copy
+is confirmed word by word: it may differ from the notice in small words, not in a name
+or a number. Of licences that open alike, the clauses that follow tell which it is.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from cohortwise.llm.blocks import read_documents
 
 MIT_OPENING = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
 BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+GNU_HEADER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+#: Identifiers that source files name in a line of their own; GNU ones also end in
+#: "-only" or "-or-later".
+NAMED = ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "Unlicense")
+NAMED_GNU = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
 #: (SPDX expression, wording of a common notice).
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -44,6 +49,15 @@ NOTICES = (
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("reserved", "All rights reserved."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    *((name, f"SPDX-License-Identifier: {name}") for name in NAMED + NAMED_GNU),
+    *((name, f"SPDX-License-Identifier: {name}-{end}") for name in NAMED_GNU for end in ("only", "or-later")),
 )
 #: Of openings that several licences share: clauses that follow, and the licence that
 #: has each. The first clause found decides.
@@ -67,6 +81,12 @@ CLAUSES_REACH = 2500
 MENTIONS = r"(?i)licen[sc]e|copyright|permission|public domain|rights reserved|redistribution"
 #: Characters read on both sides of a mention.
 REACH = 400
+#: Longest block; a longer stretch of mentions is read in blocks that overlap by more
+#: than any notice.
+BLOCK = 2400
+OVERLAP = 800
+#: Share of what a notice saves on its own copy that it must save on a block.
+LEAST_SAVED = 0.25
 #: Most small words that may differ, as a share of the notice's words.
 MOST_CHANGED = 0.25
 
@@ -75,15 +95,22 @@ _MENTION = re.compile(MENTIONS)
 _WORD = re.compile(r"[\w.-]*\w")
 
 
-def _blocks(text: str) -> list[tuple[int, int]]:
-    """The text around each mention. Neighbouring blocks that overlap become one."""
-    out: list[tuple[int, int]] = []
+def _blocks(text: str) -> list[tuple[int, int, int]]:
+    """(start, end, where the next block takes over) of the text around each mention.
+    Neighbouring blocks that overlap become one, up to ``BLOCK`` characters."""
+    joint: list[tuple[int, int]] = []
     for m in _MENTION.finditer(text):
         start, end = max(m.start() - REACH, 0), min(m.end() + REACH, len(text))
-        if out and start < out[-1][1]:
-            out[-1] = (out[-1][0], end)
+        if joint and start < joint[-1][1]:
+            joint[-1] = (joint[-1][0], end)
         else:
-            out.append((start, end))
+            joint.append((start, end))
+    out = []
+    for start, end in joint:
+        while end - start > BLOCK:
+            out.append((start, start + BLOCK, start + BLOCK - OVERLAP))
+            start += BLOCK - OVERLAP
+        out.append((start, end, end))
     return out
 
 
@@ -131,7 +158,6 @@ class _Notice:
                     done = start + checked[2]
                     yield checked[0], start + checked[1], done
 
-
     def told_by(self, after: str) -> str:
         """The licence, given the text from the notice on to the next."""
         if not self.clauses:
@@ -146,26 +172,32 @@ class _Scanner:
         setup = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = zstandard.ZstdCompressor(**setup)
         self.given = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(n.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **setup) for _, n in notices]
+        wordings = [n.encode() for _, n in notices]
+        self.least = [LEAST_SAVED * (len(self.alone.compress(n)) - len(c.compress(n))) for n, c in zip(wordings, self.given)]
+
+    def ranked(self, block: str) -> list[tuple[float, int]]:
+        """(share of the compressed size saved, notice) of the likely notices, the
+        most helpful first."""
+        data = block.encode("utf-8", "replace")
+        alone = len(self.alone.compress(data))
+        saved = [alone - len(c.compress(data)) for c in self.given]
+        likely = [k for k, (n, least) in enumerate(zip(saved, self.least)) if n >= least]
+        return [(saved[k] / alone, k) for k in sorted(likely, key=lambda k: (-saved[k], k))]
 
     def scan(self, text: str) -> list[dict]:
-        found = []
-        for start, end in _blocks(text):
+        found, done = [], 0
+        for start, end, until in _blocks(text):
             block = text[start:end]
             places = [m.span() for m in _WORD.finditer(block)]
             seen = [block[a:b] for a, b in places]
             lower = [w.lower() for w in seen]
-            copies = [[*notice.copies(seen, lower)] for notice in self.notices]
-            if not any(copies):
-                continue
-            data = block.encode("utf-8", "replace")
-            alone = len(self.alone.compress(data))
-            saved = [1 - len(c.compress(data)) / alone for c in self.given]
-            taken = np.zeros(len(seen), bool)
-            for k in sorted(range(len(saved)), key=lambda k: (-saved[k], k)):
-                for changed, first, last in copies[k]:
-                    if not taken[first:last].any():
+            taken = np.array([start + a < done for a, _ in places], bool)
+            for saved, k in self.ranked(block):
+                for changed, first, last in self.notices[k].copies(seen, lower):
+                    if not taken[first:last].any() and start + places[first][0] < until:
                         taken[first:last] = True
-                        found.append({"license": self.notices[k], "start": start + places[first][0], "end": start + places[last - 1][1], "saved": saved[k], "changed": changed})
+                        found.append({"license": self.notices[k], "start": start + places[first][0], "end": start + places[last - 1][1], "saved": saved, "changed": changed})
+            done = max([done, *(f["end"] for f in found)])
         found.sort(key=lambda f: f["start"])
         for f, stop in zip(found, [*(f["start"] for f in found[1:]), len(text)]):
             f["license"] = f["license"].told_by(text[f["start"] : min(stop, f["end"] + CLAUSES_REACH)])

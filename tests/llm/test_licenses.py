@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from cohortwise.llm.licenses import document_licenses, find_licenses
+import numpy as np
+
+from cohortwise.llm.licenses import BLOCK, NOTICES, _Scanner, document_licenses, find_licenses
 
 
 def test_notices_are_told_apart(odd_docs, as_folder, spark):
@@ -64,5 +66,44 @@ def test_every_copy_of_a_notice_is_found(spark):
     assert [text[f.start : f.end] + "." for f in found] == [notice] * 5 + ["All rights reserved."] * 2 + [notice]
 
 
+_GPL = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version. */"""
+_ISC = """// Permission to use, copy, modify, and distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above
+// copyright notice and this permission notice appear in all copies."""
+
+
+def test_headers_and_identifier_lines(spark):
+    affero = _GPL.replace("GNU General", "GNU Affero General").replace("version 2", "version 3").replace("program", "library")
+    texts = {
+        0: _GPL, 1: _ISC, 2: affero, 3: "# SPDX-License-Identifier: MIT\nimport os", 4: "// SPDX-License-Identifier: GPL-3.0-or-later",
+        5: "                Apache License\n          Version 2.0, January 2004\n   http://www.apache.org/licenses/", 6: "SPDX-License-Identifier: OwnLicense-7",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [f.license for f in r.found] for r in docs.select("doc_id", find_licenses("text").alias("found")).collect()}
+    assert got == {0: ["GPL-2.0"], 1: ["ISC"], 2: ["AGPL-3.0"], 3: ["MIT"], 4: ["GPL-3.0"], 5: ["Apache-2.0"], 6: []}
+
+
+def test_compression_keeps_every_notice_that_a_block_holds():
+    """Each notice among made-up words: it must be a candidate, and few others are."""
+    rng, scanner, candidates = np.random.default_rng(2), _Scanner(NOTICES), []
+    word = lambda: "".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(2, 9)))
+    for k, (_, wording) in enumerate(NOTICES):
+        words = [word() for _ in range(120)]
+        ranked = [n for _, n in scanner.ranked(" ".join([*words[:60], wording, *words[60:]]))]
+        assert k in ranked, wording
+        candidates.append(len(ranked))
+    assert np.mean(candidates) < len(NOTICES) / 2
+
+
+def test_many_mentions_without_a_gap_are_read_in_bounded_blocks(spark):
+    notices = ["Released under the MIT License.", "Licensed under CC BY 4.0.", _ISC]
+    text = " a license of some kind ".join(notices[i % 3] for i in range(6 * BLOCK // 100))
+    (row,) = spark.createDataFrame([(text,)], "text string").select(find_licenses("text").alias("found")).collect()
+    assert [f.license for f in row.found] == [("MIT", "CC-BY-4.0", "ISC")[i % 3] for i in range(6 * BLOCK // 100)]
+
+
 def test_no_documents(no_docs, as_folder, spark):
     assert document_licenses(spark, as_folder(documents=no_docs)).collect() == []
