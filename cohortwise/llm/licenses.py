@@ -87,6 +87,9 @@ BLOCK = 2400
 OVERLAP = 800
 #: Share of what a notice saves on its own copy that it must save on a block.
 LEAST_SAVED = 0.25
+#: Letters in no order, put after each block: zstandard codes very short texts in other
+#: ways, which would hide what a notice saves.
+FILLER = np.random.default_rng(0).integers(97, 123, 300).astype(np.uint8).tobytes()
 #: Most small words that may differ, as a share of the notice's words.
 MOST_CHANGED = 0.25
 
@@ -172,13 +175,13 @@ class _Scanner:
         setup = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = zstandard.ZstdCompressor(**setup)
         self.given = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(n.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **setup) for _, n in notices]
-        wordings = [n.encode() for _, n in notices]
+        wordings = [n.encode() + FILLER for _, n in notices]
         self.least = [LEAST_SAVED * (len(self.alone.compress(n)) - len(c.compress(n))) for n, c in zip(wordings, self.given)]
 
     def ranked(self, block: str) -> list[tuple[float, int]]:
         """(share of the compressed size saved, notice) of the likely notices, the
         most helpful first."""
-        data = block.encode("utf-8", "replace")
+        data = block.encode("utf-8", "replace") + FILLER
         alone = len(self.alone.compress(data))
         saved = [alone - len(c.compress(data)) for c in self.given]
         likely = [k for k, (n, least) in enumerate(zip(saved, self.least)) if n >= least]

@@ -91,10 +91,11 @@ def test_compression_keeps_every_notice_that_a_block_holds():
     rng, scanner, candidates = np.random.default_rng(2), _Scanner(NOTICES), []
     word = lambda: "".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(2, 9)))
     for k, (_, wording) in enumerate(NOTICES):
-        words = [word() for _ in range(120)]
-        ranked = [n for _, n in scanner.ranked(" ".join([*words[:60], wording, *words[60:]]))]
-        assert k in ranked, wording
-        candidates.append(len(ranked))
+        for size in (0, 4, 120):
+            words = [word() for _ in range(size)]
+            ranked = [n for _, n in scanner.ranked(" ".join([*words[: size // 2], wording, *words[size // 2 :]]))]
+            assert k in ranked, wording
+            candidates.append(len(ranked))
     assert np.mean(candidates) < len(NOTICES) / 2
 
 
