@@ -1,12 +1,18 @@
-"""Euclidean k-means with many starts and many cluster counts in one job.
-
-Every (k, start) pair is a *configuration*. Each Lloyd round is one pass over
-the points for all configurations at once: every task assigns its points to the
-nearest centre of every configuration and emits per-cluster partial sums, and a
-grouped sum combines them. Only centres (configurations x k x p numbers) reach
-the driver. Initialization is k-means++ (D-squared sampling), drawn per
-configuration by a weighted-reservoir key computed from the point id, so the
-choice is the same under any partitioning.
+"""Euclidean k-means with many starts and many cluster counts in few passes.
+
+Every (k, start) pair is a *configuration*; all of them share every pass over the
+data. Points with equal coordinates are one weighted row.
+
+Seeding draws a pool of a few hundred points, far ones more often than near
+ones, and weighs each by the points nearest to it. Each configuration then picks
+its starting centres from that pool by k-means++ and improves them there.
+
+Lloyd rounds skip what can't change. A point whose two nearest centres differ in
+distance by a margin keeps its cluster while no centre moves by half of it. So a
+pass returns sums for most points and only the points of least margin one by one.
+The rounds go on from these alone, with the results of full rounds, until the
+centres have moved too far; then another pass follows. What returns is bounded,
+however many points there are: with more points, each pass serves fewer rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +21,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +34,12 @@ from cohortwise.operators.batch_math import (
     stream_key,
     unit_uniform,
 )
-from cohortwise.operators.util import spread
 
+#: Points of small margin that one pass may return, over all configurations and tasks.
+NEAR_POINTS = 200_000
+#: Passes that draw the seeding pool, and the points each draws per cluster.
+POOL_DRAWS = 3
+POOL_PER_CLUSTER = 32
 _PURPOSE_INIT = 1
 
 
@@ -51,149 +62,150 @@ class Clustering:
         return float(self.cluster_ss.sum())
 
 
-def _feature_dim(points: DataFrame, features: Sequence[str] | str) -> int:
-    if isinstance(features, str):
-        row = points.select(F.size(features).alias("p")).first()
-        return int(row["p"]) if row else 0
-    return len(features)
-
-
-def _sums_schema(p: int) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("config", T.IntegerType()),
-            T.StructField("cluster", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("sse", T.DoubleType()),
-            *[T.StructField(f"s{j}", T.DoubleType()) for j in range(p)],
-        ]
-    )
-
-
-def _lloyd_round(points: DataFrame, features, centers: list[np.ndarray], p: int):
-    """One assignment-and-update pass for many configurations.
+@dataclass
+class _Pass:
+    """What one pass says about a configuration: per cluster the number, summed
+    offsets and summed squared offsets (from ``centers``) of its settled points,
+    the other points with their weights, and the least margin of a settled point."""
 
-    Returns per configuration: (counts, sums, sse) arrays over its clusters.
-    """
-    sizes = [c.shape[0] for c in centers]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(int)
-    stacked = np.vstack(centers)
-    schema = _sums_schema(p)
+    centers: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+    squares: np.ndarray
+    margin: float
+    near: np.ndarray
+    weights: np.ndarray
+
+    def holds(self, centers: np.ndarray) -> bool:
+        """Whether every settled point still belongs to its cluster."""
+        moved = np.sqrt(((centers - self.centers) ** 2).sum(axis=1).max())
+        return not moved or 2 * moved + 1e-7 * max(1.0, float(np.abs(centers).max())) < self.margin
+
+    def assign(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(size, mean, sum of squares around ``centers``) of each cluster; the
+        mean of an empty one is its centre."""
+        k, shift = len(centers), centers - self.centers
+        counts, offsets = self.counts.copy(), self.offsets.copy()
+        ss = self.squares - 2 * (shift * offsets).sum(axis=1) + counts * (shift**2).sum(axis=1)
+        if len(self.near):
+            label = squared_distances(self.near, centers).argmin(axis=1)
+            counts += np.bincount(label, self.weights, k).astype(np.int64)
+            offsets += _sums(label, self.weights[:, None] * (self.near - self.centers[label]), k)
+            ss += np.bincount(label, self.weights * ((self.near - centers[label]) ** 2).sum(axis=1), k)
+        means = np.where(counts[:, None] > 0, self.centers + offsets / np.maximum(counts, 1)[:, None], centers)
+        return counts, means, np.maximum(ss, 0)
+
+
+def _sums(label: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    return np.column_stack([np.bincount(label, v, k) for v in values.T]) if values.shape[1] else np.zeros((k, 0))
+
+
+def _distinct(points: DataFrame, features: Sequence[str] | str, id_col: str) -> DataFrame:
+    """One row per distinct point: its number of members ``_n`` and least id."""
+    cols = [features] if isinstance(features, str) else list(features)
+    return points.groupBy(*cols).agg(F.count("*").alias("_n"), F.min(id_col).alias("_id"))
+
+
+def _survey(points: DataFrame, features, centers: list[np.ndarray], near: int = NEAR_POINTS) -> list[_Pass]:
+    """One pass over weighted points for many configurations at once."""
+    p = centers[0].shape[1]
+    share = near // (len(centers) * max(1, points.rdd.getNumPartitions()))
+    sums = [f"s{j}" for j in range(p)]
+    schema = T.StructType([T.StructField("config", T.IntegerType()), T.StructField("slot", T.LongType()), T.StructField("n", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in ("ss", "margin", *sums)])
 
     def kernel(batches):
-        import pyarrow as pa
-
+        kept = [(np.zeros((0, p)), np.zeros(0), np.zeros(0), np.zeros(0, int)) for _ in centers]
+        total = [[np.zeros(len(c)), np.zeros((len(c), p)), np.zeros(len(c)), np.inf] for c in centers]
         for batch in batches:
-            if batch.num_rows == 0:
+            if not batch.num_rows:
                 continue
-            x = batch_matrix(batch, features)
-            d2 = squared_distances(x, stacked)
-            cfg, clu, cnt, sse, sums = [], [], [], [], []
-            for ci in range(len(sizes)):
-                lo, hi = offsets[ci], offsets[ci + 1]
-                lab = np.argmin(d2[:, lo:hi], axis=1)
-                diff = x - stacked[lo:hi][lab]
-                err = (diff * diff).sum(axis=1)
-                k = hi - lo
-                cnt.append(np.bincount(lab, minlength=k))
-                sse.append(np.bincount(lab, weights=err, minlength=k))
-                s = np.zeros((k, p))
-                np.add.at(s, lab, x)
-                sums.append(s)
-                cfg.append(np.full(k, ci, dtype=np.int32))
-                clu.append(np.arange(k, dtype=np.int32))
-            s = np.vstack(sums)
-            arrays = [
-                pa.array(np.concatenate(cfg)),
-                pa.array(np.concatenate(clu)),
-                pa.array(np.concatenate(cnt).astype(np.int64)),
-                pa.array(np.concatenate(sse)),
-                *[pa.array(s[:, j]) for j in range(p)],
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([(f.name, _arrow_type(f)) for f in schema.fields]))
-
-    parts = points.mapInArrow(kernel, schema)
-    agg = parts.groupBy("config", "cluster").agg(
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(p)]
-    )
-    out = [(np.zeros(k, dtype=np.int64), np.zeros((k, p)), np.zeros(k)) for k in sizes]
-    for r in agg.collect():
-        cnt, sums, sse = out[r["config"]]
-        cnt[r["cluster"]] = r["n"]
-        sse[r["cluster"]] = r["sse"]
-        sums[r["cluster"]] = [r[f"s{j}"] for j in range(p)]
+            x, n = batch_matrix(batch, features), column(batch, "_n").astype(float)
+            for i, c in enumerate(centers):
+                d2 = squared_distances(x, c)
+                label = d2.argmin(axis=1)
+                if len(c) > 1:
+                    two = np.sqrt(np.partition(d2, 1, axis=1)[:, :2])
+                    margin = two[:, 1] - two[:, 0]
+                else:
+                    margin = np.full(len(x), np.inf)
+                rows = [np.concatenate(pair) for pair in zip(kept[i], (x, n, margin, label))]
+                order = np.argpartition(rows[2], share) if share < len(rows[2]) else np.arange(len(rows[2]))
+                kept[i] = tuple(r[order[:share]] for r in rows)
+                x_, n_, margin_, label_ = (r[order[share:]] for r in rows)
+                if len(x_):
+                    off = x_ - c[label_]
+                    total[i][0] += np.bincount(label_, n_, len(c))
+                    total[i][1] += _sums(label_, n_[:, None] * off, len(c))
+                    total[i][2] += np.bincount(label_, n_ * (off**2).sum(axis=1), len(c))
+                    total[i][3] = min(total[i][3], float(margin_.min()))
+        first = 1 + TaskContext.get().partitionId() * share
+        for i, c in enumerate(centers):
+            (x, n, _, _), (count, off, ss, margin) = kept[i], total[i]
+            # Slots below zero are clusters; each point on its own has a slot to itself.
+            slot = np.concatenate([-1 - np.arange(len(c)), first + np.arange(len(x))])
+            columns = [np.full(len(slot), i, np.int32), slot, np.concatenate([count, n]).astype(np.int64), np.concatenate([ss, np.zeros(len(x))]), np.full(len(slot), margin), *np.vstack([off, x]).T]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns], names=schema.names)
+
+    parts = points.mapInArrow(kernel, schema).groupBy("config", "slot")
+    found = parts.agg(F.sum("n").alias("n"), F.sum("ss").alias("ss"), F.min("margin").alias("margin"), *(F.sum(s).alias(s) for s in sums)).toArrow()
+    config, slot, n, ss, margin = (found[c].to_numpy() for c in ("config", "slot", "n", "ss", "margin"))
+    values = np.column_stack([found[s].to_numpy() for s in sums]) if p else np.zeros((len(slot), 0))
+    out = []
+    for i, c in enumerate(centers):
+        mine = np.flatnonzero(config == i)
+        mine = mine[np.argsort(slot[mine])]
+        own, alone = mine[slot[mine] < 0][::-1], mine[slot[mine] > 0]
+        if not len(own):  # no task had a partition to read
+            out.append(_Pass(c, np.zeros(len(c), np.int64), np.zeros_like(c), np.zeros(len(c)), np.inf, np.zeros((0, p)), np.zeros(0)))
+            continue
+        out.append(_Pass(c, n[own].astype(np.int64), values[own], ss[own], float(margin[own].min()), values[alone], n[alone].astype(float)))
     return out
 
 
-def _arrow_type(f: T.StructField):
-    import pyarrow as pa
-
-    return {
-        T.IntegerType(): pa.int32(),
-        T.LongType(): pa.int64(),
-        T.DoubleType(): pa.float64(),
-    }[f.dataType]
-
-
-def _kmeanspp_init(points: DataFrame, features, id_col: str, ks: Sequence[int], seeds: Sequence[int], p: int):
-    """k-means++ starting centres for every configuration (k_i, seed_i).
-
-    Round j adds the j-th centre to every configuration with more than j
-    clusters: each point gets the key log(u) / D^2, D being its distance to the
-    configuration's nearest chosen centre, and the largest key wins (the
-    Efraimidis-Spirakis weighted draw). Round 0 draws uniformly.
-    """
-    n_cfg = len(ks)
-    chosen: list[list[np.ndarray]] = [[] for _ in range(n_cfg)]
-    schema = T.StructType(
-        [
-            T.StructField("config", T.IntegerType()),
-            T.StructField("key", T.DoubleType()),
-            *[T.StructField(f"x{j}", T.DoubleType()) for j in range(p)],
-        ]
-    )
-    for j in range(max(ks)):
-        active = [c for c in range(n_cfg) if ks[c] > j]
-        current = {c: (np.vstack(chosen[c]) if chosen[c] else None) for c in active}
-        keys = {c: stream_key(seeds[c], _PURPOSE_INIT, c, j) for c in active}
-
-        def kernel(batches, active=active, current=current, keys=keys, j=j):
-            import pyarrow as pa
+def _pool(points: DataFrame, features, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, weights) of a small stand-in for all points. The first draw goes by
+    the members of each point, the later ones by members times squared distance
+    to the pool so far: the largest log(u) / weight win."""
+    pool = None
+    for draw in range(POOL_DRAWS):
+        key = stream_key(seed, _PURPOSE_INIT, draw)
 
-            arrow_schema = pa.schema([(f.name, _arrow_type(f)) for f in schema.fields])
-            best = {}
+        def kernel(batches, pool=pool, key=key):
             for batch in batches:
-                if batch.num_rows == 0:
+                if not batch.num_rows:
                     continue
                 x = batch_matrix(batch, features)
-                ids = column(batch, id_col)
-                for c in active:
-                    u = unit_uniform(ids, keys[c])
-                    if current[c] is None:
-                        key = np.log(u)
-                    else:
-                        w = squared_distances(x, current[c]).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
-                    i = int(np.argmax(key))
-                    if c not in best or key[i] > best[c][0]:
-                        best[c] = (float(key[i]), x[i].copy())
-            if best:
-                cs = sorted(best)
-                arrays = [
-                    pa.array(np.array(cs, dtype=np.int32)),
-                    pa.array(np.array([best[c][0] for c in cs])),
-                    *[pa.array(np.array([best[c][1][q] for c in cs])) for q in range(p)],
-                ]
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-        cand = points.mapInArrow(kernel, schema)
-        picked = cand.groupBy("config").agg(
-            F.max_by(F.array(*[F.col(f"x{q}") for q in range(p)]), F.col("key")).alias("x")
-        )
-        for r in picked.collect():
-            chosen[r["config"]].append(np.array(r["x"], dtype=np.float64))
-    return [np.vstack(c) for c in chosen]
+                weight = column(batch, "_n").astype(float)
+                if pool is not None:
+                    weight = weight * squared_distances(x, pool).min(axis=1)
+                on = np.flatnonzero(weight > 0)
+                rank = np.log(unit_uniform(column(batch, "_id")[on], key)) / weight[on]
+                best = np.argsort(-rank)[:size]
+                yield pa.RecordBatch.from_arrays([pa.array(rank[best]), pa.array(list(x[on[best]]), pa.list_(pa.float64()))], names=["rank", "x"])
+
+        drawn = points.mapInArrow(kernel, "rank double, x array<double>").orderBy(F.desc("rank"), "x").limit(size).collect()
+        if not drawn:
+            break
+        more = np.array([r.x for r in drawn], float)
+        pool = more if pool is None else np.vstack([pool, more])
+    cells, = _survey(points, features, [pool], near=0)
+    counts, means, _ = cells.assign(pool)
+    return means[counts > 0], counts[counts > 0].astype(float)
+
+
+def _start(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ centres among the pool, improved by Lloyd rounds on it."""
+    centers = places[[rng.choice(len(places), p=weights / weights.sum())]]
+    while len(centers) < k:
+        w = weights * ((places[:, None] - centers[None]) ** 2).sum(axis=2).min(axis=1)
+        centers = np.vstack([centers, places[rng.choice(len(places), p=w / w.sum()) if w.sum() > 0 else 0]])
+    pool = _Pass(centers, np.zeros(k, np.int64), np.zeros_like(centers), np.zeros(k), np.inf, places, weights)
+    for _ in range(100):
+        _, means, _ = pool.assign(centers)
+        if np.array_equal(means, centers):
+            break
+        centers = means
+    return centers
 
 
 def renumber(centers: np.ndarray) -> np.ndarray:
@@ -203,35 +215,21 @@ def renumber(centers: np.ndarray) -> np.ndarray:
     return np.array(sorted(range(len(centers)), key=lambda i: keys[i]))
 
 
-def _run_lloyd(points, features, starts: list[np.ndarray], p: int, max_iter: int, tol: float):
-    """Lloyd rounds for all configurations until each stops moving."""
-    centers = [c.copy() for c in starts]
-    converged = [False] * len(centers)
-    iters = [0] * len(centers)
-    stats: list = [None] * len(centers)
-    while True:
-        active = [i for i in range(len(centers)) if not converged[i] and iters[i] < max_iter]
-        if not active:
-            break
-        res = _lloyd_round(points, features, [centers[i] for i in active], p)
-        for i, (cnt, sums, sse) in zip(active, res):
-            stats[i] = (cnt, sse)
-            new = centers[i].copy()
-            nz = cnt > 0
-            new[nz] = sums[nz] / cnt[nz][:, None]
-            scale = max(1.0, float(np.abs(centers[i]).max()))
-            if float(np.abs(new - centers[i]).max()) <= tol * scale:
-                converged[i] = True
-            else:
-                centers[i] = new
-                iters[i] += 1
-                stats[i] = None
-    stale = [i for i in range(len(centers)) if stats[i] is None]
-    if stale:
-        res = _lloyd_round(points, features, [centers[i] for i in stale], p)
-        for i, (cnt, _sums, sse) in zip(stale, res):
-            stats[i] = (cnt, sse)
-    return [(centers[i], stats[i][0], stats[i][1], iters[i], converged[i]) for i in range(len(centers))]
+def _run_lloyd(points: DataFrame, features, starts: list[np.ndarray], max_iter: int, tol: float):
+    """Lloyd rounds for all configurations until each stops moving: (centres,
+    sizes, sums of squares, rounds, whether it stopped) of each."""
+    centers, done, rounds = list(starts), {}, [0] * len(starts)
+    while len(done) < len(centers):
+        active = [i for i in range(len(centers)) if i not in done]
+        for i, seen in zip(active, _survey(points, features, [centers[i] for i in active])):
+            while i not in done and seen.holds(centers[i]):
+                counts, means, ss = seen.assign(centers[i])
+                still = bool(np.abs(means - centers[i]).max() <= tol * max(1.0, float(np.abs(centers[i]).max())))
+                if still or rounds[i] >= max_iter:
+                    done[i] = (centers[i], counts, ss, rounds[i], still)
+                else:
+                    centers[i], rounds[i] = means, rounds[i] + 1
+    return [done[i] for i in range(len(centers))]
 
 
 def kmeans_many(
@@ -246,52 +244,55 @@ def kmeans_many(
 ) -> dict[int, Clustering]:
     """Best-of-``n_init`` k-means solution for every k in ``ks``.
 
-    All ``len(ks) * n_init`` runs advance together, one pass per round. Each
-    solution is then re-numbered by ascending centroid sum and polished with
+    All ``len(ks) * n_init`` runs advance together; starts that agree run once.
+    Each solution is then re-numbered by ascending centroid sum and polished with
     that numbering (distance ties go to the lower number) until stable. Without
     points all clusters are empty.
     """
-    cols = [id_col] + ([features] if isinstance(features, str) else list(features))
-    pts = spread(points.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = _distinct(points, features, id_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        p = _feature_dim(pts, features)
         if pts.isEmpty():
-            none = {k: np.zeros((k, p)) for k in ks}
+            none = {k: np.zeros((k, 0 if isinstance(features, str) else len(features))) for k in ks}
             return {k: Clustering(k, c, np.zeros(k, np.int64), np.zeros(k), 0, True, optima=[c]) for k, c in none.items()}
-        cfg_k = [k for k in ks for _ in range(n_init)]
-        cfg_seed = [seed * 1000 + s for _ in ks for s in range(n_init)]
-        starts = _kmeanspp_init(pts, features, id_col, cfg_k, cfg_seed, p)
-        runs = _run_lloyd(pts, features, starts, p, max_iter, tol)
-        best: dict[int, Clustering] = {}
-        for ci, (cent, cnt, sse, it, conv) in enumerate(runs):
-            k = cfg_k[ci]
-            valid = bool((cnt > 0).all())
-            sol = Clustering(k, cent, cnt, sse, it, conv, start=ci % n_init)
-            prev = best.get(k)
-            rank = (not valid, float(sse.sum()))
-            if prev is None or rank < (not bool((prev.sizes > 0).all()), prev.within_ss):
-                best[k] = sol
-        for k in best:
-            best[k].starts_within_ss = [float(runs[i][2].sum()) for i in range(len(runs)) if cfg_k[i] == k]
-            reached = {round(ss / max(best[k].within_ss, 1e-300), 6): i for i, ss in ((i, float(runs[i][2].sum())) for i in range(len(runs)) if cfg_k[i] == k)}
-            best[k].optima = [runs[i][0] for i in reached.values()]
-        return {k: _polish(pts, features, best[k], p, max_iter, tol) for k in ks}
+        places, weights = _pool(pts, features, POOL_PER_CLUSTER * max(ks), seed)
+        starts, config = [], {}
+        for k in ks:
+            for s in range(n_init):
+                c = _start(places, weights, k, np.random.default_rng([seed, k, s]))
+                c = c[renumber(c)]
+                same = next((i for i, o in enumerate(starts) if o.shape == c.shape and np.allclose(o, c, rtol=0, atol=1e-9)), len(starts))
+                starts += [c] * (same == len(starts))
+                config[k, s] = same
+        runs = _run_lloyd(pts, features, starts, max_iter, tol)
+        within = lambda i: float(runs[i][2].sum())
+        best = {}
+        for k in ks:
+            mine = [config[k, s] for s in range(n_init)]
+            first = min(range(n_init), key=lambda s: (not (runs[mine[s]][1] > 0).all(), within(mine[s]), s))
+            cent, cnt, sse, it, conv = runs[mine[first]]
+            reached = {round(within(i) / max(within(mine[first]), 1e-300), 6): i for i in mine}
+            best[k] = Clustering(k, cent, cnt, sse, it, conv, first, [within(i) for i in mine], [runs[i][0] for i in reached.values()])
+        return _polish(pts, features, best, max_iter, tol)
     finally:
         pts.unpersist()
 
 
-def _polish(points, features, sol: Clustering, p: int, max_iter: int, tol: float) -> Clustering:
+def _polish(points: DataFrame, features, best: dict[int, Clustering], max_iter: int, tol: float) -> dict[int, Clustering]:
     """Re-number by centroid sum and rerun Lloyd rounds in that numbering until
     neither the centres nor the numbering change."""
+    best, open_ks = dict(best), list(best)
     for _ in range(10):
-        order = renumber(sol.centers)
-        centers = sol.centers[order]
-        (cent, cnt, sse, it, conv), = _run_lloyd(points, features, [centers], p, max_iter, tol)
-        stable = bool((renumber(cent) == np.arange(len(cent))).all())
-        sol = Clustering(sol.k, cent, cnt, sse, sol.iterations + it, conv, sol.start, sol.starts_within_ss, sol.optima)
-        if stable and it == 0:
-            return sol
-    return sol
+        runs = _run_lloyd(points, features, [best[k].centers[renumber(best[k].centers)] for k in open_ks], max_iter, tol)
+        moving = []
+        for k, (cent, cnt, sse, it, conv) in zip(open_ks, runs):
+            sol = best[k]
+            best[k] = Clustering(k, cent, cnt, sse, sol.iterations + it, conv, sol.start, sol.starts_within_ss, sol.optima)
+            if it or (renumber(cent) != np.arange(k)).any():
+                moving.append(k)
+        open_ks = moving
+        if not open_ks:
+            break
+    return best
 
 
 def squared_distance_expr(features: Sequence[str], center: Sequence[float]) -> Column:
@@ -336,8 +337,6 @@ def assign_clusters(
     )
 
     def kernel(batches):
-        import pyarrow as pa
-
         for batch in batches:
             if batch.num_rows == 0:
                 continue
