@@ -11,7 +11,9 @@ It learns from groups that the patterns explain in full.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -174,16 +176,42 @@ def fit(examples: list[tuple[str, list[tuple[int, int, int]]]], rounds: int = 30
     return weights
 
 
+class _Cover:
+    """Spans (kind, start, end) by start, with how far they reach up to each, so
+    that a question about a place in a long text takes one search."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.spans = sorted(spans, key=lambda s: s[1])
+        self.starts = [s[1] for s in self.spans]
+        self.ends = list(accumulate((s[2] for s in self.spans), max))
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one span holds all of start to end."""
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.ends[before - 1] >= end
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether a span overlaps start to end."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+    def inside(self, start: int, end: int) -> list[tuple[int, int, int]]:
+        """The spans within start to end."""
+        return [s for s in self.spans[bisect_left(self.starts, start) : bisect_left(self.starts, end)] if s[2] <= end]
+
+
 def _examples(text: str) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
     """Word groups that teach something certain: every word belongs to a pattern
     match, or no word holds more than six digits or an @."""
-    spans = pattern_spans(text)
+    cover = _Cover(pattern_spans(text))
     for group in _groups(text):
+        if len(group) > 3 * MOST_WORDS:
+            continue
         a, b = group[0][0], group[-1][1]
-        own = [(k, s - a, e - a) for k, s, e in spans if s >= a and e <= b]
+        own = sorted((k, s - a, e - a) for k, s, e in cover.inside(a, b))
         covered = all(any(s <= x - a and y - a <= e for _, s, e in own) for x, y in group)
         plain = not own and all(len(_NO_DIGIT.sub("", text[x:y])) < 7 and "@" not in text[x:y] for x, y in group)
-        if (covered or plain) and len(group) <= 3 * MOST_WORDS:
+        if covered or plain:
             yield text[a:b], own
 
 
@@ -207,15 +235,13 @@ def all_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
     """Pattern matches and the random field's further finds, which never overlap
     a pattern match, as (kind number, start, end)."""
     base = pattern_spans(text)
-    more = []
+    cover, more = _Cover(base), []
     for group in _groups(text):
-        a, b = group[0][0], group[-1][1]
-        near = [(s, e) for _, s, e in base if s < b and e > a]
-        if all(any(s <= x and y <= e for s, e in near) for x, y in group):
+        if all(cover.holds(x, y) for x, y in group):
             continue
         for i, j, kind in _best(len(group), _lattice(text, group), weights):
             start, end = group[i][0], group[j - 1][1]
-            if all(end <= s or e <= start for s, e in near):
+            if not cover.meets(start, end):
                 more.append((kind - 1, start, end))
     return sorted(base + more)
 

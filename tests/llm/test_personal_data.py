@@ -3,6 +3,9 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 
+import numpy as np
+
+from cohortwise.llm import personal_data
 from cohortwise.llm.personal_data import document_personal_data, mask_documents
 
 
@@ -43,3 +46,37 @@ def test_masking_keeps_clean_text(odd_docs, no_docs, spark):
     assert texts[0] is None and texts[8] == "ONE Two three four\x0bfive six"
     assert "@" not in texts[19] and "4111" not in texts[19]
     assert mask_documents(spark, no_docs, "").collect() == []
+
+
+# Made-up contact data.
+WORDS = ("+49", "30", "1234567", "(030)", "a@b.example", "10.0.0.1", "4111", "1111", "555-0100", "7")
+
+
+def _every_segmentation(n):
+    if not n:
+        yield []
+    for size in range(1, min(n, personal_data.MOST_WORDS) + 1):
+        for rest in _every_segmentation(n - size):
+            yield [*rest, (n - size, n)]
+
+
+def test_chosen_segmentation_is_the_best_of_all():
+    rng = np.random.default_rng(2)
+    for _ in range(40):
+        text = " ".join(rng.choice(WORDS, rng.integers(1, 9)))
+        group, = personal_data._groups(text)
+        lattice = personal_data._lattice(text, group)
+        weights = rng.normal(size=(len(personal_data.KINDS) + 1, len(personal_data.FEATURES)))
+        score = dict(zip([(i, j) for i, j, *_ in lattice], personal_data._scores(lattice, weights)))
+        top = max(sum(score[part].max() for part in parts) for parts in _every_segmentation(len(group)))
+        found = personal_data._best(len(group), lattice, weights)
+        covered = {w for i, j, _ in found for w in range(i, j)}
+        total = sum(score[i, j][kind] for i, j, kind in found) + sum(score[w, w + 1][0] for w in range(len(group)) if w not in covered)
+        assert np.isclose(total, top)
+
+
+def test_long_text_is_searched_whole():
+    weights = np.zeros((len(personal_data.KINDS) + 1, len(personal_data.FEATURES)))
+    one = "10.0.0.1 a@b.example "  # neighbours throughout, so all words form one group
+    spans = personal_data.all_spans(one * 20_000, weights)
+    assert len(spans) == 40_000 and spans[-1] == (1, 19_999 * len(one), 19_999 * len(one) + 8)
