@@ -11,18 +11,22 @@ copied rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortwise.functions.columns import uniform_hash
+from cohortwise.operators.batch_math import column, mix64, stream_key
 from cohortwise.operators.util import join_small
 from cohortwise.session import reliable_checkpoint
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+_PURPOSE_SPLIT = 2
 
 
 def dense_index(
@@ -366,6 +370,61 @@ def test_quotas(class_counts: dict, test_size: float) -> dict:
     return base
 
 
+def _split_hashes(ids: np.ndarray, splits: int, seed: int) -> Iterator[np.ndarray]:
+    """Each split's hashes of the ids, one split at a time. Different ids never
+    have equal ones."""
+    for split in range(splits):
+        h = mix64(ids.astype(np.int64).view(np.uint64) ^ stream_key(seed, _PURPOSE_SPLIT, split))
+        yield (h ^ np.uint64(1 << 63)).view(np.int64)
+
+
+def _test_limits(df: DataFrame, id_col: str, label: str, splits: int, test_size: float, seed: int, width: float = 6.0) -> dict[int, np.ndarray]:
+    """Per class, the greatest hash on the test side of every split.
+
+    Hashes are uniform, so the limit lies near the class's test share. One pass
+    counts the hashes below a narrow range around it and gathers those within,
+    about the square root of the class size. Should a limit lie outside, the pass
+    is repeated with a wider range, so quotas are always exact.
+    """
+    counts = {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = test_quotas(counts, test_size)
+    limits = {c: np.full(splits, -(1 << 63), np.int64) for c in counts}
+    todo = [c for c in counts if quotas[c]]
+    place = lambda share: int(min(max(share, 0.0), 1.0) * ((1 << 64) - 1025)) - (1 << 63)
+    while todo:
+        ranges = {}
+        for c in todo:
+            share = quotas[c] / counts[c]
+            reach = width * math.sqrt(share * (1 - share) / counts[c]) + width / counts[c]
+            low, high = share - reach, share + reach
+            ranges[c] = (place(low) if low > 0 else -(1 << 63), place(high) if high < 1 else (1 << 63) - 1)
+
+        def kernel(batches, ranges=ranges):
+            below = {c: np.zeros(splits, np.int64) for c in ranges}
+            for batch in batches:
+                ids, labels = column(batch, id_col), column(batch, label)
+                for c, (low, high) in ranges.items():
+                    near = []
+                    for split, h in enumerate(_split_hashes(ids[labels == c], splits, seed)):
+                        below[c][split] += (h < low).sum()
+                        near.append(h[(h >= low) & (h <= high)])
+                    split = np.repeat(np.arange(splits), [len(h) for h in near])
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in (np.full(len(split), c), split, np.zeros(len(split), np.int64), np.concatenate(near))], names=["c", "split", "below", "h"])
+            for c, n in below.items():
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(splits, c)), pa.array(np.arange(splits)), pa.array(n), pa.nulls(splits, pa.int64())], names=["c", "split", "below", "h"])
+
+        near = df.select(id_col, label).mapInArrow(kernel, "c long, split long, below long, h long")
+        near = near.groupBy("c", "split").agg(F.sum("below").alias("below"), F.sort_array(F.collect_list("h")).alias("h"))
+        want = F.create_map(*(F.lit(v).cast("long") for c in todo for v in (c, quotas[c])))[F.col("c")] - F.col("below")
+        found = near.select("c", "split", F.when(want > 0, F.get("h", (want - 1).cast("int"))).alias("limit")).collect()
+        for r in found:
+            if r.limit is not None:
+                limits[r.c][r.split] = r.limit
+        todo = sorted({r.c for r in found if r.limit is None})
+        width *= 8
+    return limits
+
+
 def stratified_splits(
     df: DataFrame,
     id_col: str,
@@ -373,44 +432,30 @@ def stratified_splits(
     splits: int = 100,
     test_size: float = 0.1,
     seed: int = 0,
-    purpose: str = "split",
-    bin_rows: int = 2048,
     carry: Sequence[str] = (),
+    test_only: bool = False,
 ) -> DataFrame:
     """``splits`` independent train/test splits keeping class shares.
 
-    In split s each class c gets its quota of test rows: the members with the
-    smallest hash(seed, purpose, s, id). The selection is exact without sorting
-    or gathering a class: hashes fall into bins of about ``bin_rows`` rows;
-    one grouped count per (split, class, bin) locates the bin holding each
-    quota's boundary, and only rows of that single bin are ranked. Returns
-    ``(split, id, label, carry..., is_test)``, one row per split and member.
+    In split s each class has its quota of test rows: the members with the
+    smallest hash of (seed, s, id). Ids are integers, one per member. Returns
+    ``(split, id, label, carry..., is_test)``, one row per split and member, or
+    with ``test_only`` just the test rows; the others are then never made.
     """
-    counts = {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_size)
-    biggest = max(counts.values()) if counts else 1
-    bits = max(0, min(24, math.ceil(math.log2(max(1, biggest / bin_rows)))))
-    spark = df.sparkSession
-    rows = df.select(id_col, label, *carry).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split")
-    )
-    h = F.shiftrightunsigned(uniform_hash(F.lit(seed), F.lit(purpose), F.col("split"), F.col(id_col)), 1)
-    rows = rows.withColumn("_h", h).withColumn("_bin", F.shiftright(F.col("_h"), 63 - bits) if bits else F.lit(0).cast("long"))
-    qt = spark.createDataFrame([(c, q) for c, q in quotas.items()], T.StructType([T.StructField(label, T.IntegerType()), T.StructField("_quota", T.LongType())]))
-    bins = rows.groupBy("split", label, "_bin").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("split", label).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-    bins = bins.withColumn("_cum", F.sum("_c").over(w)).join(F.broadcast(qt), label)
-    bins = bins.withColumn("_before", F.col("_cum") - F.col("_c"))
-    edge = bins.where((F.col("_before") < F.col("_quota")) & (F.col("_cum") >= F.col("_quota")))
-    edge = edge.select("split", label, F.col("_bin").alias("_edge"), (F.col("_quota") - F.col("_before")).alias("_need"))
-    # Classes with a zero quota have no edge bin: every row is training.
-    marked = join_small(rows, edge, on=["split", label], how="left")
-    boundary = marked.where(F.col("_bin") == F.col("_edge"))
-    wr = Window.partitionBy("split", label).orderBy("_h", id_col)
-    ranked = boundary.withColumn("_r", F.row_number().over(wr)).select(
-        "split", id_col, label, *carry, (F.col("_r") <= F.col("_need")).alias("is_test")
-    )
-    rest = marked.where(F.col("_edge").isNull() | (F.col("_bin") != F.col("_edge"))).select(
-        "split", id_col, label, *carry, F.coalesce(F.col("_bin") < F.col("_edge"), F.lit(False)).alias("is_test")
-    )
-    return rest.unionByName(ranked)
+    limits = _test_limits(df, id_col, label, splits, test_size, seed)
+    rows = df.select(id_col, label, *carry)
+    schema = T.StructType([T.StructField("split", T.IntegerType()), *rows.schema.fields, T.StructField("is_test", T.BooleanType())])
+
+    def kernel(batches):
+        for batch in batches:
+            ids, labels = column(batch, id_col), column(batch, label)
+            limit = np.zeros((splits, len(ids)), np.int64)
+            for c, per_split in limits.items():
+                limit[:, labels == c] = per_split[:, None]
+            for split, h in enumerate(_split_hashes(ids, splits, seed)):
+                test = h <= limit[split]
+                part = batch.filter(pa.array(test)) if test_only else batch
+                test = test[test] if test_only else test
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(test), split, np.int32)), *part.columns, pa.array(test)], names=schema.names)
+
+    return rows.mapInArrow(kernel, schema)

@@ -142,9 +142,9 @@ def regularization_path(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     held-out accuracy per grid value. Returns the per-step path and the model
     table."""
     rows = severity_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    splits = resample.stratified_splits(rows, "subject_id", "severity", SPLITS, TEST_SIZE, seed=SEED, carry=Z_SCORES)
+    splits = resample.stratified_splits(rows, "subject_id", "severity", SPLITS, TEST_SIZE, seed=SEED, carry=Z_SCORES, test_only=True)
     # Held-out members are taken off the whole cohort by negative weights.
-    test_rows = reliable_checkpoint(alike(splits.where("is_test"), "split").withColumn("n", -F.col("n")))
+    test_rows = reliable_checkpoint(alike(splits, "split").withColumn("n", -F.col("n")))
     whole = reliable_checkpoint(alike(rows))
     rows.unpersist()
     # Each training set is 90% of the cohort, so the whole-cohort fit for the

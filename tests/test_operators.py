@@ -110,7 +110,7 @@ def test_two_class_bootstrap_holds_both_rows(spark):
 def test_split_quotas_and_laws(spark):
     assert resample.test_quotas({0: 140, 1: 126}, 0.1) == {0: 14, 1: 13}
     df = spark.createDataFrame([(i, 0 if i < 140 else 1) for i in range(266)], "id long, label int")
-    sp = resample.stratified_splits(df, "id", "label", splits=10, test_size=0.1, seed=5, bin_rows=8)
+    sp = resample.stratified_splits(df, "id", "label", splits=10, test_size=0.1, seed=5)
     rows = sp.collect()
     assert len(rows) == 2660 and len({(r["split"], r["id"]) for r in rows}) == 2660
     counts = {}
@@ -118,6 +118,11 @@ def test_split_quotas_and_laws(spark):
         if r["is_test"]:
             counts[(r["split"], r["label"])] = counts.get((r["split"], r["label"]), 0) + 1
     assert all(counts[(s, 0)] == 14 and counts[(s, 1)] == 13 for s in range(10))
+    alone = resample.stratified_splits(df.repartition(7), "id", "label", splits=10, test_size=0.1, seed=5, test_only=True).collect()
+    assert sorted(alone) == sorted(r for r in rows if r["is_test"])
+    # A first range that misses most limits leads to the same ones.
+    wide, narrow = (resample._test_limits(df, "id", "label", 10, 0.1, 5, width) for width in (6.0, 0.01))
+    assert all((wide[c] == narrow[c]).all() for c in (0, 1))
 
 
 @pytest.mark.parametrize("ordered", [True, False])
