@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortwise.functions.columns import uniform_hash
 from cohortwise.operators.batch_math import column, mix64, stream_key
 from cohortwise.operators.util import join_small
 from cohortwise.session import reliable_checkpoint
