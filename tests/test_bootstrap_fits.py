@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from cohortwise.operators import evaluate, prepare, resample
 from cohortwise.operators.bootstrap_fits import draw_replicates, fit_replicates, replicate_accuracy
 from cohortwise.operators.logistic import fit_logistic, predict
+from cohortwise.plans import contrasts
+from cohortwise.session import reliable_checkpoint
 
 
 @pytest.mark.parametrize("two_classes", [False, True])
@@ -42,3 +44,21 @@ def test_same_draws_give_the_same_models(spark, two_classes):
     mine = {(r["s"], r["replicate"]): r["accuracy"] for r in replicate_accuracy(reps, models).collect()}
     assert mine.keys() == right.keys() and np.mean([abs(mine[k] - right[k]) < 1e-12 for k in mine]) > 0.95
     assert reps.rows.groupBy("_a", "_g").agg(F.count("*")).count() >= 3
+
+
+@pytest.mark.parametrize("query", [contrasts.age_bootstrap_replicates, contrasts.iq_bootstrap_replicates])
+def test_replicates_are_not_kept_on_disk(spark, sf_small, monkeypatch, query):
+    """A hundred replicates are many times the cohort, so only their reader may write them."""
+    kept = []
+
+    def keep(df):
+        kept.append(df.columns)
+        return reliable_checkpoint(df)
+
+    monkeypatch.setattr(contrasts, "reliable_checkpoint", keep)
+    monkeypatch.setattr(resample, "reliable_checkpoint", keep)
+    drawn = query(spark, sf_small)
+    assert kept and not any("replicate" in columns for columns in kept)
+    sizes = drawn.groupBy("stratum", "replicate").agg(F.sum("weight").alias("n"))
+    assert {r.n for r in sizes.groupBy("stratum").agg(F.count_distinct("n").alias("n")).collect()} == {1}
+    assert drawn.exceptAll(query(spark, sf_small).repartition(3)).isEmpty()
