@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortwise.operators.pairwise import pairwise_indices, pairwise_values
+from cohortwise.operators.pairwise import Cells, _along, _terms, distance_forms, pairwise_indices, pairwise_values, same_labels
 
 
 def _by_every_pair(x, labels):
@@ -76,6 +76,24 @@ def test_cells_get_finer_until_the_silhouette_is_known(points):
     assert all(e <= 0.01 and abs(v - want["silhouette", k]) <= e + 1e-9 for k, (v, e) in found.items())
 
 
+def test_one_form_for_a_cell_bounds_the_sums_of_all_its_vectors():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 1, 3)) + rng.uniform(-0.3, 0.3, size=(60, 20, 3))
+    x[:5] = x[:5, :1]  # some cells of one vector
+    label = np.sort(rng.integers(0, 2, 60))[:, None]
+    mean, low, high = x.mean(axis=1), x.min(axis=1), x.max(axis=1)
+    off = x - mean[:, None]
+    i, j = np.triu_indices(3)
+    radius = np.sqrt((np.maximum(high - mean, mean - low) ** 2).sum(axis=1))
+    cells = Cells(np.arange(60), np.full(60, 20.0), mean, (off**2).sum(axis=2).mean(axis=1), radius, low, high, _terms(mean), _along((off[:, :, i] * off[:, :, j]).mean(axis=1), mean), label)
+    least, most = distance_forms(cells, same_labels(cells), [2])
+    for c in range(60):
+        d = np.sqrt(((x[c][:, None, None] - x) ** 2).sum(axis=3)).sum(axis=2)
+        want = np.stack([d[:, label[:, 0] == k].sum(axis=1) for k in (0, 1)], axis=1)
+        a, b = (_terms(off[c]) @ form[c].T for form in (least, most))
+        assert (a <= want + 1e-6).all() and (want <= b + 1e-6).all() and (b - a < 0.05 * want).all()
+
+
 def test_no_pairs(spark):
     schema = "x double, y double, cl2 int"
     for rows in ([], [(1.0, 2.0, 1)], [(1.0, 2.0, 1)] * 5):
