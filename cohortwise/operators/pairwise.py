@@ -117,7 +117,10 @@ def make_cells(vectors: DataFrame, features: Sequence[str], labels: Sequence[str
     width = 0.0
     if ends[-1] > most:
         widths = [reach / 2 ** (step / 4) for step in range(4, 28)]
-        counts = vectors.agg(*[F.approx_count_distinct(F.xxhash64(*_cell_columns(features, least, w), *labels)) for w in widths]).first()
+        counts = [
+            n for some in (widths[:12], widths[12:])
+            for n in vectors.agg(*[F.approx_count_distinct(F.xxhash64(*_cell_columns(features, least, w), *labels)) for w in some]).first()
+        ]
         width = min((w for w, n in zip(widths, counts) if n <= most), default=reach)
     vectors = vectors.withColumn("cell", F.xxhash64(*_cell_columns(features, least, width), *labels))
     p = len(features)
