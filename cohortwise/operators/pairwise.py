@@ -25,6 +25,7 @@ vectors there are compared.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 
@@ -116,12 +117,10 @@ def make_cells(vectors: DataFrame, features: Sequence[str], labels: Sequence[str
     least, reach = ends[:-1:2], max((b - a for a, b in zip(ends[:-1:2], ends[1:-1:2])), default=0.0)
     width = 0.0
     if ends[-1] > most:
-        widths = [reach / 2 ** (step / 4) for step in range(4, 28)]
-        counts = [
-            n for some in (widths[:12], widths[12:])
-            for n in vectors.agg(*[F.approx_count_distinct(F.xxhash64(*_cell_columns(features, least, w), *labels)) for w in some]).first()
-        ]
-        width = min((w for w, n in zip(widths, counts) if n <= most), default=reach)
+        # Small steps, so that the cells are about as many as may be.
+        widths = [reach / 2 ** (step / 16) for step in range(112)]
+        fits = lambda w: vectors.select(F.xxhash64(*_cell_columns(features, least, w), *labels)).distinct().count() <= most
+        width = widths[max(0, bisect_left(widths, True, lo=1, key=lambda w: not fits(w)) - 1)]
     vectors = vectors.withColumn("cell", F.xxhash64(*_cell_columns(features, least, width), *labels))
     p = len(features)
     i, j = np.triu_indices(p)
@@ -349,28 +348,33 @@ def smallest_sum(classes: np.ndarray, count: float) -> tuple[float, float]:
     return best, upper
 
 
-def pairwise_values(labelled: DataFrame, features: Sequence[str], ks: Sequence[int], most_cells: int = MOST_CELLS, tolerance: float = TOLERANCE) -> dict[str, dict[int, tuple[float, ...]]]:
+def pairwise_values(labelled: DataFrame, features: Sequence[str], ks: Sequence[int], most_cells: int = MOST_CELLS, tolerance: float = TOLERANCE, weight: str | None = None) -> dict[str, dict[int, tuple[float, ...]]]:
     """(lowest, highest possible value) by index and k, for points with columns
-    ``cl{k}`` of clusters from 1 to k. Indices that a clustering leaves undefined,
+    ``cl{k}`` of clusters from 1 to k; a row stands for ``weight`` points, or for one. Indices that a clustering leaves undefined,
     such as one of a single cluster, are missing. Frey's index at k needs k + 1 as
     well; where its bounds hold a division by 0 an estimate follows them."""
     out: dict[str, dict[int, tuple[float, ...]]] = {name: {} for name in ("silhouette", "dunn", "c_index", "mcclain_rao", "point_biserial", "frey")}
     features, ks = list(features), sorted(k for k in ks if k > 1)
     labels = [f"cl{k}" for k in ks]
-    vectors = spread(reliable_checkpoint(labelled.groupBy(*features, *labels).agg(F.count(F.lit(1)).cast("double").alias("n"))))
+    members = F.sum(weight) if weight else F.count(F.lit(1))
+    vectors = spread(reliable_checkpoint(labelled.groupBy(*features, *labels).agg(members.cast("double").alias("n"))))
     n = vectors.agg(F.sum("n")).first()[0] or 0.0
     if n < 2:
         return out
+    few = None
     while True:
         in_cells, cells = make_cells(vectors, features, labels, most_cells)
+        few = few or (in_cells, cells)
         sums = distance_sums(in_cells, features, ks, cells)
         error = (sums[1, 0:-1:2] - sums[0, 0:-1:2]).max() / n / 2
         if error <= tolerance or not cells.var.any():
             break
-        # With more cells the error falls about as their number grows.
-        most_cells = max(2 * most_cells, min(8 * most_cells, int(1.2 * len(cells.n) * error / tolerance)))
+        # With more cells the error falls about as their number grows, later more slowly.
+        more = 1.1 * len(cells.n) * (error / tolerance) ** 1.25
+        most_cells = int(max(1.2 * most_cells, min(8 * most_cells, more)))
     classes = distance_classes(cells, labelled.sparkSession)
-    apart, width = extreme_distances(in_cells, features, ks, cells)
+    # These are exact with any cells, and the first ones are the fewest.
+    apart, width = extreme_distances(few[0], features, ks, few[1])
     center = (cells.mean * cells.n[:, None]).sum(axis=0) / n
     squares = 2 * n * float(cells.n @ (cells.var + ((cells.mean - center) ** 2).sum(axis=1)))
     pairs, every = n * (n - 1), sums[:, -1]

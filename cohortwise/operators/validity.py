@@ -12,6 +12,9 @@ k x p x p matrices and per-anchor sums reach the driver.
 - Split indices compare each cluster at k with its successors at k + 1, from
   one aggregate per (k, cluster at k, cluster at k + 1).
 
+A row of the labelled points can stand for many members with the same place: their
+number is then in the column that ``weight`` names.
+
 The formulas follow Charrad et al. (2014), *Journal of Statistical Software*
 61(6), as this module's own definitions; values are not claimed to match any
 other implementation to the digit.
@@ -23,7 +26,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.kmeans import Clustering, nearest_center_expr, squared_distance_expr
@@ -34,19 +37,24 @@ def label_columns(points: DataFrame, features: Sequence[str], sols: dict[int, Cl
     return points.select("*", *[nearest_center_expr(list(features), s.centers).alias(f"cl{k}") for k, s in sols.items()])
 
 
+def _members(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 # Scatter ------------------------------------------------------------------
 
 
-def scatter_stats(labelled: DataFrame, features: Sequence[str], ks: Sequence[int]) -> dict[int, dict]:
+def scatter_stats(labelled: DataFrame, features: Sequence[str], ks: Sequence[int], weight: str | None = None) -> dict[int, dict]:
     """Per k: cluster sizes, means and within-cluster scatter matrices."""
     p = len(features)
     iu, ju = np.triu_indices(p)
+    w = F.col("_w")
     long = labelled.select(
-        *features, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"cl{k}").alias("c")) for k in ks])).alias("_kc")
-    ).select("_kc.k", "_kc.c", *features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f).alias(f"s{i}") for i, f in enumerate(features)]
-    aggs += [F.sum(F.col(features[a]) * F.col(features[b])).alias(f"q{j}") for j, (a, b) in enumerate(zip(iu, ju))]
+        *features, _members(weight).alias("_w"), F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"cl{k}").alias("c")) for k in ks])).alias("_kc")
+    ).select("_kc.k", "_kc.c", "_w", *features)
+    aggs = [F.sum(w).alias("n")]
+    aggs += [F.sum(w * F.col(f)).alias(f"s{i}") for i, f in enumerate(features)]
+    aggs += [F.sum(w * F.col(features[a]) * F.col(features[b])).alias(f"q{j}") for j, (a, b) in enumerate(zip(iu, ju))]
     rows = long.groupBy("k", "c").agg(*aggs).collect()
     out: dict[int, dict] = {}
     for k in ks:
@@ -199,16 +207,18 @@ def scatter_indices(stats: dict[int, dict], p: int, candidates: Sequence[int]) -
 # Centroid ------------------------------------------------------------------
 
 
-def centroid_indices(labelled: DataFrame, features: Sequence[str], sols: dict[int, Clustering], stats: dict[int, dict], candidates: Sequence[int]):
+def centroid_indices(labelled: DataFrame, features: Sequence[str], sols: dict[int, Clustering], stats: dict[int, dict], candidates: Sequence[int], weight: str | None = None):
     """Davies-Bouldin, SD and S_Dbw per candidate k, from one aggregate of
     distance sums and density counts (centroids and midpoints as constants)."""
     feats = list(features)
+    w = _members(weight)
+    count = lambda condition: F.sum(F.when(condition, w).otherwise(0))
     aggs = []
     for k in candidates:
         cen = sols[k].centers
         for i in range(k):
             own = F.col(f"cl{k}") == i + 1
-            aggs.append(F.sum(F.when(own, F.sqrt(squared_distance_expr(feats, cen[i])))).alias(f"sp_{k}_{i}"))
+            aggs.append(F.sum(F.when(own, w * F.sqrt(squared_distance_expr(feats, cen[i])))).alias(f"sp_{k}_{i}"))
     # S_Dbw density radius per k.
     radius = {}
     for k in candidates:
@@ -220,10 +230,10 @@ def centroid_indices(labelled: DataFrame, features: Sequence[str], sols: dict[in
                 if i == j:
                     continue
                 pair = F.col(f"cl{k}").isin(i + 1, j + 1)
-                aggs.append(F.count_if(pair & (squared_distance_expr(feats, cen[i]) <= radius[k] ** 2)).alias(f"dv_{k}_{i}_{j}"))
+                aggs.append(count(pair & (squared_distance_expr(feats, cen[i]) <= radius[k] ** 2)).alias(f"dv_{k}_{i}_{j}"))
                 if i < j:
                     mid = (cen[i] + cen[j]) / 2.0
-                    aggs.append(F.count_if(pair & (squared_distance_expr(feats, mid) <= radius[k] ** 2)).alias(f"du_{k}_{i}_{j}"))
+                    aggs.append(count(pair & (squared_distance_expr(feats, mid) <= radius[k] ** 2)).alias(f"du_{k}_{i}_{j}"))
     (row,) = labelled.agg(*aggs).collect()
     k_max = max(candidates)
     n_all = None
@@ -311,7 +321,7 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     return _betai(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
-def split_indices(labelled: DataFrame, features: Sequence[str], stats: dict[int, dict], candidates: Sequence[int]):
+def split_indices(labelled: DataFrame, features: Sequence[str], stats: dict[int, dict], candidates: Sequence[int], weight: str | None = None):
     """Duda-Hart, pseudo-t-squared and Beale for splitting one cluster at k.
 
     The cluster split is the one at k with the most members outside its
@@ -325,12 +335,12 @@ def split_indices(labelled: DataFrame, features: Sequence[str], stats: dict[int,
     parts = []
     for k in candidates:
         parts.append(
-            labelled.select(F.lit(k).alias("k"), F.col(f"cl{k}").alias("a"), F.col(f"cl{k + 1}").alias("b"), *feats, sq.alias("_sq"))
+            labelled.select(F.lit(k).alias("k"), F.col(f"cl{k}").alias("a"), F.col(f"cl{k + 1}").alias("b"), *feats, sq.alias("_sq"), _members(weight).alias("_w"))
         )
     u = parts[0]
     for x in parts[1:]:
         u = u.unionByName(x)
-    rows = u.groupBy("k", "a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("_sq").alias("q"), *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)]).collect()
+    rows = u.groupBy("k", "a", "b").agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_sq")).alias("q"), *[F.sum(F.col("_w") * F.col(f)).alias(f"s{i}") for i, f in enumerate(feats)]).collect()
     out = []
     dh, pt2, beale = {}, {}, {}
     crit_dh, crit_pt = {}, {}

@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from cohortwise.operators import pairwise, validity
 from cohortwise.operators.kmeans import kmeans_many
+from cohortwise.operators.util import spread
 from cohortwise.plans.cohort import Z_SCORES, standardized_cohort
 from cohortwise.plans.subtypes import labelled, report_from, scaled_cohort
+from cohortwise.session import reliable_checkpoint
 
 SWEEP_KS = (1, 2, 3, 4, 5, 6)
 CANDIDATES = (2, 3, 4, 5)
@@ -36,7 +38,10 @@ def _f(v):
 
 class Sweep:
     """The sweep over one cohort; every stage is computed once. An empty cohort has no
-    index values, and so no votes."""
+    index values, and so no votes.
+
+    Members with the same scores are one row with their number ``n``. The score ranges
+    bound the number of such rows, so only the first pass grows with the cohort."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -44,11 +49,12 @@ class Sweep:
 
     @cached_property
     def points(self) -> DataFrame:
-        return standardized_cohort(self.spark, self.data_dir).select("subject_id", *Z_SCORES)
+        members = standardized_cohort(self.spark, self.data_dir).groupBy(*Z_SCORES)
+        return spread(reliable_checkpoint(members.agg(F.min("subject_id").alias("subject_id"), F.count("*").alias("n"))))
 
     @cached_property
     def solutions(self):
-        return kmeans_many(self.points, list(Z_SCORES), SWEEP_KS, id_col="subject_id", seed=SEED)
+        return kmeans_many(self.points, list(Z_SCORES), SWEEP_KS, id_col="subject_id", seed=SEED, weight="n")
 
     @property
     def empty(self) -> bool:
@@ -60,7 +66,7 @@ class Sweep:
 
     @cached_property
     def stats(self):
-        return validity.scatter_stats(self.labelled, Z_SCORES, SWEEP_KS)
+        return validity.scatter_stats(self.labelled, Z_SCORES, SWEEP_KS, "n")
 
     @cached_property
     def scatter(self):
@@ -68,15 +74,15 @@ class Sweep:
 
     @cached_property
     def centroid(self):
-        return [] if self.empty else validity.centroid_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES)
+        return [] if self.empty else validity.centroid_indices(self.labelled, Z_SCORES, self.solutions, self.stats, CANDIDATES, "n")
 
     @cached_property
     def pairwise(self):
-        return [] if self.empty else pairwise.pairwise_indices(self.labelled, Z_SCORES, SWEEP_KS, CANDIDATES)
+        return [] if self.empty else pairwise.pairwise_indices(self.labelled, Z_SCORES, SWEEP_KS, CANDIDATES, weight="n")
 
     @cached_property
     def split(self):
-        return [] if self.empty else validity.split_indices(self.labelled, Z_SCORES, self.stats, CANDIDATES)
+        return [] if self.empty else validity.split_indices(self.labelled, Z_SCORES, self.stats, CANDIDATES, "n")
 
 
 def _rows(spark, rows) -> DataFrame:
