@@ -251,3 +251,9 @@ def test_median_split_without_values_is_empty(spark, ties):
     df = spark.createDataFrame([(1, None), (2, float("nan"))], "id long, x double")
     out = prepare.median_split(df, "x", ties=ties, median_col="m")
     assert out.columns == ["id", "x", "high", "m"] and out.isEmpty()
+
+
+def test_a_members_splits_are_written_side_by_side(spark):
+    df = spark.createDataFrame([(i, i % 2) for i in range(50)], "id long, label int").coalesce(1)
+    rows = resample.stratified_splits(df, "id", "label", splits=10, seed=5).collect()
+    assert [(r.id, r.split) for r in rows] == [(i, s) for i in range(50) for s in range(10)]
