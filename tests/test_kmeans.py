@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortwise.operators import kmeans
 from cohortwise.operators.kmeans import _distinct, _survey, kmeans_many
 
 
@@ -55,3 +56,16 @@ def test_fewer_points_than_clusters(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 0.0), (3, 4.0)], "id long, a double")
     sol = kmeans_many(df, ["a"], [3], "id")[3]
     assert sol.within_ss == 0 and sol.sizes.sum() == 3
+
+
+def test_wide_points_do_not_fill_the_driver(spark, monkeypatch):
+    sent, survey = [], kmeans._survey
+
+    def watched(points, features, centers, near=kmeans.NEAR_POINTS):
+        sent.append(near * centers[0].shape[1])
+        return survey(points, features, centers, near)
+
+    monkeypatch.setattr(kmeans, "_survey", watched)
+    rows = [(i, [float(v) for v in x]) for i, x in enumerate(np.random.default_rng(5).normal(size=(60, 50)))]
+    sol = kmeans_many(spark.createDataFrame(rows, "id long, x array<double>"), "x", [3], "id", n_init=2)[3]
+    assert sol.sizes.sum() == 60 and max(sent) <= 1_200_000
