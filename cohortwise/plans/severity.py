@@ -2,9 +2,9 @@
 severity (raw score sum at or above its median) as the L1 penalty weakens.
 
 The regularization path fits 25 penalty values on 100 stratified 90% training
-sets: 2,500 models. They are fitted together: every cohort row is shared by
-all models, and each split's held-out rows enter again with weight -1, so a
-model sees exactly its training rows without the data being copied per split.
+sets: 2,500 models. They are fitted together: members with equal scores are one
+row that knows how many of them each split holds out, so a model sees exactly its
+training rows without the data being copied per split.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators import prepare, resample
-from cohortwise.operators.logistic import fit_logistic, margin_expr
+from cohortwise.operators.logistic import fit_logistic
+from cohortwise.operators.split_fits import fit_splits
+from cohortwise.operators.util import spread
 from cohortwise.plans.cohort import Z_SCORES, load_cohort
 from cohortwise.schema import SCORES
 from cohortwise.session import reliable_checkpoint
@@ -142,23 +144,12 @@ def regularization_path(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     held-out accuracy per grid value. Returns the per-step path and the model
     table."""
     rows = severity_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    splits = resample.stratified_splits(rows, "subject_id", "severity", SPLITS, TEST_SIZE, seed=SEED, carry=Z_SCORES, test_only=True)
-    # Held-out members are taken off the whole cohort by negative weights.
-    test_rows = reliable_checkpoint(alike(splits, "split").withColumn("n", -F.col("n")))
-    whole = reliable_checkpoint(alike(rows))
+    counted = resample.held_out_counts(rows, "subject_id", "severity", Z_SCORES, SPLITS, TEST_SIZE, seed=SEED)
+    counted = spread(reliable_checkpoint(counted)).persist(StorageLevel.MEMORY_AND_DISK)
     rows.unpersist()
-    # Each training set is 90% of the cohort, so the whole-cohort fit for the
-    # same C is a close starting point.
-    full = fit_logistic(whole, list(Z_SCORES), "severity", c=log_grid(), weight="n", penalty="l1")
-    models = fit_logistic(
-        test_rows, list(Z_SCORES), "severity", by=["split"], c=log_grid(), weight="n", penalty="l1", shared=whole,
-        init=full,
-    )
-    models = models.persist()
-    m = F.broadcast(models.select("split", "step", "coef", "intercept"))
-    pred = test_rows.join(m, "split")
-    correct = ((margin_expr(list(Z_SCORES)) > 0).cast("int") == F.col("severity")).cast("double")
-    held_out = pred.groupBy("split", "step").agg((F.sum(correct * F.col("n")) / F.sum("n")).alias("accuracy"))
+    whole = fit_logistic(counted, list(Z_SCORES), "severity", c=log_grid(), weight="n", penalty="l1")
+    models, held_out = fit_splits(counted, list(Z_SCORES), "severity", SPLITS, whole)
+    counted.unpersist()
     acc = held_out.groupBy("step").agg(F.avg("accuracy").alias("mean_accuracy"))
     coefs = _long_coefficients(models, ["split", "step"])
     mean = coefs.groupBy("step", "c", "feature").agg(F.avg("coef").alias("mean_coef"))
