@@ -43,6 +43,7 @@ class Replicates:
     features: list[str]
     by: list[str]
     strata: list[tuple]
+    keys: list[T.StructField]
     valid: np.ndarray
     moments: np.ndarray  # by stratum and replicate: weight, weight of label 1, sums and sums of squares
 
@@ -104,6 +105,31 @@ def _moments(reps: Replicates) -> np.ndarray:
     return _sums(reps, np.arange(len(reps.strata) * reps.size), 2 * p + 2, add)
 
 
+def _numbered(sample: DataFrame, by: list[str], groups: DataFrame) -> tuple[list[tuple], DataFrame]:
+    """The strata in order, and a table of their numbers ``_g``."""
+    strata = sorted((tuple(r) for r in groups.select(*by).distinct().collect()), key=str)
+    number = T.StructType([sample.schema[b] for b in by] + [T.StructField("_g", T.IntegerType())])
+    return strata, sample.sparkSession.createDataFrame([(*s, g) for g, s in enumerate(strata)], number)
+
+
+def _weighted(rows: DataFrame, numbers: DataFrame, features: list[str], label: str, by: list[str], attempt: int) -> DataFrame:
+    return join_small(rows, numbers, on=by).select(
+        *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"),
+        "_g", F.lit(attempt).alias("_a"), "weights",
+    )
+
+
+def weighted_replicates(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str], size: int) -> Replicates:
+    """Rows that already carry their ``weights`` in ``size`` samples of their stratum."""
+    by, features = list(by), list(features)
+    rows = reliable_checkpoint(rows)
+    strata, numbers = _numbered(rows, by, rows)
+    ready = spread(_weighted(rows, numbers, features, label, by, 0)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = Replicates(ready, features, by, strata, numbers.schema.fields[:-1], np.ones((1, len(strata), size), bool), np.zeros(0))
+    out.moments = _moments(out)
+    return out
+
+
 def draw_replicates(
     sample: DataFrame,
     id_col: str,
@@ -126,42 +152,37 @@ def draw_replicates(
     if two_classes:
         classes = classes.where("_k >= 2")
         sample = join_small(sample, classes.select(*by), on=by)
-    strata = sorted((tuple(r) for r in classes.select(*by).collect()), key=str)
-    number = T.StructType([sample.schema[b] for b in by] + [T.StructField("_g", T.IntegerType())])
-    numbers = sample.sparkSession.createDataFrame([(*s, g) for g, s in enumerate(strata)], number)
+    strata, numbers = _numbered(sample, by, classes)
     attempts, todo, out = [], None, None
     for attempt in range(max_attempts if two_classes else 1):
         drawn = multinomial_draws(
             sample, id_col, by, classes.select(*by, "_draws"), seed, purpose, replicates=replicates,
             carry=[label, *features], weight=weight, attempts=todo, arrays=True,
         )
-        drawn = join_small(drawn, numbers, on=by).select(
-            *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"),
-            "_g", F.lit(attempt).alias("_a"), "weights",
-        )
-        attempts.append(reliable_checkpoint(drawn))
+        attempts.append(reliable_checkpoint(_weighted(drawn, numbers, features, label, by, attempt)))
         every = np.ones((attempt + 1, len(strata), replicates), bool)
-        one = Replicates(attempts[-1], features, by, strata, every, np.zeros(0))
+        one = Replicates(attempts[-1], features, by, strata, numbers.schema.fields[:-1], every, np.zeros(0))
         moments = _moments(one)
         drawn_right = (moments[:, 0] > 0) & ((moments[:, 1] > 0) & (moments[:, 1] < moments[:, 0]) | (not two_classes))
         valid = drawn_right.reshape(1, len(strata), replicates)
         if out is None:
-            out = Replicates(attempts[0], features, by, strata, valid, moments * drawn_right[:, None])
+            out = Replicates(attempts[0], features, by, strata, one.keys, valid, moments * drawn_right[:, None])
         else:
             out.valid = np.concatenate([out.valid, valid])
             out.moments += moments * drawn_right[:, None]
         failed = np.argwhere(~out.valid.any(axis=0))
         if not len(failed):
             break
-        fields = number.fields[:-1] + [T.StructField("replicate", T.IntegerType()), T.StructField("attempt", T.IntegerType())]
+        fields = numbers.schema.fields[:-1] + [T.StructField("replicate", T.IntegerType()), T.StructField("attempt", T.IntegerType())]
         todo = sample.sparkSession.createDataFrame([(*strata[g], int(r), attempt + 1) for g, r in failed], T.StructType(fields))
     out.rows = spread(reduce(DataFrame.unionByName, attempts)).persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
-def fit_replicates(reps: Replicates, starts: DataFrame, c: float = 1.0) -> DataFrame:
+def fit_replicates(reps: Replicates, starts: DataFrame | None = None, c: float = 1.0, raw_features: bool = False) -> DataFrame:
     """One L2 model per stratum and replicate on z-scored features, in the form of
-    ``fit_logistic``. ``starts`` holds a model for each stratum to begin with."""
+    ``fit_logistic``. ``starts`` may hold a model for each stratum to begin with. With
+    ``raw_features`` the same models are given as coefficients of unscaled features."""
     p = len(reps.features) + 1
     scale = reps.scaling()
     i, j = np.triu_indices(p)
@@ -193,11 +214,14 @@ def fit_replicates(reps: Replicates, starts: DataFrame, c: float = 1.0) -> DataF
 
         return _sums(reps, active, len(steps), add)
 
-    known = {tuple(r[b] for b in reps.by): [*r["coef"], r["intercept"]] for r in starts.select(*reps.by, "coef", "intercept").collect()}
+    first = starts.select(*reps.by, "coef", "intercept").collect() if starts is not None else []
+    known = {tuple(r[b] for b in reps.by): [*r["coef"], r["intercept"]] for r in first}
     init = np.repeat([known.get(s, [0.0] * p) for s in reps.strata], reps.size, axis=0).reshape(-1, p)
     groups = [(*s, r) for s in reps.strata for r in range(reps.size)]
     found = fit_models(None, reps.features, groups, [c], init=init, passes=(points, line))
-    return model_table(starts.sparkSession, found, [*starts.select(*reps.by).schema, T.StructField("replicate", T.IntegerType())]).where("n > 0")
+    if raw_features:
+        found.coef = np.einsum("mji,mj->mi", scale, found.coef)
+    return model_table(reps.rows.sparkSession, found, [*reps.keys, T.StructField("replicate", T.IntegerType())]).where("n > 0")
 
 
 def replicate_accuracy(reps: Replicates, models: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators import prepare
-from cohortwise.operators.logistic import fit_logistic, predict
+from cohortwise.operators.bootstrap_fits import fit_replicates, weighted_replicates
+from cohortwise.operators.logistic import predict
 from cohortwise.operators.util import join_small
 from cohortwise.plans.cohort import participants
 from cohortwise.plans.contrasts import age_strata, iq_strata, sex_strata
@@ -44,10 +45,9 @@ def auc(scored: DataFrame, by: list[str]) -> DataFrame:
 def held_out_sites(rows: DataFrame) -> DataFrame:
     """One row per contrast, stratum and site of ``rows`` (see ``members``).
 
-    A stratum's distinct rows are paired with each of its sites: with the count
-    at all other sites as training weight, and the count at the site itself. So
-    scaling, fit and ranking of all sites share their passes, and the work is
-    bounded by the distinct scores times the sites."""
+    Members of a stratum alike in label and scores are one row that carries, for each
+    site, how many of them are elsewhere: the training weights without that site. So
+    all models share their passes. The ranking needs only the rows of the site itself."""
     rows = reliable_checkpoint(rows)
     count = lambda v: F.sum(F.when(F.col("label") == v, F.col("n")).otherwise(0)).alias(f"n_label{v}")
     sites = rows.groupBy(*MODEL).agg(count(0), count(1))
@@ -55,16 +55,20 @@ def held_out_sites(rows: DataFrame) -> DataFrame:
     sites = reliable_checkpoint(sites.where("site_code IS NOT NULL").join(whole, STRATUM))
     both = "n_label0 > 0 AND n_label1 > 0 AND all0 > n_label0 AND all1 > n_label1"
 
-    at = F.map_from_entries(F.collect_list(F.when(F.col("site_code").isNotNull(), F.struct("site_code", "n"))))
-    alike = rows.groupBy(*STRATUM, "label", *SCORES).agg(F.sum("n").alias("total"), at.alias("at"))
-    paired = join_small(alike, sites.where(both).select(*MODEL), on=STRATUM)
-    paired = paired.withColumn("n", F.coalesce(F.try_element_at("at", "site_code"), F.lit(0)))
-    paired = paired.withColumn("n_other", F.col("total") - F.col("n")).drop("at", "total")
-    scaled = reliable_checkpoint(prepare.standardize_by(paired, SCORES, MODEL, weight="n_other"))
-    models = fit_logistic(scaled.where("n_other > 0"), list(SCORES), "label", by=MODEL, weight="n_other")
-    ranked = auc(predict(scaled.where("n > 0"), models, list(SCORES), MODEL), MODEL)
     n_train = F.col("all0") + F.col("all1") - F.col("n_label0") - F.col("n_label1")
-    return sites.join(ranked, MODEL, "left").select(*MODEL, n_train.alias("n_train"), "n_label0", "n_label1", "auc")
+    out = [*MODEL, n_train.alias("n_train"), "n_label0", "n_label1"]
+    codes = sorted(r[0] for r in sites.where(both).select("site_code").distinct().collect())
+    if not codes:
+        return sites.select(*out, F.lit(None).cast("double").alias("auc"))
+    here = [F.sum(F.when(F.col("site_code") == code, F.col("n")).otherwise(0)) for code in codes]
+    alike = rows.groupBy(*STRATUM, "label", *SCORES).agg(F.array(*(F.sum("n") - n for n in here)).alias("weights"))
+    others = weighted_replicates(alike, SCORES, "label", STRATUM, len(codes))
+    models = fit_replicates(others, raw_features=True)
+    others.rows.unpersist()
+    number = F.array_position(F.array(*map(F.lit, codes)), F.col("site_code")) - 1
+    models = join_small(sites.where(both).select(*MODEL, number.cast("int").alias("replicate")), models, [*STRATUM, "replicate"])
+    ranked = auc(predict(rows, models, SCORES, MODEL), MODEL)
+    return sites.join(ranked, MODEL, "left").select(*out, "auc")
 
 
 def held_out_site_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:

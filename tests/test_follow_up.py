@@ -56,6 +56,20 @@ def test_held_out_site_matches_a_fit_on_the_other_sites(spark, sf_small):
     assert abs((pairs.mean() + 1) / 2 - one.auc) < 1e-9
 
 
+def test_members_of_all_sites_are_not_repeated_for_each_site(spark, monkeypatch):
+    fitted = []
+    fit = site_transfer.fit_replicates
+    monkeypatch.setattr(site_transfer, "fit_replicates", lambda reps, **more: fitted.append(reps.rows.count()) or fit(reps, **more))
+    row = lambda site, label, score: ("sex", "a", site, label, *[float(score)] * len(SCORES), 1)
+    rows = [row(site, label, score) for site in "ABCDE" for label, score in ((0, 1), (0, 3), (1, 2), (1, 4))]
+    columns = ["contrast", "stratum", "site_code", "label", *SCORES, "n"]
+    got = site_transfer.held_out_sites(spark.createDataFrame(rows, columns)).collect()
+    assert fitted == [4]
+    assert {(r.n_train, r.n_label0, r.n_label1, r.auc) for r in got} == {(16, 2, 2, 0.75)} and len(got) == 5
+    one = site_transfer.held_out_sites(spark.createDataFrame(rows[:4], columns)).collect()
+    assert [(r.n_train, r.auc) for r in one] == [(0, None)]
+
+
 def test_many_groups_are_fitted_in_slices(spark):
     rows = spark.range(400).selectExpr("int(id % 10) AS g", "double(id * 7 % 13) AS x", "int(id * 5 % 3 > 0) AS y")
     fit = lambda **most: {r.g: (*r.coef, r.intercept) for r in fit_logistic(rows, ["x"], "y", by=["g"], **most).collect()}
