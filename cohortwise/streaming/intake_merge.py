@@ -89,16 +89,22 @@ def run_stream_merge(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     batches = batches.cache()
-    # The table holds its participants even if no intake row ever arrives.
-    start = intake.participant_candidates(participants)
-    bucketed.start_table(start, table_root, "subject_id", intake.merge_candidates, n_buckets)
+
+    def start_table() -> None:
+        start = intake.participant_candidates(participants)
+        bucketed.start_table(start, table_root, "subject_id", intake.merge_candidates, n_buckets)
 
     def apply(df: DataFrame, epoch: int) -> None:
         upsert_batch(df.sparkSession, df, batches, participants, table_root, epoch, n_buckets, stream_name(checkpoint))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    # The table holds its participants even if no intake row ever arrives. The first
+    # micro-batch writes them together with its own rows, so a run that ends needs to
+    # write them only if there was none.
     if until_done:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        start_table()
         return query
+    start_table()
     return writer.start()

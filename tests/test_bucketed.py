@@ -129,3 +129,12 @@ def test_stream_merge_equals_batch_merge_however_the_rows_are_stored(spark, sf_s
     batch = intake.participant_merge(spark, str(tmp_path))
     assert stream.count() == batch.count() > 0
     assert batch.exceptAll(stream).isEmpty() and stream.exceptAll(batch).isEmpty()
+
+
+def test_stream_writes_participants_once_with_its_first_rows(spark, sf_small, tmp_path):
+    rows, root = f"{sf_small}/intake_rows.parquet", tmp_path / "stream"
+    batches, participants = read_table(spark, sf_small, "intake_batches"), read_table(spark, sf_small, "participants")
+    run_stream_merge(spark, os.path.dirname(rows), batches, participants, str(root), file_pattern="intake_rows.parquet", n_buckets=8)
+    assert len([v for v in os.listdir(root) if v.startswith("v=")]) == 1
+    stream, batch = intake.read_merged(spark, str(root)), intake.participant_merge(spark, sf_small)
+    assert batch.exceptAll(stream).isEmpty() and stream.exceptAll(batch).isEmpty()
